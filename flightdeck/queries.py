@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.operators import integrity
+from flightdeck.operators import integrity, sketches, validation, versions
 from flightdeck.operators.cleaning import month_filter
-from flightdeck.plans import reports
+from flightdeck.plans import audits, jobs, reports
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
 from flightdeck.plans.silver import january_silver
-from flightdeck.sources.lake import raw_table
+from flightdeck.sources.lake import Lake, new_run_folder, raw_table
 
 
 def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -131,10 +131,6 @@ def silver_overview(spark: SparkSession, root: str) -> DataFrame:
 # Reports over full-history silver.
 
 
-def full_history_silver(spark: SparkSession, root: str) -> DataFrame:
-    return full_silver(spark, root)
-
-
 def full_airline_performance(spark: SparkSession, root: str) -> DataFrame:
     return reports.airline_performance(full_silver(spark, root))
 
@@ -190,3 +186,97 @@ def duplicate_dimension_codes(spark: SparkSession, root: str) -> DataFrame:
     return integrity.duplicate_dimension_codes(
         raw_table(spark, root, "airlines"), raw_table(spark, root, "airports")
     )
+
+
+# Version handling and validation over raw flights.
+
+
+def flight_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    return versions.latest_versions(raw_table(spark, root, "flights"))
+
+
+def exact_duplicate_flights(spark: SparkSession, root: str) -> DataFrame:
+    return versions.exact_duplicates(raw_table(spark, root, "flights"))
+
+
+def flight_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return versions.corrections(raw_table(spark, root, "flights"))
+
+
+def late_loaded_flights(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
+    return validation.late_loaded(raw_table(spark, root, "flights"), days)
+
+
+def raw_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    return validation.raw_schema_check(spark, raw_table(spark, root, "flights"))
+
+
+def quarantine_invalid_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Run the validation job into a fresh lake; return the quarantined rows."""
+    return jobs.quarantine_build(spark, _fresh_lake(spark, root, "quarantine"))
+
+
+# Sketches.
+
+
+def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.arrival_delay_quantiles(silver(spark, root))
+
+
+def approx_route_count_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_route_count(full_silver(spark, root))
+
+
+def approx_daily_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_daily_aircraft(full_silver(spark, root))
+
+
+# Jobs, each run into a fresh lake under the shared scratch folder.
+
+
+def _fresh_lake(spark: SparkSession, root: str, label: str) -> Lake:
+    return Lake(new_run_folder(spark, label), raw=root)
+
+
+def bronze_ingest(spark: SparkSession, root: str, month: int = 1) -> DataFrame:
+    return jobs.bronze_ingest(spark, _fresh_lake(spark, root, "bronze"), month=month).flights
+
+
+def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    lake = _fresh_lake(spark, root, "silver")
+    jobs.bronze_ingest(spark, lake)
+    return jobs.silver_build(spark, lake)
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    lake = _fresh_lake(spark, root, "gold")
+    jobs.bronze_ingest(spark, lake)
+    jobs.silver_build(spark, lake)
+    return jobs.gold_build(spark, lake)
+
+
+def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.end_to_end_refresh(spark, _fresh_lake(spark, root, "refresh"))
+
+
+def full_history_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store full-history silver in a fresh lake; return the stored table."""
+    return jobs.full_history_silver_build(spark, _fresh_lake(spark, root, "full-history"))
+
+
+def _refreshed_lake(spark: SparkSession, root: str, label: str) -> Lake:
+    lake = _fresh_lake(spark, root, label)
+    jobs.end_to_end_refresh(spark, lake)
+    return lake
+
+
+def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.layer_row_counts(spark, _refreshed_lake(spark, root, "row-counts"))
+
+
+def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return audits.layer_reconciliation(spark, _refreshed_lake(spark, root, "reconciliation"))
+
+
+def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return audits.gold_consistency_check(spark, _refreshed_lake(spark, root, "consistency"))

@@ -44,6 +44,14 @@ class Lake:
     def silver(self) -> str:
         return f"{self.root}/silver/flights_enriched"
 
+    @property
+    def silver_full_history(self) -> str:
+        return f"{self.root}/silver/flights_full_history"
+
+    @property
+    def silver_validated(self) -> str:
+        return f"{self.root}/silver/flights_validated"
+
     def gold(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
