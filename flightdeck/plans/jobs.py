@@ -72,12 +72,22 @@ def bronze_ingest(
     return BronzeResult(read_parquet(spark, lake.bronze("flights")), kept)
 
 
+# Folder level under bronze flights holding one appended load window each.
+LOAD_WINDOW = "LOAD_WINDOW"
+
+
+def read_bronze_flights(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze flights, whether landed whole or appended window by window."""
+    df = read_parquet(spark, path)
+    return df.drop(LOAD_WINDOW) if LOAD_WINDOW in df.columns else df
+
+
 def silver_build(spark: SparkSession, lake: Lake, lenient: bool = False) -> DataFrame:
     """Clean, classify and enrich bronze flights; replace silver flights_enriched.
 
     Fails with TableReadError if a bronze table cannot be read.
     """
-    flights = read_parquet(spark, lake.bronze("flights"))
+    flights = read_bronze_flights(spark, lake.bronze("flights"))
     airlines = read_parquet(spark, lake.bronze("airlines"))
     airports = read_parquet(spark, lake.bronze("airports"))
     write_parquet(build_silver(flights, airlines, airports, lenient=lenient), lake.silver)

@@ -28,13 +28,17 @@ FLIGHT_COLUMNS_SQL = (
 )
 
 
-def silver_cte(where: str = "MONTH = 1", lenient: bool = False) -> str:
-    """``WITH bronze, cleaned, silver AS (...)``: flights cleaned and enriched."""
+def silver_cte(where: str = "MONTH = 1", lenient: bool = False, bronze_sql: str | None = None) -> str:
+    """``WITH bronze, cleaned, silver AS (...)``: flights cleaned and enriched.
+
+    ``bronze_sql`` replaces the default bronze (flights filtered by ``where``).
+    """
     date = "try(make_date(YEAR, MONTH, DAY))" if lenient else "make_date(YEAR, MONTH, DAY)"
     where_clause = f"WHERE {where}" if where else ""
+    bronze = bronze_sql or f"SELECT * FROM flights {where_clause}"
     return f"""
 WITH bronze AS (
-  SELECT * FROM flights {where_clause}
+  {bronze}
 ), cleaned AS (
   SELECT YEAR, MONTH, DAY, DAY_OF_WEEK, AIRLINE, FLIGHT_NUMBER, TAIL_NUMBER,
          ORIGIN_AIRPORT, DESTINATION_AIRPORT, SCHEDULED_DEPARTURE, DEPARTURE_TIME,

@@ -11,13 +11,18 @@ tables. Queries that exercise the jobs write a fresh lake under the shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightdeck.operators import integrity, sketches, validation, versions
 from flightdeck.operators.cleaning import month_filter
-from flightdeck.plans import audits, jobs, reports
+from flightdeck.plans import audits, incremental, jobs, reports
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
 from flightdeck.plans.silver import january_silver
+from flightdeck.sources.files import read_parquet
 from flightdeck.sources.lake import Lake, new_run_folder, raw_table
+from flightdeck.sources.schemas import silver_columns
+from flightdeck.streaming import feeds, landing
+from flightdeck.streaming import reports as stream_reports
 
 
 def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -280,3 +285,141 @@ def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return audits.gold_consistency_check(spark, _refreshed_lake(spark, root, "consistency"))
+
+
+# Incremental loads.
+
+
+def bronze_incremental_append(spark: SparkSession, root: str, t1=None) -> DataFrame:
+    """Append January rows loaded up to t1 (default: the latest load) to a fresh bronze."""
+    lake = _fresh_lake(spark, root, "bronze-append")
+    return incremental.append_bronze_window(spark, raw_table(spark, root, "flights"), lake, t1=t1)
+
+
+def _load_cut(flights: DataFrame, days: int) -> object:
+    """The load time ``days`` before the latest load: where the last batch starts."""
+    return flights.agg((F.max("LOADED_AT") - F.expr(f"INTERVAL {days} DAYS")).alias("t")).first()["t"]
+
+
+def _upsert_lake(spark: SparkSession, root: str, label: str, last_batch_days: int):
+    """A fresh lake whose silver was merged from two load batches; returns both merges."""
+    flights, airlines, airports = raw_tables(spark, root)
+    lake = _fresh_lake(spark, root, label)
+    cut = _load_cut(flights, last_batch_days)
+    first = flights.where(F.col("LOADED_AT") <= F.lit(cut))
+    second = flights.where(F.col("LOADED_AT") > F.lit(cut))
+    before = incremental.merge_into_silver(spark, first, airlines, airports, lake.silver)
+    return lake, flights, airlines, airports, before, second
+
+
+def silver_upsert(spark: SparkSession, root: str, last_batch_days: int = 7) -> DataFrame:
+    """Merge all loads but the last week's into silver, then merge the last week's batch."""
+    lake, flights, airlines, airports, _, second = _upsert_lake(
+        spark, root, "silver-upsert", last_batch_days
+    )
+    incremental.merge_into_silver(spark, second, airlines, airports, lake.silver)
+    return incremental.read_partitioned_silver(spark, lake.silver, silver_columns(flights.columns))
+
+
+def gold_incremental_refresh(spark: SparkSession, root: str, last_batch_days: int = 7) -> DataFrame:
+    """Build gold from the first merged silver, merge the last week, refresh only touched dates."""
+    lake, flights, airlines, airports, _, second = _upsert_lake(
+        spark, root, "gold-refresh", last_batch_days
+    )
+    columns = silver_columns(flights.columns)
+    incremental.build_gold_partials(
+        spark, incremental.read_partitioned_silver(spark, lake.silver, columns), lake
+    )
+    merged = incremental.merge_into_silver(spark, second, airlines, airports, lake.silver)
+    after = incremental.read_partitioned_silver(spark, lake.silver, columns)
+    touched = incremental.dates_of_partitions(spark, merged.touched_partitions)
+    incremental.refresh_gold(spark, after, touched, lake)
+    return jobs.read_gold(spark, lake, "daily_summary")
+
+
+# Streaming jobs, each run until it has caught up with the landed files.
+
+
+def _stream_source(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.parquet_stream(spark, f"{root}/flights.parquet")
+
+
+def streaming_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_folder(spark, "stream-bronze")
+    bronze = f"{run}/bronze/flights"
+    feeds.run_to_completion(
+        landing.start_bronze_landing(_stream_source(spark, root), bronze, f"{run}/_checkpoints/bronze")
+    )
+    return read_parquet(spark, bronze)
+
+
+def streaming_silver_enrich(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_folder(spark, "stream-silver")
+    bronze, silver_path = f"{run}/bronze/flights", f"{run}/silver/flights_enriched"
+    feeds.run_to_completion(
+        landing.start_bronze_landing(_stream_source(spark, root), bronze, f"{run}/_checkpoints/bronze")
+    )
+    _, airlines, airports = raw_tables(spark, root)
+    feeds.run_to_completion(
+        landing.start_silver_enrichment(
+            feeds.parquet_stream(spark, bronze),
+            airlines,
+            airports,
+            silver_path,
+            f"{run}/_checkpoints/silver",
+        )
+    )
+    return read_parquet(spark, silver_path)
+
+
+def _maintained(spark: SparkSession, root: str, label: str, build, order) -> DataFrame:
+    run = new_run_folder(spark, label)
+    table = f"{run}/gold/{label}"
+    feeds.run_to_completion(
+        stream_reports.start_maintained_report(
+            _stream_source(spark, root), build, table, f"{run}/_checkpoints/{label}", label
+        )
+    )
+    return read_parquet(spark, table).orderBy(*order)
+
+
+def streaming_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    _, airlines, airports = raw_tables(spark, root)
+    return _maintained(
+        spark,
+        root,
+        "daily_summary",
+        lambda rows: reports.daily_summary(january_silver(rows, airlines, airports)),
+        reports.date_order(),
+    )
+
+
+def streaming_airline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    _, airlines, airports = raw_tables(spark, root)
+    return _maintained(
+        spark,
+        root,
+        "airline_performance",
+        lambda rows: reports.airline_performance(january_silver(rows, airlines, airports)),
+        reports.worst_arrival_first(),
+    )
+
+
+def streaming_load_volume(spark: SparkSession, root: str) -> DataFrame:
+    return _maintained(
+        spark, root, "load_volume", stream_reports.load_volume, (F.asc("window_start"),)
+    )
+
+
+def streaming_orphan_flights(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_folder(spark, "stream-orphans")
+    alerts = f"{run}/alerts/orphan_flights"
+    feeds.run_to_completion(
+        landing.start_orphan_alerts(
+            _stream_source(spark, root),
+            raw_table(spark, root, "airlines"),
+            alerts,
+            f"{run}/_checkpoints/orphans",
+        )
+    )
+    return read_parquet(spark, alerts)
