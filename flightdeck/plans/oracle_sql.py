@@ -40,14 +40,12 @@ def silver_cte(where: str = "MONTH = 1", lenient: bool = False, bronze_sql: str
 WITH bronze AS (
   {bronze}
 ), cleaned AS (
-  SELECT YEAR, MONTH, DAY, DAY_OF_WEEK, AIRLINE, FLIGHT_NUMBER, TAIL_NUMBER,
-         ORIGIN_AIRPORT, DESTINATION_AIRPORT, SCHEDULED_DEPARTURE, DEPARTURE_TIME,
-         CAST(trunc(DEPARTURE_DELAY) AS INTEGER) AS DEPARTURE_DELAY,
-         CAST(trunc(ARRIVAL_DELAY) AS INTEGER) AS ARRIVAL_DELAY,
-         CAST(DISTANCE AS INTEGER) AS DISTANCE,
-         CAST(DIVERTED AS INTEGER) AS DIVERTED,
-         CAST(CANCELLED AS INTEGER) AS CANCELLED,
-         CANCELLATION_REASON, LOADED_AT,
+  SELECT * REPLACE (
+           CAST(trunc(DEPARTURE_DELAY) AS INTEGER) AS DEPARTURE_DELAY,
+           CAST(trunc(ARRIVAL_DELAY) AS INTEGER) AS ARRIVAL_DELAY,
+           CAST(DISTANCE AS INTEGER) AS DISTANCE,
+           CAST(DIVERTED AS INTEGER) AS DIVERTED,
+           CAST(CANCELLED AS INTEGER) AS CANCELLED),
          {date} AS FLIGHT_DATE
   FROM bronze
 ), silver AS (

@@ -10,14 +10,26 @@ class TableReadError(RuntimeError):
     """A table a job depends on could not be read."""
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    timestamp_format: str | None = None,
+) -> DataFrame:
     """Read CSV files with a header row.
 
     Without a schema, types are inferred, which costs one extra pass over the
     files. With a schema (which must list every column of the file, in order)
-    there is no inference pass and types are fixed.
+    there is no inference pass and types are fixed. Leading and trailing white
+    space is kept, since codes must compare exactly.
     """
-    reader = spark.read.option("header", True)
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
