@@ -63,12 +63,26 @@ def corrections(
 
 
 _KEY_SQL = ", ".join(FLIGHT_KEY)
-# Reference SQL (DuckDB). Where different rows tie on the latest load time,
-# either may be kept; this statement keeps the rows at the maximum.
-FLIGHT_LATEST_VERSION_SQL = (
-    f"SELECT DISTINCT {FLIGHT_COLUMNS_SQL} FROM flights "
-    f"QUALIFY LOADED_AT = max(LOADED_AT) OVER (PARTITION BY {_KEY_SQL})"
-)
+
+
+def latest_version_sql(source: str = "flights") -> str:
+    """DuckDB statement keeping, per key, the row that ``latest_versions`` keeps.
+
+    Rows are ranked by load time, then by every other column in order, largest
+    first with NULL smallest, as Spark orders the struct it maximises.
+    """
+    others = [c.strip() for c in FLIGHT_COLUMNS_SQL.split(",")]
+    ranked = ["LOADED_AT DESC"] + [
+        f"{c} DESC NULLS LAST" for c in others if c not in FLIGHT_KEY and c != "LOADED_AT"
+    ]
+    return (
+        f"SELECT {FLIGHT_COLUMNS_SQL} FROM {source} "
+        f"QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY {', '.join(ranked)}) = 1"
+    )
+
+
+# Reference SQL (DuckDB).
+FLIGHT_LATEST_VERSION_SQL = latest_version_sql()
 EXACT_DUPLICATE_FLIGHTS_SQL = (
     f"SELECT {FLIGHT_COLUMNS_SQL}, CAST(count(*) AS BIGINT) AS copies FROM flights "
     f"GROUP BY {FLIGHT_COLUMNS_SQL} HAVING count(*) >= 2"

@@ -27,10 +27,10 @@ from flightdeck.functions.measures import rate_percent, rounded
 from flightdeck.functions.status import DELAYED
 from flightdeck.operators.cleaning import DEFAULT_MONTH, month_filter
 from flightdeck.operators.lookups import broadcast_if_small
-from flightdeck.operators.versions import latest_versions
+from flightdeck.operators.versions import latest_version_sql, latest_versions
 from flightdeck.plans import reports
 from flightdeck.plans.jobs import LOAD_WINDOW
-from flightdeck.plans.oracle_sql import FLIGHT_COLUMNS_SQL, silver_cte, summary_sql
+from flightdeck.plans.oracle_sql import silver_cte, summary_sql
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.files import read_parquet, table_exists, write_parquet
 from flightdeck.sources.lake import Lake, ensure_checkpoint_dir
@@ -346,10 +346,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, touched_dates: DataFram
 
 # Reference SQL (DuckDB): the final tables of an incremental load equal the
 # batch build over the latest version of every January flight.
-_LATEST_JANUARY = (
-    f"SELECT DISTINCT {FLIGHT_COLUMNS_SQL} FROM flights WHERE MONTH = 1 "
-    f"QUALIFY LOADED_AT = max(LOADED_AT) OVER (PARTITION BY {', '.join(FLIGHT_KEY)})"
-)
+_LATEST_JANUARY = latest_version_sql("(SELECT * FROM flights WHERE MONTH = 1)")
 UPSERTED_SILVER_SQL = silver_cte(bronze_sql=_LATEST_JANUARY) + "SELECT * FROM silver"
 UPSERTED_DAILY_SUMMARY_SQL = silver_cte(bronze_sql=_LATEST_JANUARY) + summary_sql(
     ["FLIGHT_DATE"], list(reports.DAILY_SUMMARY_MEASURES), "FLIGHT_DATE ASC NULLS FIRST"

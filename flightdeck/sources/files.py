@@ -58,10 +58,20 @@ def write_parquet(
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when path exists on its file system (local, HDFS, object store)."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be read at path."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True when a table has been written at path."""
+    return path_exists(spark, path)
