@@ -57,7 +57,7 @@ def read_mark(spark: SparkSession, path: str) -> Mark:
     if not table_exists(spark, path):
         return Mark()
     row = spark.read.parquet(path).first()
-    return Mark(row["committed"], row["pending"]) if row else Mark()
+    return Mark(_as_utc(row["committed"]), _as_utc(row["pending"])) if row else Mark()
 
 
 def write_mark(spark: SparkSession, path: str, mark: Mark) -> None:
@@ -65,11 +65,18 @@ def write_mark(spark: SparkSession, path: str, mark: Mark) -> None:
     write_parquet(df.coalesce(1), path)
 
 
+def _as_utc(ts):
+    """An aware UTC datetime; naive values are local times, as Spark returns them."""
+    if ts is None:
+        return None
+    if ts.tzinfo is None:
+        ts = ts.astimezone()
+    return ts.astimezone(dt.timezone.utc)
+
+
 def _window_token(t1) -> int:
     """Microseconds since the epoch of a window's upper bound, used as its folder name."""
-    if t1.tzinfo is None:
-        t1 = t1.astimezone()
-    delta = t1 - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    delta = _as_utc(t1) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
@@ -106,6 +113,7 @@ def append_bronze_window(
         write_mark(spark, mark_path, mark)
     if t1 is None:
         t1 = flights.agg(F.max("LOADED_AT").alias("t")).first()["t"]
+    t1 = _as_utc(t1)
     if t1 is None or (mark.committed is not None and t1 <= mark.committed):
         return spark.createDataFrame([], flights.schema)
     write_mark(spark, mark_path, Mark(mark.committed, t1))

@@ -1,0 +1,96 @@
+"""Every query against its DuckDB reference statement, on the small and the odd tables."""
+
+import pytest
+
+from flightdeck import queries as q
+from flightdeck.operators import integrity, validation, versions
+from flightdeck.plans import audits, incremental, jobs, reports, silver
+from flightdeck.streaming import reports as stream_reports
+from tests.helpers import assert_same_rows, duck_rows, spark_rows
+
+CASES = {
+    "airline_performance": (q.airline_performance, reports.AIRLINE_PERFORMANCE_SQL),
+    "daily_summary": (q.daily_summary, reports.DAILY_SUMMARY_SQL),
+    "airline_delay_profile": (q.airline_delay_profile, reports.AIRLINE_DELAY_PROFILE_SQL),
+    "airline_scorecard": (q.airline_scorecard, reports.AIRLINE_SCORECARD_SQL),
+    "cancellation_ranking": (q.cancellation_ranking, reports.CANCELLATION_RANKING_SQL),
+    "worst_days": (q.worst_days, reports.WORST_DAYS_SQL),
+    "top_delayed_airlines": (q.top_delayed_airlines, reports.TOP_DELAYED_AIRLINES_SQL),
+    "first_days": (q.first_days, reports.FIRST_DAYS_SQL),
+    "january_by_year": (q.january_by_year, reports.JANUARY_BY_YEAR_SQL),
+    "origin_airport_performance": (q.origin_airport_performance, reports.ORIGIN_AIRPORT_PERFORMANCE_SQL),
+    "destination_airport_performance": (
+        q.destination_airport_performance,
+        reports.DESTINATION_AIRPORT_PERFORMANCE_SQL,
+    ),
+    "route_performance": (q.route_performance, reports.ROUTE_PERFORMANCE_SQL),
+    "airline_daily_performance": (q.airline_daily_performance, reports.AIRLINE_DAILY_PERFORMANCE_SQL),
+    "origin_daily_summary": (q.origin_daily_summary, reports.ORIGIN_DAILY_SUMMARY_SQL),
+    "state_daily_summary": (q.state_daily_summary, reports.STATE_DAILY_SUMMARY_SQL),
+    "status_breakdown": (q.status_breakdown, reports.STATUS_BREAKDOWN_SQL),
+    "daily_status_breakdown": (q.daily_status_breakdown, reports.DAILY_STATUS_BREAKDOWN_SQL),
+    "long_delay_by_airline": (q.long_delay_by_airline, reports.LONG_DELAY_BY_AIRLINE_SQL),
+    "worst_airport_days": (q.worst_airport_days, reports.WORST_AIRPORT_DAYS_SQL),
+    "full_history_silver": (q.full_history_silver, silver.FULL_HISTORY_SILVER_SQL),
+    "full_airline_performance": (q.full_airline_performance, reports.FULL_AIRLINE_PERFORMANCE_SQL),
+    "full_daily_summary": (q.full_daily_summary, reports.FULL_DAILY_SUMMARY_SQL),
+    "airline_month_performance": (q.airline_month_performance, reports.AIRLINE_MONTH_PERFORMANCE_SQL),
+    "cancelled_flights": (q.cancelled_flights, integrity.CANCELLED_FLIGHTS_SQL),
+    "date_parts_check": (q.date_parts_check, integrity.DATE_PARTS_CHECK_SQL),
+    "orphan_flights": (q.orphan_flights, integrity.ORPHAN_FLIGHTS_SQL),
+    "orphan_flight_count": (q.orphan_flight_count, integrity.ORPHAN_FLIGHT_COUNT_SQL),
+    "distinct_airline_codes": (q.distinct_airline_codes, integrity.DISTINCT_AIRLINE_CODES_SQL),
+    "unknown_airline_codes": (q.unknown_airline_codes, integrity.UNKNOWN_AIRLINE_CODES_SQL),
+    "unknown_airport_codes": (q.unknown_airport_codes, integrity.UNKNOWN_AIRPORT_CODES_SQL),
+    "orphan_airport_flights": (q.orphan_airport_flights, integrity.ORPHAN_AIRPORT_FLIGHTS_SQL),
+    "shared_airline_names": (q.shared_airline_names, integrity.SHARED_AIRLINE_NAMES_SQL),
+    "duplicate_dimension_codes": (q.duplicate_dimension_codes, integrity.DUPLICATE_DIMENSION_CODES_SQL),
+    "flight_latest_version": (q.flight_latest_version, versions.FLIGHT_LATEST_VERSION_SQL),
+    "exact_duplicate_flights": (q.exact_duplicate_flights, versions.EXACT_DUPLICATE_FLIGHTS_SQL),
+    "flight_corrections": (q.flight_corrections, versions.FLIGHT_CORRECTIONS_SQL),
+    "late_loaded_flights": (q.late_loaded_flights, validation.LATE_LOADED_FLIGHTS_SQL),
+    "raw_schema_check": (q.raw_schema_check, validation.RAW_SCHEMA_CHECK_SQL),
+    "quarantine_invalid_flights": (q.quarantine_invalid_flights, validation.QUARANTINE_INVALID_FLIGHTS_SQL),
+    "bronze_ingest": (q.bronze_ingest, jobs.BRONZE_FLIGHTS_SQL),
+    "silver_build": (q.silver_build, silver.SILVER_SQL),
+    "gold_build": (q.gold_build, reports.AIRLINE_PERFORMANCE_SQL),
+    "end_to_end_refresh": (q.end_to_end_refresh, reports.AIRLINE_PERFORMANCE_SQL),
+    "layer_row_counts": (q.layer_row_counts, audits.LAYER_ROW_COUNTS_SQL),
+    "layer_reconciliation": (q.layer_reconciliation, audits.LAYER_RECONCILIATION_SQL),
+    "gold_consistency_check": (q.gold_consistency_check, audits.GOLD_CONSISTENCY_CHECK_SQL),
+    "bronze_incremental_append": (q.bronze_incremental_append, jobs.BRONZE_FLIGHTS_SQL),
+    "silver_upsert": (q.silver_upsert, incremental.UPSERTED_SILVER_SQL),
+    "gold_incremental_refresh": (q.gold_incremental_refresh, incremental.UPSERTED_DAILY_SUMMARY_SQL),
+    "streaming_bronze_ingest": (q.streaming_bronze_ingest, jobs.BRONZE_FLIGHTS_SQL),
+    "streaming_silver_enrich": (q.streaming_silver_enrich, silver.SILVER_SQL),
+    "streaming_daily_summary": (q.streaming_daily_summary, reports.DAILY_SUMMARY_SQL),
+    "streaming_airline_kpis": (q.streaming_airline_kpis, reports.AIRLINE_PERFORMANCE_SQL),
+    "streaming_load_volume": (q.streaming_load_volume, stream_reports.LOAD_VOLUME_SQL),
+    "streaming_orphan_flights": (q.streaming_orphan_flights, integrity.ORPHAN_FLIGHTS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, data_root, name, folder):
+    query, sql = CASES[name]
+    root = f"{data_root}/{folder}"
+    assert_same_rows(spark_rows(query(spark, root)), duck_rows(sql, root))
+
+
+SORTED = {
+    "airline_performance": (q.airline_performance, reports.AIRLINE_PERFORMANCE_SQL),
+    "daily_summary": (q.daily_summary, reports.DAILY_SUMMARY_SQL),
+    "cancellation_ranking": (q.cancellation_ranking, reports.CANCELLATION_RANKING_SQL),
+    "worst_days": (q.worst_days, reports.WORST_DAYS_SQL),
+    "airline_delay_profile": (q.airline_delay_profile, reports.AIRLINE_DELAY_PROFILE_SQL),
+    "gold_build": (q.gold_build, reports.AIRLINE_PERFORMANCE_SQL),
+    "streaming_daily_summary": (q.streaming_daily_summary, reports.DAILY_SUMMARY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SORTED))
+def test_ranked_reports_keep_their_order(spark, data_root, name):
+    query, sql = SORTED[name]
+    root = f"{data_root}/sf0.01"
+    assert spark_rows(query(spark, root)) == duck_rows(sql, root)
