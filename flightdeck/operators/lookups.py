@@ -19,23 +19,36 @@ _FIELD_BYTES = 8
 _ROW_BYTES = 16
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """The in-memory size of a (small) DataFrame, measured with one aggregate.
+def _row_bytes(df: DataFrame):
+    size = F.lit(_ROW_BYTES)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            size = size + F.lit(_FIELD_BYTES)
+    return size.cast("bigint")
+
+
+def measured_bytes_of(*frames: DataFrame) -> list[int]:
+    """The in-memory sizes of (small) DataFrames, measured together in one job.
 
     String and binary fields count their bytes, other fields 8 bytes, and
     every row 16 bytes of header.
     """
-    sizes = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
-        else:
-            sizes.append(F.lit(_FIELD_BYTES))
-    row_size = F.lit(_ROW_BYTES)
-    for s in sizes:
-        row_size = row_size + s
-    total = df.agg(F.sum(row_size.cast("bigint")).alias("bytes")).first()["bytes"]
-    return int(total or 0)
+    parts = [
+        df.agg(F.sum(_row_bytes(df)).alias("bytes")).select(F.lit(i).alias("i"), "bytes")
+        for i, df in enumerate(frames)
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    sizes = {r["i"]: int(r["bytes"] or 0) for r in stacked.collect()}
+    return [sizes.get(i, 0) for i in range(len(frames))]
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The in-memory size of a (small) DataFrame, measured with one aggregate."""
+    return measured_bytes_of(df)[0]
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -82,24 +95,31 @@ def enrich_flights(
 ) -> DataFrame:
     """Add the airline name and the origin and destination airport details.
 
-    Three left joins in order (airline, origin, destination); the airports
-    table plays two roles. ``broadcast_limit_bytes=None`` leaves the join
+    Three left joins in order (airline, origin, destination). The airports
+    table plays two roles from one narrowed side, renamed after each join, so
+    Spark broadcasts it once and reuses the exchange. Both dimensions are
+    measured in one job. ``broadcast_limit_bytes=None`` leaves the join
     strategy entirely to Spark.
     """
     airline_dim = narrow_dimension(airlines, "IATA_CODE", AIRLINE_LOOKUP, "__airline_code")
-    airport_dim = airports.select("IATA_CODE", "AIRPORT", "CITY", "STATE")
+    airport_dim = narrow_dimension(
+        airports, "IATA_CODE", {"AIRPORT": "AIRPORT", "CITY": "CITY", "STATE": "STATE"}, "__airport_code"
+    )
     if broadcast_limit_bytes is not None:
-        airline_dim = broadcast_if_small(airline_dim, broadcast_limit_bytes)
-        airport_small = measured_bytes(airport_dim) <= broadcast_limit_bytes
-    else:
-        airport_small = False
-    origin_dim = narrow_dimension(airport_dim, "IATA_CODE", ORIGIN_LOOKUP, "__origin_code")
-    dest_dim = narrow_dimension(airport_dim, "IATA_CODE", DEST_LOOKUP, "__dest_code")
-    if airport_small:
-        origin_dim, dest_dim = F.broadcast(origin_dim), F.broadcast(dest_dim)
+        airline_size, airport_size = measured_bytes_of(airline_dim, airport_dim)
+        if airline_size <= broadcast_limit_bytes:
+            airline_dim = F.broadcast(airline_dim)
+        if airport_size <= broadcast_limit_bytes:
+            airport_dim = F.broadcast(airport_dim)
     out = lookup(flights, airline_dim, "AIRLINE", "__airline_code")
-    out = lookup(out, origin_dim, "ORIGIN_AIRPORT", "__origin_code")
-    return lookup(out, dest_dim, "DESTINATION_AIRPORT", "__dest_code")
+    for role, fact_key, names in (("__origin", "ORIGIN_AIRPORT", ORIGIN_LOOKUP), ("__dest", "DESTINATION_AIRPORT", DEST_LOOKUP)):
+        side = airport_dim.alias(role)
+        joined = out.join(side, F.col(fact_key).cast("string") == F.col(f"{role}.__airport_code"), "left")
+        out = joined.select(
+            *[F.col(f"`{c}`") for c in out.columns],
+            *[F.col(f"{role}.{source}").alias(target) for source, target in names.items()],
+        )
+    return out
 
 
 def distinct_codes(dim: DataFrame, key: str = "IATA_CODE", alias: str = "__code") -> DataFrame:
