@@ -58,11 +58,12 @@ def unknown_airline_codes(bronze: DataFrame, airlines: DataFrame) -> DataFrame:
     """Codes used by flights minus registered codes, as a set difference.
 
     Unlike the orphan join, NULL equals NULL here: when airlines holds a NULL
-    code, NULL is not returned. Both sides are made distinct with partial
-    aggregation before anything moves.
+    code, NULL is not returned. The registered codes are broadcast once their
+    size is measured, so the difference is taken where the flights are read and
+    only distinct codes (partially aggregated) are shuffled.
     """
-    registered = airlines.select(F.col("IATA_CODE").cast("string").alias("AIRLINE"))
-    return bronze.select("AIRLINE").subtract(registered)
+    registered = broadcast_if_small(airlines.select(F.col("IATA_CODE").cast("string").alias("AIRLINE")))
+    return bronze.select("AIRLINE").distinct().subtract(registered)
 
 
 def with_unknown_flags(bronze: DataFrame, airports: DataFrame) -> DataFrame:

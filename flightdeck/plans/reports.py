@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions.measures import rate_percent
+from flightdeck.functions.measures import rate_percent, rounded
 from flightdeck.operators.summaries import summarize
 from flightdeck.plans.oracle_sql import r2, silver_cte, summary_sql
 
@@ -271,6 +271,96 @@ def worst_airport_days(silver: DataFrame, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
+def cancellation_reasons(silver: DataFrame) -> DataFrame:
+    """Cancelled flights per airline name and reason, with each reason's share of the name's cancellations.
+
+    Reasons are A carrier, B weather, C air system, D security; NULL when a
+    cancelled flight carries none. Shares come from a window over the
+    aggregated rows (a handful per name).
+    """
+    counts = (
+        silver.where(F.col("CANCELLED") == 1)
+        .groupBy("AIRLINE_NAME", "CANCELLATION_REASON")
+        .agg(F.count(F.lit(1)).alias("cancelled_flights"))
+    )
+    name_total = F.sum("cancelled_flights").over(Window.partitionBy("AIRLINE_NAME"))
+    return counts.select(
+        "AIRLINE_NAME",
+        "CANCELLATION_REASON",
+        "cancelled_flights",
+        rate_percent(F.col("cancelled_flights"), name_total).alias("share"),
+    ).orderBy(F.asc_nulls_last("AIRLINE_NAME"), F.asc_nulls_last("CANCELLATION_REASON"))
+
+
+def departure_hour(scheduled: str = "SCHEDULED_DEPARTURE"):
+    """The hour of an HHMM time (905 gives 9)."""
+    return (F.col(scheduled) / F.lit(100)).cast("int")
+
+
+def departure_hour_performance(silver: DataFrame) -> DataFrame:
+    """Punctuality by scheduled departure hour, to show delays building through the day."""
+    return summarize(
+        silver.withColumn("departure_hour", departure_hour()),
+        ["departure_hour"],
+        (
+            "total_flights",
+            "total_cancelled",
+            "avg_departure_delay",
+            "avg_arrival_delay",
+            "cancellation_rate",
+            "delay_rate",
+        ),
+        (F.asc_nulls_last("departure_hour"),),
+    )
+
+
+def day_of_week_performance(silver: DataFrame) -> DataFrame:
+    """Punctuality by day of the week (1 = Monday)."""
+    return summarize(
+        silver,
+        ["DAY_OF_WEEK"],
+        (
+            "total_flights",
+            "total_cancelled",
+            "avg_arrival_delay",
+            "avg_departure_delay",
+            "cancellation_rate",
+            "delay_rate",
+        ),
+        (F.asc_nulls_last("DAY_OF_WEEK"),),
+    )
+
+
+def airline_rolling_delay(silver: DataFrame, days: int = 7) -> DataFrame:
+    """Per airline name and date: the day's mean arrival delay and the trailing ``days``-day mean.
+
+    Silver is first reduced to one row per (name, date) with additive sums; the
+    trailing mean is a range window over those daily rows (one partition per
+    name, as long as the calendar), dividing summed delays by summed counts.
+    """
+    daily = silver.groupBy("AIRLINE_NAME", "FLIGHT_DATE").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum(F.col("ARRIVAL_DELAY").cast("bigint")).alias("__arr_sum"),
+        F.count("ARRIVAL_DELAY").alias("__arr_n"),
+    )
+    trailing = (
+        Window.partitionBy("AIRLINE_NAME")
+        .orderBy(F.unix_date("FLIGHT_DATE"))
+        .rangeBetween(-(days - 1), Window.currentRow)
+    )
+    arr_sum, arr_n = F.sum("__arr_sum").over(trailing), F.sum("__arr_n").over(trailing)
+    return daily.select(
+        "AIRLINE_NAME",
+        "FLIGHT_DATE",
+        "flights",
+        rounded(F.when(F.col("__arr_n") > 0, F.col("__arr_sum") / F.col("__arr_n"))).alias(
+            "avg_arrival_delay"
+        ),
+        F.sum("flights").over(trailing).alias("rolling_flights"),
+        rounded(F.when(arr_n > 0, arr_sum / arr_n)).alias("rolling_avg_arrival_delay"),
+    ).orderBy(F.asc_nulls_last("AIRLINE_NAME"), F.asc_nulls_first("FLIGHT_DATE"))
+
+
 # Reference SQL (DuckDB) for the reports over January silver.
 _S = silver_cte()
 _WORST = "avg_arrival_delay DESC NULLS LAST, AIRLINE_NAME ASC NULLS LAST"
@@ -407,3 +497,51 @@ AIRLINE_MONTH_PERFORMANCE_SQL = _FULL + summary_sql(
         "delay_rate",
     ],
 )
+
+CANCELLATION_REASONS_SQL = (
+    _S
+    + ", counts AS (SELECT AIRLINE_NAME, CANCELLATION_REASON, CAST(count(*) AS BIGINT) AS cancelled_flights"
+    + " FROM silver WHERE CANCELLED = 1 GROUP BY AIRLINE_NAME, CANCELLATION_REASON)"
+    + " SELECT AIRLINE_NAME, CANCELLATION_REASON, cancelled_flights, "
+    + r2(
+        "CAST(cancelled_flights AS DOUBLE)"
+        " / CAST(sum(cancelled_flights) OVER (PARTITION BY AIRLINE_NAME) AS DOUBLE) * 100"
+    )
+    + " AS share FROM counts"
+)
+DEPARTURE_HOUR_PERFORMANCE_SQL = _S + summary_sql(
+    ["departure_hour"],
+    [
+        "total_flights",
+        "total_cancelled",
+        "avg_departure_delay",
+        "avg_arrival_delay",
+        "cancellation_rate",
+        "delay_rate",
+    ],
+    source="(SELECT *, CAST(trunc(SCHEDULED_DEPARTURE / 100) AS INTEGER) AS departure_hour FROM silver)",
+)
+DAY_OF_WEEK_PERFORMANCE_SQL = _S + summary_sql(
+    ["DAY_OF_WEEK"],
+    [
+        "total_flights",
+        "total_cancelled",
+        "avg_arrival_delay",
+        "avg_departure_delay",
+        "cancellation_rate",
+        "delay_rate",
+    ],
+)
+AIRLINE_ROLLING_DELAY_SQL = (
+    _FULL
+    + ", daily AS (SELECT AIRLINE_NAME, FLIGHT_DATE, count(*) AS flights,"
+    + " CAST(sum(ARRIVAL_DELAY) AS DOUBLE) AS arr_sum, count(ARRIVAL_DELAY) AS arr_n"
+    + " FROM silver GROUP BY AIRLINE_NAME, FLIGHT_DATE)"
+    + " SELECT AIRLINE_NAME, FLIGHT_DATE, CAST(flights AS BIGINT) AS flights, "
+    + r2("CASE WHEN arr_n > 0 THEN arr_sum / arr_n END")
+    + " AS avg_arrival_delay, CAST(sum(flights) OVER w AS BIGINT) AS rolling_flights, "
+    + r2("CASE WHEN sum(arr_n) OVER w > 0 THEN sum(arr_sum) OVER w / sum(arr_n) OVER w END")
+    + " AS rolling_avg_arrival_delay FROM daily"
+    + " WINDOW w AS (PARTITION BY AIRLINE_NAME ORDER BY FLIGHT_DATE"
+    + " RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"
+)

@@ -128,6 +128,23 @@ def worst_airport_days(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return reports.worst_airport_days(silver(spark, root), k)
 
 
+def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cancellation_reasons(silver(spark, root))
+
+
+def departure_hour_performance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.departure_hour_performance(silver(spark, root))
+
+
+def day_of_week_performance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.day_of_week_performance(silver(spark, root))
+
+
+def airline_rolling_delay(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """The trailing mean arrival delay per airline name over the whole history."""
+    return reports.airline_rolling_delay(full_silver(spark, root), days)
+
+
 def silver_overview(spark: SparkSession, root: str) -> DataFrame:
     """Each silver flight's date, airline name, origin city and status."""
     return silver(spark, root).select("FLIGHT_DATE", "AIRLINE_NAME", "ORIGIN_CITY", "FLIGHT_STATUS")

@@ -67,6 +67,10 @@ CASES = {
     "streaming_airline_kpis": (q.streaming_airline_kpis, reports.AIRLINE_PERFORMANCE_SQL),
     "streaming_load_volume": (q.streaming_load_volume, stream_reports.LOAD_VOLUME_SQL),
     "streaming_orphan_flights": (q.streaming_orphan_flights, integrity.ORPHAN_FLIGHTS_SQL),
+    "cancellation_reasons": (q.cancellation_reasons, reports.CANCELLATION_REASONS_SQL),
+    "departure_hour_performance": (q.departure_hour_performance, reports.DEPARTURE_HOUR_PERFORMANCE_SQL),
+    "day_of_week_performance": (q.day_of_week_performance, reports.DAY_OF_WEEK_PERFORMANCE_SQL),
+    "airline_rolling_delay": (q.airline_rolling_delay, reports.AIRLINE_ROLLING_DELAY_SQL),
 }
 
 
