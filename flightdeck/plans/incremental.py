@@ -39,25 +39,41 @@ from flightdeck.sources.schemas import FLIGHT_KEY, silver_columns
 
 # ---------------------------------------------------------------- bronze
 
+# Marks are load times in microseconds since the epoch (UTC), computed by Spark.
 _MARK_SCHEMA = T.StructType(
     [
-        T.StructField("committed", T.TimestampType(), True),
-        T.StructField("pending", T.TimestampType(), True),
+        T.StructField("committed", T.LongType(), True),
+        T.StructField("pending", T.LongType(), True),
     ]
 )
 
 
 @dataclass(frozen=True)
 class Mark:
-    committed: object = None
-    pending: object = None
+    committed: int | None = None
+    pending: int | None = None
+
+
+def to_micros(ts) -> int | None:
+    """Microseconds since the epoch of a datetime (naive means UTC) or of an int as given."""
+    if ts is None or isinstance(ts, int):
+        return ts
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def latest_load_micros(flights: DataFrame) -> int | None:
+    """The latest LOADED_AT of a table, as epoch microseconds."""
+    return flights.agg(F.max(F.unix_micros("LOADED_AT")).alias("t")).first()["t"]
 
 
 def read_mark(spark: SparkSession, path: str) -> Mark:
     if not table_exists(spark, path):
         return Mark()
     row = spark.read.parquet(path).first()
-    return Mark(_as_utc(row["committed"]), _as_utc(row["pending"])) if row else Mark()
+    return Mark(row["committed"], row["pending"]) if row else Mark()
 
 
 def write_mark(spark: SparkSession, path: str, mark: Mark) -> None:
@@ -65,25 +81,12 @@ def write_mark(spark: SparkSession, path: str, mark: Mark) -> None:
     write_parquet(df.coalesce(1), path)
 
 
-def _as_utc(ts):
-    """An aware UTC datetime; naive values are local times, as Spark returns them."""
-    if ts is None:
-        return None
-    if ts.tzinfo is None:
-        ts = ts.astimezone()
-    return ts.astimezone(dt.timezone.utc)
-
-
-def _window_token(t1) -> int:
-    """Microseconds since the epoch of a window's upper bound, used as its folder name."""
-    delta = _as_utc(t1) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
-def _window_rows(flights: DataFrame, t0, t1, month: int) -> DataFrame:
-    rows = month_filter(flights, month).where(F.col("LOADED_AT") <= F.lit(t1))
-    if t0 is not None:
-        rows = rows.where(F.col("LOADED_AT") > F.lit(t0))
+def loaded_between(flights: DataFrame, after: int | None, up_to: int) -> DataFrame:
+    """Rows with after < LOADED_AT <= up_to (epoch microseconds; no lower bound when None)."""
+    micros = F.unix_micros("LOADED_AT")
+    rows = flights.where(micros <= F.lit(up_to))
+    if after is not None:
+        rows = rows.where(micros > F.lit(after))
     return rows
 
 
@@ -97,12 +100,12 @@ def append_bronze_window(
     """Append the month's rows with t0 < LOADED_AT <= t1 to bronze flights.
 
     t0 is the high-water mark of the previous run (none on the first run) and
-    t1 defaults to the latest load time in ``flights``. Each window lands in
-    its own folder, so writing a window again replaces it rather than adding
-    to it. The mark is recorded as pending before the append and committed
-    after it; a run that finds a pending mark first finishes that window.
-    Returns the rows appended by this run (none if the window is empty or was
-    already applied).
+    t1 (a datetime, naive meaning UTC, or epoch microseconds) defaults to the
+    latest load time in ``flights``. Each window lands in its own folder, so
+    writing a window again replaces it rather than adding to it. The mark is
+    recorded as pending before the append and committed after it; a run that
+    finds a pending mark first finishes that window. Returns the rows appended
+    by this run (none if the window is empty or was already applied).
     """
     mark_path = lake.state("bronze_flights_mark")
     bronze_path = lake.bronze("flights")
@@ -111,9 +114,7 @@ def append_bronze_window(
         _land_window(flights, bronze_path, mark.committed, mark.pending, month)
         mark = Mark(mark.pending, None)
         write_mark(spark, mark_path, mark)
-    if t1 is None:
-        t1 = flights.agg(F.max("LOADED_AT").alias("t")).first()["t"]
-    t1 = _as_utc(t1)
+    t1 = to_micros(t1) if t1 is not None else latest_load_micros(flights)
     if t1 is None or (mark.committed is not None and t1 <= mark.committed):
         return spark.createDataFrame([], flights.schema)
     write_mark(spark, mark_path, Mark(mark.committed, t1))
@@ -122,9 +123,9 @@ def append_bronze_window(
     return read_parquet(spark, window_path)
 
 
-def _land_window(flights: DataFrame, bronze_path: str, t0, t1, month: int) -> str:
-    window_path = f"{bronze_path}/{LOAD_WINDOW}={_window_token(t1)}"
-    write_parquet(_window_rows(flights, t0, t1, month), window_path)
+def _land_window(flights: DataFrame, bronze_path: str, t0: int | None, t1: int, month: int) -> str:
+    window_path = f"{bronze_path}/{LOAD_WINDOW}={t1}"
+    write_parquet(loaded_between(month_filter(flights, month), t0, t1), window_path)
     return window_path
 
 

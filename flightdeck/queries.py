@@ -313,9 +313,9 @@ def bronze_incremental_append(spark: SparkSession, root: str, t1=None) -> DataFr
     return incremental.append_bronze_window(spark, raw_table(spark, root, "flights"), lake, t1=t1)
 
 
-def _load_cut(flights: DataFrame, days: int) -> object:
-    """The load time ``days`` before the latest load: where the last batch starts."""
-    return flights.agg((F.max("LOADED_AT") - F.expr(f"INTERVAL {days} DAYS")).alias("t")).first()["t"]
+def _load_cut(flights: DataFrame, days: int) -> int:
+    """The load time ``days`` before the latest load (epoch microseconds): where the last batch starts."""
+    return incremental.latest_load_micros(flights) - days * 86_400_000_000
 
 
 def _upsert_lake(spark: SparkSession, root: str, label: str, last_batch_days: int):
@@ -323,8 +323,8 @@ def _upsert_lake(spark: SparkSession, root: str, label: str, last_batch_days: in
     flights, airlines, airports = raw_tables(spark, root)
     lake = _fresh_lake(spark, root, label)
     cut = _load_cut(flights, last_batch_days)
-    first = flights.where(F.col("LOADED_AT") <= F.lit(cut))
-    second = flights.where(F.col("LOADED_AT") > F.lit(cut))
+    first = incremental.loaded_between(flights, None, cut)
+    second = flights.where(F.unix_micros("LOADED_AT") > F.lit(cut))
     before = incremental.merge_into_silver(spark, first, airlines, airports, lake.silver)
     return lake, flights, airlines, airports, before, second
 

@@ -43,7 +43,7 @@ def test_pending_window_is_finished_once(spark, data_root, work_dir):
     lake = Lake(f"{work_dir}/lake", raw=root)
     cut = _cuts(flights, 2)[0]
     # A run that stopped after recording its window as pending, before appending.
-    incremental.write_mark(spark, lake.state("bronze_flights_mark"), incremental.Mark(None, cut))
+    incremental.write_mark(spark, lake.state("bronze_flights_mark"), incremental.Mark(None, incremental.to_micros(cut)))
     incremental.append_bronze_window(spark, flights, lake)
     incremental.append_bronze_window(spark, flights, lake)
     bronze = jobs.read_bronze_flights(spark, lake.bronze("flights"))
