@@ -13,14 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.functions.casts import to_int
+from flightdeck.functions.dates import flight_date
+from flightdeck.functions.measures import rate_percent
+from flightdeck.functions.status import flight_status, long_delay
 from flightdeck.operators import integrity, sketches, validation, versions
-from flightdeck.operators.cleaning import month_filter
+from flightdeck.operators.cleaning import clean_flights, month_filter
+from flightdeck.operators.lookups import (
+    AIRLINE_LOOKUP,
+    DEST_LOOKUP,
+    ORIGIN_LOOKUP,
+    broadcast_if_small,
+    lookup,
+    narrow_dimension,
+)
+from flightdeck.operators.summaries import summarize
 from flightdeck.plans import audits, incremental, jobs, reports
+from flightdeck.plans.oracle_sql import rate, silver_cte, summary_sql
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
 from flightdeck.plans.silver import january_silver
-from flightdeck.sources.files import read_parquet
+from flightdeck.sources.files import read_parquet, write_parquet
 from flightdeck.sources.lake import Lake, new_run_folder, raw_table
-from flightdeck.sources.schemas import silver_columns
+from flightdeck.sources.schemas import INTEGER_COLUMNS, silver_columns
 from flightdeck.streaming import feeds, landing
 from flightdeck.streaming import reports as stream_reports
 
@@ -440,3 +454,170 @@ def streaming_orphan_flights(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return read_parquet(spark, alerts)
+
+
+# Building blocks, each applied to the whole tables.
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The raw flights table as stored."""
+    return read_parquet(spark, f"{root}/flights.parquet")
+
+
+def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw flights table through the Parquet sink into a fresh folder; read it back."""
+    path = f"{new_run_folder(spark, 'parquet-sink')}/flights"
+    write_parquet(raw_table(spark, root, "flights"), path)
+    return read_parquet(spark, path)
+
+
+def _bronze_lake(spark: SparkSession, root: str, label: str) -> Lake:
+    return _fresh_lake(spark, root, label)
+
+
+def ingest_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Land airlines and airports whole as bronze tables; return the landed airports."""
+    lake = _bronze_lake(spark, root, "dimensions")
+    for name in ("airlines", "airports"):
+        write_parquet(lake.read_raw(spark, name), lake.bronze(name))
+    return read_parquet(spark, lake.bronze("airports"))
+
+
+def ingest_flights(spark: SparkSession, root: str, month: int = 1) -> DataFrame:
+    """Land the month's flights as the bronze flights table; return the landed rows."""
+    lake = _bronze_lake(spark, root, "flights")
+    write_parquet(month_filter(lake.read_raw(spark, "flights"), month), lake.bronze("flights"))
+    return read_parquet(spark, lake.bronze("flights"))
+
+
+def month_filter_query(spark: SparkSession, root: str, month: int = 1) -> DataFrame:
+    return month_filter(raw_table(spark, root, "flights"), month)
+
+
+def dimension_projection(spark: SparkSession, root: str) -> DataFrame:
+    """The airports lookup in its origin role: key and renamed attributes."""
+    return narrow_dimension(raw_table(spark, root, "airports"), "IATA_CODE", ORIGIN_LOOKUP, "IATA_CODE")
+
+
+def flight_date_query(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze flights with the date built from their parts."""
+    return bronze_flights(spark, root).withColumn("FLIGHT_DATE", flight_date())
+
+
+def cast_integers(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze flights with delays, flags and distance cast to int in place."""
+    bronze = bronze_flights(spark, root)
+    types = {f.name: f.dataType for f in bronze.schema.fields}
+    return bronze.withColumns({c: to_int(c, types[c]) for c in INTEGER_COLUMNS})
+
+
+def flight_status_query(spark: SparkSession, root: str) -> DataFrame:
+    """Cast bronze flights with their status label."""
+    return cast_integers(spark, root).withColumn("FLIGHT_STATUS", flight_status())
+
+
+def long_delay_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Cast bronze flights with the long-delay flag."""
+    return cast_integers(spark, root).withColumn("IS_LONG_DELAY", long_delay())
+
+
+def clean_flights_query(spark: SparkSession, root: str) -> DataFrame:
+    return clean_flights(bronze_flights(spark, root))
+
+
+def rate_percent_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw airline code: flights, cancellations and the cancellation rate."""
+    counts = bronze_flights(spark, root).groupBy("AIRLINE").agg(
+        F.count(F.lit(1)).alias("total_flights"),
+        F.sum("CANCELLED").alias("total_cancelled"),
+    )
+    return counts.withColumn("cancellation_rate", rate_percent("total_cancelled", "total_flights"))
+
+
+def _single_lookup(spark: SparkSession, root: str, dim_name: str, fact_key: str, columns: dict) -> DataFrame:
+    dim = narrow_dimension(raw_table(spark, root, dim_name), "IATA_CODE", columns, "__code")
+    return lookup(bronze_flights(spark, root), broadcast_if_small(dim), fact_key, "__code")
+
+
+def join_airline(spark: SparkSession, root: str) -> DataFrame:
+    return _single_lookup(spark, root, "airlines", "AIRLINE", AIRLINE_LOOKUP)
+
+
+def join_origin_airport(spark: SparkSession, root: str) -> DataFrame:
+    return _single_lookup(spark, root, "airports", "ORIGIN_AIRPORT", ORIGIN_LOOKUP)
+
+
+def join_dest_airport(spark: SparkSession, root: str) -> DataFrame:
+    return _single_lookup(spark, root, "airports", "DESTINATION_AIRPORT", DEST_LOOKUP)
+
+
+def enrich_flights_query(spark: SparkSession, root: str) -> DataFrame:
+    return silver(spark, root)
+
+
+def _by_airline(spark: SparkSession, root: str, measure: str) -> DataFrame:
+    return summarize(silver(spark, root), ["AIRLINE_NAME"], [measure])
+
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    return _by_airline(spark, root, "total_flights")
+
+
+def group_sum(spark: SparkSession, root: str) -> DataFrame:
+    return _by_airline(spark, root, "total_cancelled")
+
+
+def group_avg_rounded(spark: SparkSession, root: str) -> DataFrame:
+    return _by_airline(spark, root, "avg_arrival_delay")
+
+
+def group_conditional_count(spark: SparkSession, root: str) -> DataFrame:
+    return _by_airline(spark, root, "total_delayed_flights")
+
+
+# Reference SQL (DuckDB) for the building blocks.
+_JANUARY = "(SELECT * FROM flights WHERE MONTH = 1)"
+_CASTS = (
+    "* REPLACE (CAST(trunc(DEPARTURE_DELAY) AS INTEGER) AS DEPARTURE_DELAY, "
+    "CAST(trunc(ARRIVAL_DELAY) AS INTEGER) AS ARRIVAL_DELAY, CAST(DISTANCE AS INTEGER) AS DISTANCE, "
+    "CAST(DIVERTED AS INTEGER) AS DIVERTED, CAST(CANCELLED AS INTEGER) AS CANCELLED)"
+)
+_STATUS = (
+    "CASE WHEN CANCELLED = 1 THEN 'Cancelled' WHEN DIVERTED = 1 THEN 'Diverted' "
+    "WHEN ARRIVAL_DELAY > 15 THEN 'Delayed' ELSE 'OnTime' END"
+)
+PARQUET_SCAN_SQL = "SELECT * FROM flights"
+PARQUET_SINK_SQL = "SELECT * FROM flights"
+INGEST_DIMENSIONS_SQL = "SELECT * FROM airports"
+MONTH_FILTER_SQL = "SELECT * FROM flights WHERE MONTH = 1"
+DIMENSION_PROJECTION_SQL = (
+    "SELECT IATA_CODE, AIRPORT AS ORIGIN_AIRPORT_NAME, CITY AS ORIGIN_CITY, STATE AS ORIGIN_STATE FROM airports"
+)
+FLIGHT_DATE_SQL = f"SELECT *, make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE FROM {_JANUARY}"
+CAST_INTEGERS_SQL = f"SELECT {_CASTS} FROM {_JANUARY}"
+FLIGHT_STATUS_SQL = f"SELECT *, {_STATUS} AS FLIGHT_STATUS FROM ({CAST_INTEGERS_SQL})"
+LONG_DELAY_FLAG_SQL = f"SELECT *, coalesce(ARRIVAL_DELAY > 60, false) AS IS_LONG_DELAY FROM ({CAST_INTEGERS_SQL})"
+CLEAN_FLIGHTS_SQL = (
+    f"SELECT *, {_STATUS} AS FLIGHT_STATUS, coalesce(ARRIVAL_DELAY > 60, false) AS IS_LONG_DELAY "
+    f"FROM (SELECT *, make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE FROM ({CAST_INTEGERS_SQL}))"
+)
+RATE_PERCENT_SQL = (
+    "SELECT AIRLINE, CAST(count(*) AS BIGINT) AS total_flights, CAST(sum(CANCELLED) AS BIGINT) AS total_cancelled, "
+    + rate("sum(CANCELLED)", "count(*)")
+    + f" AS cancellation_rate FROM {_JANUARY} GROUP BY AIRLINE"
+)
+JOIN_AIRLINE_SQL = (
+    f"SELECT f.*, a.AIRLINE AS AIRLINE_NAME FROM {_JANUARY} f LEFT JOIN airlines a ON f.AIRLINE = a.IATA_CODE"
+)
+JOIN_ORIGIN_AIRPORT_SQL = (
+    "SELECT f.*, a.AIRPORT AS ORIGIN_AIRPORT_NAME, a.CITY AS ORIGIN_CITY, a.STATE AS ORIGIN_STATE "
+    f"FROM {_JANUARY} f LEFT JOIN airports a ON f.ORIGIN_AIRPORT = a.IATA_CODE"
+)
+JOIN_DEST_AIRPORT_SQL = (
+    "SELECT f.*, a.AIRPORT AS DEST_AIRPORT_NAME, a.CITY AS DEST_CITY, a.STATE AS DEST_STATE "
+    f"FROM {_JANUARY} f LEFT JOIN airports a ON f.DESTINATION_AIRPORT = a.IATA_CODE"
+)
+GROUP_COUNT_SQL = silver_cte() + summary_sql(["AIRLINE_NAME"], ["total_flights"])
+GROUP_SUM_SQL = silver_cte() + summary_sql(["AIRLINE_NAME"], ["total_cancelled"])
+GROUP_AVG_ROUNDED_SQL = silver_cte() + summary_sql(["AIRLINE_NAME"], ["avg_arrival_delay"])
+GROUP_CONDITIONAL_COUNT_SQL = silver_cte() + summary_sql(["AIRLINE_NAME"], ["total_delayed_flights"])

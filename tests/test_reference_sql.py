@@ -71,6 +71,26 @@ CASES = {
     "departure_hour_performance": (q.departure_hour_performance, reports.DEPARTURE_HOUR_PERFORMANCE_SQL),
     "day_of_week_performance": (q.day_of_week_performance, reports.DAY_OF_WEEK_PERFORMANCE_SQL),
     "airline_rolling_delay": (q.airline_rolling_delay, reports.AIRLINE_ROLLING_DELAY_SQL),
+    "parquet_scan": (q.parquet_scan, q.PARQUET_SCAN_SQL),
+    "parquet_sink": (q.parquet_sink, q.PARQUET_SINK_SQL),
+    "ingest_dimensions": (q.ingest_dimensions, q.INGEST_DIMENSIONS_SQL),
+    "ingest_flights": (q.ingest_flights, q.MONTH_FILTER_SQL),
+    "month_filter": (q.month_filter_query, q.MONTH_FILTER_SQL),
+    "dimension_projection": (q.dimension_projection, q.DIMENSION_PROJECTION_SQL),
+    "flight_date": (q.flight_date_query, q.FLIGHT_DATE_SQL),
+    "cast_integers": (q.cast_integers, q.CAST_INTEGERS_SQL),
+    "flight_status": (q.flight_status_query, q.FLIGHT_STATUS_SQL),
+    "long_delay_flag": (q.long_delay_flag, q.LONG_DELAY_FLAG_SQL),
+    "clean_flights": (q.clean_flights_query, q.CLEAN_FLIGHTS_SQL),
+    "rate_percent": (q.rate_percent_query, q.RATE_PERCENT_SQL),
+    "join_airline": (q.join_airline, q.JOIN_AIRLINE_SQL),
+    "join_origin_airport": (q.join_origin_airport, q.JOIN_ORIGIN_AIRPORT_SQL),
+    "join_dest_airport": (q.join_dest_airport, q.JOIN_DEST_AIRPORT_SQL),
+    "enrich_flights": (q.enrich_flights_query, silver.SILVER_SQL),
+    "group_count": (q.group_count, q.GROUP_COUNT_SQL),
+    "group_sum": (q.group_sum, q.GROUP_SUM_SQL),
+    "group_avg_rounded": (q.group_avg_rounded, q.GROUP_AVG_ROUNDED_SQL),
+    "group_conditional_count": (q.group_conditional_count, q.GROUP_CONDITIONAL_COUNT_SQL),
 }
 
 
