@@ -148,15 +148,15 @@ def read_partitioned_silver(spark: SparkSession, path: str, columns: Sequence[st
     return df.withColumns({c: F.col(c).cast("int") for c in SILVER_PARTITIONS}).select(*columns)
 
 
+def _partition_token(*cols: Column) -> Column:
+    """One text value per (YEAR, MONTH, DAY) partition, NULL parts included."""
+    return F.concat_ws("|", *[F.coalesce(c.cast("string"), F.lit("null")) for c in cols])
+
+
 def _partition_filter(parts: list[tuple]) -> Column:
-    conds = [
-        functools.reduce(
-            lambda a, b: a & b,
-            [F.col(c).eqNullSafe(F.lit(v).cast("int")) for c, v in zip(SILVER_PARTITIONS, p)],
-        )
-        for p in parts
-    ]
-    return functools.reduce(lambda a, b: a | b, conds)
+    """A predicate on the partition columns only, so Spark prunes to the listed partitions."""
+    tokens = ["|".join("null" if v is None else str(v) for v in p) for p in parts]
+    return _partition_token(*[F.col(c) for c in SILVER_PARTITIONS]).isin(tokens)
 
 
 @dataclass(frozen=True)
