@@ -29,21 +29,54 @@ def _row_bytes(df: DataFrame):
     return size.cast("bigint")
 
 
+# Measured sizes, keyed by plan and by the size and modification time of every input file.
+_MEASURED: dict[tuple, int] = {}
+# Inputs with more files than this are measured every time rather than remembered.
+_MAX_SIGNED_FILES = 64
+
+
+def _input_signature(df: DataFrame) -> tuple | None:
+    """The plan's semantic hash and the status of its input files; None when it cannot be pinned."""
+    spark = df.sparkSession
+    jvm = getattr(spark, "_jvm", None)
+    files = sorted(df.inputFiles())
+    if jvm is None or not files or len(files) > _MAX_SIGNED_FILES:
+        return None
+    conf = spark._jsc.hadoopConfiguration()
+    statuses = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        statuses.append((f, status.getLen(), status.getModificationTime()))
+    return (df.semanticHash(), tuple(statuses))
+
+
 def measured_bytes_of(*frames: DataFrame) -> list[int]:
     """The in-memory sizes of (small) DataFrames, measured together in one job.
 
     String and binary fields count their bytes, other fields 8 bytes, and
-    every row 16 bytes of header.
+    every row 16 bytes of header. A size is remembered while the plan and its
+    input files (size and modification time) stay the same, so a dimension is
+    measured once per version of its files rather than once per query.
     """
-    parts = [
-        df.agg(F.sum(_row_bytes(df)).alias("bytes")).select(F.lit(i).alias("i"), "bytes")
-        for i, df in enumerate(frames)
-    ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    sizes = {r["i"]: int(r["bytes"] or 0) for r in stacked.collect()}
-    return [sizes.get(i, 0) for i in range(len(frames))]
+    keys = [_input_signature(df) for df in frames]
+    todo = [i for i, k in enumerate(keys) if k is None or k not in _MEASURED]
+    sizes = {i: _MEASURED[k] for i, k in enumerate(keys) if k is not None and k in _MEASURED}
+    if todo:
+        parts = [
+            frames[i].agg(F.sum(_row_bytes(frames[i])).alias("bytes")).select(F.lit(i).alias("i"), "bytes")
+            for i in todo
+        ]
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part)
+        for r in stacked.collect():
+            sizes[r["i"]] = int(r["bytes"] or 0)
+        for i in todo:
+            sizes.setdefault(i, 0)
+            if keys[i] is not None:
+                _MEASURED[keys[i]] = sizes[i]
+    return [sizes[i] for i in range(len(frames))]
 
 
 def measured_bytes(df: DataFrame) -> int:

@@ -272,7 +272,7 @@ def _mean(total: str, n: str) -> Column:
     )
 
 
-def airline_performance_from_partials(partials: DataFrame) -> DataFrame:
+def airline_performance_from_partials(partials: DataFrame, ordered: bool = True) -> DataFrame:
     """airline_performance re-aggregated from partials; equal to the report over silver."""
     agg = partials.groupBy("AIRLINE_NAME").agg(
         F.sum("rows").alias("total_flights"),
@@ -280,7 +280,7 @@ def airline_performance_from_partials(partials: DataFrame) -> DataFrame:
         _mean("arrival_sum", "arrival_n").alias("avg_arrival_delay"),
         F.sum("delayed").alias("total_delayed_flights"),
     )
-    return agg.select(
+    agg = agg.select(
         "AIRLINE_NAME",
         "total_flights",
         "total_cancelled",
@@ -288,26 +288,24 @@ def airline_performance_from_partials(partials: DataFrame) -> DataFrame:
         "total_delayed_flights",
         rate_percent("total_cancelled", "total_flights").alias("cancellation_rate"),
         rate_percent("total_delayed_flights", "total_flights").alias("delay_rate"),
-    ).orderBy(*reports.worst_arrival_first())
+    )
+    return agg.orderBy(*reports.worst_arrival_first()) if ordered else agg
 
 
-def daily_summary_from_partials(partials: DataFrame) -> DataFrame:
+def daily_summary_from_partials(partials: DataFrame, ordered: bool = True) -> DataFrame:
     """daily_summary re-aggregated from partials; equal to the report over silver."""
-    return (
-        partials.groupBy("FLIGHT_DATE")
-        .agg(
-            F.sum("rows").alias("total_flights"),
-            F.sum("cancelled").alias("total_cancelled"),
-            _mean("departure_sum", "departure_n").alias("avg_departure_delay"),
-        )
-        .orderBy(*reports.date_order())
+    agg = partials.groupBy("FLIGHT_DATE").agg(
+        F.sum("rows").alias("total_flights"),
+        F.sum("cancelled").alias("total_cancelled"),
+        _mean("departure_sum", "departure_n").alias("avg_departure_delay"),
     )
+    return agg.orderBy(*reports.date_order()) if ordered else agg
 
 
 def _write_gold(spark: SparkSession, lake: Lake, partials_path: str) -> None:
     partials = read_parquet(spark, partials_path)
-    write_parquet(airline_performance_from_partials(partials), lake.gold("airline_performance"))
-    write_parquet(daily_summary_from_partials(partials), lake.gold("daily_summary"))
+    write_parquet(airline_performance_from_partials(partials, ordered=False), lake.gold("airline_performance"))
+    write_parquet(daily_summary_from_partials(partials, ordered=False), lake.gold("daily_summary"))
 
 
 def build_gold_partials(spark: SparkSession, silver: DataFrame, lake: Lake) -> None:

@@ -98,7 +98,11 @@ GOLD_TABLES = ("airline_performance", "daily_summary")
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """A stored gold table in its report order."""
+    """A stored gold table in its report order.
+
+    Gold tables are written without a global sort (files keep no row order
+    anyway); the report order is applied when they are read.
+    """
     table = read_parquet(spark, lake.gold(name))
     order = reports.worst_arrival_first() if name == "airline_performance" else reports.date_order()
     return table.orderBy(*order)
@@ -111,8 +115,8 @@ def gold_build(spark: SparkSession, lake: Lake) -> DataFrame:
     TableReadError, writing nothing, if silver cannot be read.
     """
     silver = read_parquet(spark, lake.silver)
-    write_parquet(reports.airline_performance(silver), lake.gold("airline_performance"))
-    write_parquet(reports.daily_summary(silver), lake.gold("daily_summary"))
+    write_parquet(reports.airline_performance(silver, ordered=False), lake.gold("airline_performance"))
+    write_parquet(reports.daily_summary(silver, ordered=False), lake.gold("daily_summary"))
     return read_gold(spark, lake, "airline_performance")
 
 

@@ -36,18 +36,23 @@ AIRLINE_PERFORMANCE_MEASURES = (
 DAILY_SUMMARY_MEASURES = ("total_flights", "total_cancelled", "avg_departure_delay")
 
 
-def airline_performance(silver: DataFrame) -> DataFrame:
+def airline_performance(silver: DataFrame, ordered: bool = True) -> DataFrame:
     """Gold KPIs per airline name, worst mean arrival delay first.
 
     Airlines are grouped by name: codes sharing a name merge, all flights with
     no name form one NULL group, and a name without flights has no row.
+    ``ordered=False`` skips the final sort, for writing a table.
     """
-    return summarize(silver, ["AIRLINE_NAME"], AIRLINE_PERFORMANCE_MEASURES, worst_arrival_first())
+    order = worst_arrival_first() if ordered else None
+    return summarize(silver, ["AIRLINE_NAME"], AIRLINE_PERFORMANCE_MEASURES, order)
 
 
-def daily_summary(silver: DataFrame) -> DataFrame:
-    """Flights, cancellations and mean departure delay per flight date, oldest first."""
-    return summarize(silver, ["FLIGHT_DATE"], DAILY_SUMMARY_MEASURES, date_order())
+def daily_summary(silver: DataFrame, ordered: bool = True) -> DataFrame:
+    """Flights, cancellations and mean departure delay per flight date, oldest first.
+
+    ``ordered=False`` skips the final sort, for writing a table.
+    """
+    return summarize(silver, ["FLIGHT_DATE"], DAILY_SUMMARY_MEASURES, date_order() if ordered else None)
 
 
 def airline_delay_profile(silver: DataFrame) -> DataFrame:

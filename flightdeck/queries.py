@@ -420,7 +420,7 @@ def streaming_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         spark,
         root,
         "daily_summary",
-        lambda rows: reports.daily_summary(january_silver(rows, airlines, airports)),
+        lambda rows: reports.daily_summary(january_silver(rows, airlines, airports), ordered=False),
         reports.date_order(),
     )
 
@@ -431,7 +431,7 @@ def streaming_airline_kpis(spark: SparkSession, root: str) -> DataFrame:
         spark,
         root,
         "airline_performance",
-        lambda rows: reports.airline_performance(january_silver(rows, airlines, airports)),
+        lambda rows: reports.airline_performance(january_silver(rows, airlines, airports), ordered=False),
         reports.worst_arrival_first(),
     )
 
