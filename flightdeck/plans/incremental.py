@@ -64,6 +64,13 @@ def to_micros(ts) -> int | None:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def median_load_micros(flights: DataFrame, month: int = DEFAULT_MONTH) -> int | None:
+    """The approximate median LOADED_AT of the month's rows, as epoch microseconds."""
+    micros = F.unix_micros("LOADED_AT")
+    row = month_filter(flights, month).agg(F.percentile_approx(micros, 0.5, 1000).alias("t")).first()
+    return row["t"]
+
+
 def latest_load_micros(flights: DataFrame) -> int | None:
     """The latest LOADED_AT of a table, as epoch microseconds."""
     return flights.agg(F.max(F.unix_micros("LOADED_AT")).alias("t")).first()["t"]
@@ -182,16 +189,20 @@ def merge_into_silver(
 
     Silver is partitioned by YEAR, MONTH and DAY, which are part of the key, so
     every key lives in one partition. Only the partitions the batch touches are
-    read (partition pruning) and rewritten (dynamic partition overwrite). The
-    merged partitions are checkpointed to the shared folder first, because the
-    write replaces files the plan reads.
+    read (partition pruning) and rewritten (dynamic partition overwrite). When
+    silver already exists, the merged partitions are checkpointed to the shared
+    folder first, because the write replaces files the plan reads. The write is
+    rebalanced on the partition columns, so adaptive execution splits a hot day
+    over several tasks and packs small days together instead of every task
+    writing a file into every day.
     """
-    ensure_checkpoint_dir(spark)
-    latest = latest_versions(month_filter(batch, month))
-    parts = [tuple(r) for r in latest.select(*SILVER_PARTITIONS).distinct().collect()]
+    january = month_filter(batch, month)
+    parts = [tuple(r) for r in january.select(*SILVER_PARTITIONS).distinct().collect()]
     if not parts:
         return MergeResult([])
-    if table_exists(spark, silver_path):
+    latest = latest_versions(january)
+    stored_exists = table_exists(spark, silver_path)
+    if stored_exists:
         stored = read_partitioned_silver(spark, silver_path, silver_columns(latest.columns))
         if len(parts) <= MAX_PRUNED_PARTITIONS:
             stored = stored.where(_partition_filter(parts))
@@ -207,11 +218,13 @@ def merge_into_silver(
         winner_keys = winners.select(*[F.col(c).alias(r) for c, r in zip(FLIGHT_KEY, renamed)])
         kept = stored.join(winner_keys, _null_safe_key(FLIGHT_KEY, renamed), "left_anti")
         merged = build_silver(winners, airlines, airports).unionByName(kept)
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint()
     else:
         merged = build_silver(latest, airlines, airports)
-    merged = merged.checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", *SILVER_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*SILVER_PARTITIONS)
         .parquet(silver_path)

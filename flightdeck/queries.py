@@ -327,36 +327,32 @@ def bronze_incremental_append(spark: SparkSession, root: str, t1=None) -> DataFr
     return incremental.append_bronze_window(spark, raw_table(spark, root, "flights"), lake, t1=t1)
 
 
-def _load_cut(flights: DataFrame, days: int) -> int:
-    """The load time ``days`` before the latest load (epoch microseconds): where the last batch starts."""
-    return incremental.latest_load_micros(flights) - days * 86_400_000_000
+def _upsert_lake(spark: SparkSession, root: str, label: str):
+    """A fresh lake whose silver holds the first of two load batches.
 
-
-def _upsert_lake(spark: SparkSession, root: str, label: str, last_batch_days: int):
-    """A fresh lake whose silver was merged from two load batches; returns both merges."""
+    The batches split the load history at the median load time of the January
+    rows, so the second batch carries late rows and corrected versions of
+    flights already merged.
+    """
     flights, airlines, airports = raw_tables(spark, root)
     lake = _fresh_lake(spark, root, label)
-    cut = _load_cut(flights, last_batch_days)
+    cut = incremental.median_load_micros(flights)
     first = incremental.loaded_between(flights, None, cut)
     second = flights.where(F.unix_micros("LOADED_AT") > F.lit(cut))
-    before = incremental.merge_into_silver(spark, first, airlines, airports, lake.silver)
-    return lake, flights, airlines, airports, before, second
+    incremental.merge_into_silver(spark, first, airlines, airports, lake.silver)
+    return lake, flights, airlines, airports, second
 
 
-def silver_upsert(spark: SparkSession, root: str, last_batch_days: int = 7) -> DataFrame:
-    """Merge all loads but the last week's into silver, then merge the last week's batch."""
-    lake, flights, airlines, airports, _, second = _upsert_lake(
-        spark, root, "silver-upsert", last_batch_days
-    )
+def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the loads up to the January median load time into silver, then the rest."""
+    lake, flights, airlines, airports, second = _upsert_lake(spark, root, "silver-upsert")
     incremental.merge_into_silver(spark, second, airlines, airports, lake.silver)
     return incremental.read_partitioned_silver(spark, lake.silver, silver_columns(flights.columns))
 
 
-def gold_incremental_refresh(spark: SparkSession, root: str, last_batch_days: int = 7) -> DataFrame:
-    """Build gold from the first merged silver, merge the last week, refresh only touched dates."""
-    lake, flights, airlines, airports, _, second = _upsert_lake(
-        spark, root, "gold-refresh", last_batch_days
-    )
+def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold from the first merged batch, merge the second, refresh only touched dates."""
+    lake, flights, airlines, airports, second = _upsert_lake(spark, root, "gold-refresh")
     columns = silver_columns(flights.columns)
     incremental.build_gold_partials(
         spark, incremental.read_partitioned_silver(spark, lake.silver, columns), lake
