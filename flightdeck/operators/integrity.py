@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import date_text, flight_date
 from flightdeck.operators.lookups import broadcast_if_small, distinct_codes
-from flightdeck.plans.oracle_sql import FLIGHT_COLUMNS_SQL
+from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL
 
 
 def cancelled_flights(bronze: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def duplicate_dimension_codes(airlines: DataFrame, airports: DataFrame) -> DataF
     return _repeated_codes(airlines, "airlines").unionByName(_repeated_codes(airports, "airports"))
 
 
-# Reference SQL (DuckDB) for the checks.
+# DuckDB statements of the same results, for the tests: the checks.
 _BRONZE = "(SELECT * FROM flights WHERE MONTH = 1)"
 CANCELLED_FLIGHTS_SQL = (
     "SELECT FLIGHT_NUMBER, DEPARTURE_TIME, DEPARTURE_DELAY, ARRIVAL_DELAY "

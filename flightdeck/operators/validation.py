@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from flightdeck.functions.dates import flight_date, utc_date
 from flightdeck.operators.integrity import with_unknown_flags
-from flightdeck.plans.oracle_sql import FLIGHT_COLUMNS_SQL
+from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL
 from flightdeck.sources.schemas import FLIGHT_KEY, REQUIRED_FLIGHT_COLUMNS
 
 MISSING_DATE_PART = "missing_date_part"
@@ -91,7 +91,7 @@ def raw_schema_check(spark: SparkSession, flights: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the same results, for the tests.
 QUARANTINE_INVALID_FLIGHTS_SQL = f"""
 WITH f AS (
   SELECT {FLIGHT_COLUMNS_SQL},

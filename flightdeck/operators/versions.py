@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.plans.oracle_sql import FLIGHT_COLUMNS_SQL
+from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL
 from flightdeck.sources.schemas import FLIGHT_KEY
 
 
@@ -81,7 +81,7 @@ def latest_version_sql(source: str = "flights") -> str:
     )
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the same results, for the tests.
 FLIGHT_LATEST_VERSION_SQL = latest_version_sql()
 EXACT_DUPLICATE_FLIGHTS_SQL = (
     f"SELECT {FLIGHT_COLUMNS_SQL}, CAST(count(*) AS BIGINT) AS copies FROM flights "

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightdeck.operators.lookups import broadcast_if_small
 from flightdeck.plans import reports
 from flightdeck.plans.jobs import GOLD_TABLES
-from flightdeck.plans.oracle_sql import silver_cte
+from flightdeck.plans.duckdb_sql import silver_cte
 from flightdeck.sources.files import read_parquet
 from flightdeck.sources.lake import Lake
 
@@ -140,7 +140,7 @@ def gold_consistency_check(spark: SparkSession, lake: Lake) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB) for the audits of a lake refreshed from the raw tables.
+# DuckDB statements of the same results, for the tests: the audits of a lake refreshed from the raw tables.
 _S = silver_cte()
 LAYER_ROW_COUNTS_SQL = _S + """
 SELECT 'bronze_flights' AS table_name, 'bronze' AS layer, CAST(count(*) AS BIGINT) AS row_count FROM bronze

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference SQL of the queries.
+"""Pieces of DuckDB SQL shared by the DuckDB statements of the queries.
 
 Each query may carry, beside its code, a DuckDB statement over views named
 ``flights``, ``airlines`` and ``airports`` that states the same result; the

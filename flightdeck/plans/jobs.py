@@ -156,7 +156,7 @@ def quarantine_build(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_parquet(spark, lake.quarantine("flights"))
 
 
-# Reference SQL (DuckDB): the bronze flights table.
+# DuckDB statement of the same result, for the tests: the bronze flights table.
 BRONZE_FLIGHTS_SQL = "SELECT * FROM flights WHERE MONTH = 1"
 
 __all__ = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import rate_percent, rounded
 from flightdeck.operators.summaries import summarize
-from flightdeck.plans.oracle_sql import r2, silver_cte, summary_sql
+from flightdeck.plans.duckdb_sql import r2, silver_cte, summary_sql
 
 def worst_arrival_first() -> tuple:
     """Rounded mean arrival delay descending (NULL last), then name (NULL last)."""
@@ -366,7 +366,7 @@ def airline_rolling_delay(silver: DataFrame, days: int = 7) -> DataFrame:
     ).orderBy(F.asc_nulls_last("AIRLINE_NAME"), F.asc_nulls_first("FLIGHT_DATE"))
 
 
-# Reference SQL (DuckDB) for the reports over January silver.
+# DuckDB statements of the same results, for the tests: the reports over January silver.
 _S = silver_cte()
 _WORST = "avg_arrival_delay DESC NULLS LAST, AIRLINE_NAME ASC NULLS LAST"
 AIRLINE_PERFORMANCE_SQL = _S + summary_sql(["AIRLINE_NAME"], list(AIRLINE_PERFORMANCE_MEASURES), _WORST)
@@ -482,7 +482,7 @@ WORST_AIRPORT_DAYS_SQL = (
     + " LIMIT 10"
 )
 
-# Reference SQL over full-history silver (all months, impossible dates as NULL).
+# DuckDB statements over full-history silver (all months, impossible dates as NULL).
 _FULL = silver_cte(where="", lenient=True)
 FULL_AIRLINE_PERFORMANCE_SQL = _FULL + summary_sql(
     ["AIRLINE_NAME"], list(AIRLINE_PERFORMANCE_MEASURES), _WORST

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from flightdeck.operators.cleaning import DEFAULT_MONTH, clean_flights, month_filter
 from flightdeck.operators.lookups import BROADCAST_LIMIT_BYTES, enrich_flights
-from flightdeck.plans.oracle_sql import silver_cte
+from flightdeck.plans.duckdb_sql import silver_cte
 
 
 def build_silver(

@@ -29,7 +29,7 @@ from flightdeck.operators.lookups import (
 )
 from flightdeck.operators.summaries import summarize
 from flightdeck.plans import audits, incremental, jobs, reports
-from flightdeck.plans.oracle_sql import rate, silver_cte, summary_sql
+from flightdeck.plans.duckdb_sql import rate, silver_cte, summary_sql
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
 from flightdeck.plans.silver import january_silver
 from flightdeck.sources.files import read_parquet, write_parquet
@@ -571,7 +571,7 @@ def group_conditional_count(spark: SparkSession, root: str) -> DataFrame:
     return _by_airline(spark, root, "total_delayed_flights")
 
 
-# Reference SQL (DuckDB) for the building blocks.
+# DuckDB statements of the same results, for the tests: the building blocks.
 _JANUARY = "(SELECT * FROM flights WHERE MONTH = 1)"
 _CASTS = (
     "* REPLACE (CAST(trunc(DEPARTURE_DELAY) AS INTEGER) AS DEPARTURE_DELAY, "

@@ -63,7 +63,7 @@ def load_volume(flights: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the hourly load volume over the whole table.
+# DuckDB statements of the same results, for the tests: the hourly load volume over the whole table.
 LOAD_VOLUME_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, LOADED_AT) AS window_start,
        time_bucket(INTERVAL 1 HOUR, LOADED_AT) + INTERVAL 1 HOUR AS window_end,

@@ -1,4 +1,4 @@
-"""Every query against its DuckDB reference statement, on the small and the odd tables."""
+"""Every query against a DuckDB statement of the same result, on the small and the odd tables."""
 
 import pytest
 
