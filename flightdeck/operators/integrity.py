@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import date_text, flight_date
 from flightdeck.operators.lookups import broadcast_if_small, distinct_codes
-from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL
+from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL, naive_utc
 
 
 def cancelled_flights(bronze: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ DATE_PARTS_CHECK_SQL = (
     "concat_ws('-', CAST(YEAR AS VARCHAR), CAST(MONTH AS VARCHAR), CAST(DAY AS VARCHAR)) AS date_text, "
     f"make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE FROM {_BRONZE}"
 )
-ORPHAN_FLIGHTS_SQL = (
+ORPHAN_FLIGHTS_SQL = naive_utc(
     f"SELECT {FLIGHT_COLUMNS_SQL} FROM {_BRONZE} f "
     "WHERE NOT EXISTS (SELECT 1 FROM airlines a WHERE a.IATA_CODE = f.AIRLINE)"
 )
@@ -169,7 +169,7 @@ SELECT role, code, CAST(count(*) AS BIGINT) AS flights FROM uses u
 WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.IATA_CODE = u.code)
 GROUP BY role, code
 """
-ORPHAN_AIRPORT_FLIGHTS_SQL = f"""
+ORPHAN_AIRPORT_FLIGHTS_SQL = naive_utc(f"""
 WITH flagged AS (
   SELECT {FLIGHT_COLUMNS_SQL},
          NOT EXISTS (SELECT 1 FROM airports a WHERE a.IATA_CODE = f.ORIGIN_AIRPORT) AS unknown_origin,
@@ -177,7 +177,7 @@ WITH flagged AS (
   FROM {_BRONZE} f
 )
 SELECT * FROM flagged WHERE unknown_origin OR unknown_destination
-"""
+""")
 SHARED_AIRLINE_NAMES_SQL = """
 SELECT AIRLINE, list_sort(list(DISTINCT IATA_CODE)) AS codes,
        CAST(count(DISTINCT IATA_CODE) AS BIGINT) AS n_codes

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from flightdeck.functions.dates import flight_date, utc_date
 from flightdeck.operators.integrity import with_unknown_flags
-from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL
+from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL, naive_utc
 from flightdeck.sources.schemas import FLIGHT_KEY, REQUIRED_FLIGHT_COLUMNS
 
 MISSING_DATE_PART = "missing_date_part"
@@ -92,7 +92,7 @@ def raw_schema_check(spark: SparkSession, flights: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the same results, for the tests.
-QUARANTINE_INVALID_FLIGHTS_SQL = f"""
+QUARANTINE_INVALID_FLIGHTS_SQL = naive_utc(f"""
 WITH f AS (
   SELECT {FLIGHT_COLUMNS_SQL},
          try(make_date(YEAR, MONTH, DAY)) AS d,
@@ -109,8 +109,8 @@ WITH f AS (
   FROM f
 )
 SELECT * FROM r WHERE reject_reason IS NOT NULL
-"""
-LATE_LOADED_FLIGHTS_SQL = f"""
+""")
+LATE_LOADED_FLIGHTS_SQL = naive_utc(f"""
 WITH f AS (
   SELECT {", ".join(FLIGHT_KEY)}, try(make_date(YEAR, MONTH, DAY)) AS FLIGHT_DATE, LOADED_AT
   FROM flights
@@ -118,7 +118,7 @@ WITH f AS (
 SELECT *, CAST(CAST(timezone('UTC', LOADED_AT) AS DATE) - FLIGHT_DATE AS INTEGER) AS lateness_days
 FROM f
 WHERE FLIGHT_DATE IS NOT NULL AND CAST(timezone('UTC', LOADED_AT) AS DATE) - FLIGHT_DATE > 3
-"""
+""")
 
 _EXPECTED_SQL = ", ".join(f"('{n}', '{t}')" for n, t in REQUIRED_FLIGHT_COLUMNS)
 RAW_SCHEMA_CHECK_SQL = f"""

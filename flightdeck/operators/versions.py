@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL
+from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL, naive_utc
 from flightdeck.sources.schemas import FLIGHT_KEY
 
 
@@ -82,14 +82,15 @@ def latest_version_sql(source: str = "flights") -> str:
 
 
 # DuckDB statements of the same results, for the tests.
-FLIGHT_LATEST_VERSION_SQL = latest_version_sql()
-EXACT_DUPLICATE_FLIGHTS_SQL = (
+FLIGHT_LATEST_VERSION_SQL = naive_utc(latest_version_sql())
+EXACT_DUPLICATE_FLIGHTS_SQL = naive_utc(
     f"SELECT {FLIGHT_COLUMNS_SQL}, CAST(count(*) AS BIGINT) AS copies FROM flights "
     f"GROUP BY {FLIGHT_COLUMNS_SQL} HAVING count(*) >= 2"
 )
-FLIGHT_CORRECTIONS_SQL = (
+FLIGHT_CORRECTIONS_SQL = naive_utc(
     f"WITH d AS (SELECT DISTINCT {FLIGHT_COLUMNS_SQL} FROM flights) "
     f"SELECT {_KEY_SQL}, CAST(count(*) AS BIGINT) AS versions, "
     "min(LOADED_AT) AS first_loaded_at, max(LOADED_AT) AS last_loaded_at "
-    f"FROM d GROUP BY {_KEY_SQL} HAVING count(*) >= 2"
+    f"FROM d GROUP BY {_KEY_SQL} HAVING count(*) >= 2",
+    ("first_loaded_at", "last_loaded_at"),
 )

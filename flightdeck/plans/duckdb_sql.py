@@ -17,6 +17,12 @@ def rate(part: str, total: str) -> str:
     return r2(f"CAST({part} AS DOUBLE) / CAST({total} AS DOUBLE) * 100")
 
 
+def naive_utc(sql: str, columns: tuple[str, ...] = ("LOADED_AT",)) -> str:
+    """Wrap a statement so its timestamp columns come out as naive UTC values, as Spark returns them."""
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql})"
+
+
 def big(expr: str) -> str:
     return f"CAST({expr} AS BIGINT)"
 

@@ -30,7 +30,7 @@ from flightdeck.operators.lookups import broadcast_if_small
 from flightdeck.operators.versions import latest_version_sql, latest_versions
 from flightdeck.plans import reports
 from flightdeck.plans.jobs import LOAD_WINDOW
-from flightdeck.plans.duckdb_sql import silver_cte, summary_sql
+from flightdeck.plans.duckdb_sql import naive_utc, silver_cte, summary_sql
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.files import read_parquet, table_exists, write_parquet
 from flightdeck.sources.lake import Lake, ensure_checkpoint_dir
@@ -367,7 +367,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, touched_dates: DataFram
 # DuckDB statement of the same result, for the tests: the final tables of an incremental load equal the
 # batch build over the latest version of every January flight.
 _LATEST_JANUARY = latest_version_sql("(SELECT * FROM flights WHERE MONTH = 1)")
-UPSERTED_SILVER_SQL = silver_cte(bronze_sql=_LATEST_JANUARY) + "SELECT * FROM silver"
+UPSERTED_SILVER_SQL = naive_utc(silver_cte(bronze_sql=_LATEST_JANUARY) + "SELECT * FROM silver")
 UPSERTED_DAILY_SUMMARY_SQL = silver_cte(bronze_sql=_LATEST_JANUARY) + summary_sql(
     ["FLIGHT_DATE"], list(reports.DAILY_SUMMARY_MEASURES), "FLIGHT_DATE ASC NULLS FIRST"
 )

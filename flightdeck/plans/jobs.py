@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flightdeck.operators.cleaning import DEFAULT_MONTH, month_filter
 from flightdeck.operators.validation import split_valid
 from flightdeck.plans import reports
+from flightdeck.plans.duckdb_sql import naive_utc
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.files import TableReadError, read_parquet, write_parquet
 from flightdeck.sources.lake import RAW_TABLES, Lake
@@ -157,7 +158,7 @@ def quarantine_build(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 # DuckDB statement of the same result, for the tests: the bronze flights table.
-BRONZE_FLIGHTS_SQL = "SELECT * FROM flights WHERE MONTH = 1"
+BRONZE_FLIGHTS_SQL = naive_utc("SELECT * FROM flights WHERE MONTH = 1")
 
 __all__ = [
     "BronzeIngestError",

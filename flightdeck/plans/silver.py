@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from flightdeck.operators.cleaning import DEFAULT_MONTH, clean_flights, month_filter
 from flightdeck.operators.lookups import BROADCAST_LIMIT_BYTES, enrich_flights
-from flightdeck.plans.duckdb_sql import silver_cte
+from flightdeck.plans.duckdb_sql import naive_utc, silver_cte
 
 
 def build_silver(
@@ -61,5 +61,8 @@ def full_history_silver(
 
 
 # DuckDB statements for the silver tables.
-SILVER_SQL = silver_cte() + "SELECT * FROM silver"
-FULL_HISTORY_SILVER_SQL = silver_cte(where="", lenient=True) + "SELECT * FROM silver"
+SILVER_SQL = naive_utc(silver_cte() + "SELECT * FROM silver")
+FULL_HISTORY_SILVER_SQL = naive_utc(silver_cte(where="", lenient=True) + "SELECT * FROM silver")
+SILVER_OVERVIEW_SQL = (
+    silver_cte() + "SELECT FLIGHT_DATE, AIRLINE_NAME, ORIGIN_CITY, FLIGHT_STATUS FROM silver"
+)

@@ -29,7 +29,7 @@ from flightdeck.operators.lookups import (
 )
 from flightdeck.operators.summaries import summarize
 from flightdeck.plans import audits, incremental, jobs, reports
-from flightdeck.plans.duckdb_sql import rate, silver_cte, summary_sql
+from flightdeck.plans.duckdb_sql import naive_utc, rate, silver_cte, summary_sql
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
 from flightdeck.plans.silver import january_silver
 from flightdeck.sources.files import read_parquet, write_parquet
@@ -582,34 +582,38 @@ _STATUS = (
     "CASE WHEN CANCELLED = 1 THEN 'Cancelled' WHEN DIVERTED = 1 THEN 'Diverted' "
     "WHEN ARRIVAL_DELAY > 15 THEN 'Delayed' ELSE 'OnTime' END"
 )
-PARQUET_SCAN_SQL = "SELECT * FROM flights"
-PARQUET_SINK_SQL = "SELECT * FROM flights"
+_FLIGHT_DATE = f"SELECT *, make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE FROM {_JANUARY}"
+_CAST_INTEGERS = f"SELECT {_CASTS} FROM {_JANUARY}"
+PARQUET_SCAN_SQL = naive_utc("SELECT * FROM flights")
+PARQUET_SINK_SQL = naive_utc("SELECT * FROM flights")
 INGEST_DIMENSIONS_SQL = "SELECT * FROM airports"
-MONTH_FILTER_SQL = "SELECT * FROM flights WHERE MONTH = 1"
+MONTH_FILTER_SQL = naive_utc("SELECT * FROM flights WHERE MONTH = 1")
 DIMENSION_PROJECTION_SQL = (
     "SELECT IATA_CODE, AIRPORT AS ORIGIN_AIRPORT_NAME, CITY AS ORIGIN_CITY, STATE AS ORIGIN_STATE FROM airports"
 )
-FLIGHT_DATE_SQL = f"SELECT *, make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE FROM {_JANUARY}"
-CAST_INTEGERS_SQL = f"SELECT {_CASTS} FROM {_JANUARY}"
-FLIGHT_STATUS_SQL = f"SELECT *, {_STATUS} AS FLIGHT_STATUS FROM ({CAST_INTEGERS_SQL})"
-LONG_DELAY_FLAG_SQL = f"SELECT *, coalesce(ARRIVAL_DELAY > 60, false) AS IS_LONG_DELAY FROM ({CAST_INTEGERS_SQL})"
-CLEAN_FLIGHTS_SQL = (
+FLIGHT_DATE_SQL = naive_utc(_FLIGHT_DATE)
+CAST_INTEGERS_SQL = naive_utc(_CAST_INTEGERS)
+FLIGHT_STATUS_SQL = naive_utc(f"SELECT *, {_STATUS} AS FLIGHT_STATUS FROM ({_CAST_INTEGERS})")
+LONG_DELAY_FLAG_SQL = naive_utc(
+    f"SELECT *, coalesce(ARRIVAL_DELAY > 60, false) AS IS_LONG_DELAY FROM ({_CAST_INTEGERS})"
+)
+CLEAN_FLIGHTS_SQL = naive_utc(
     f"SELECT *, {_STATUS} AS FLIGHT_STATUS, coalesce(ARRIVAL_DELAY > 60, false) AS IS_LONG_DELAY "
-    f"FROM (SELECT *, make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE FROM ({CAST_INTEGERS_SQL}))"
+    f"FROM (SELECT *, make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE FROM ({_CAST_INTEGERS}))"
 )
 RATE_PERCENT_SQL = (
     "SELECT AIRLINE, CAST(count(*) AS BIGINT) AS total_flights, CAST(sum(CANCELLED) AS BIGINT) AS total_cancelled, "
     + rate("sum(CANCELLED)", "count(*)")
     + f" AS cancellation_rate FROM {_JANUARY} GROUP BY AIRLINE"
 )
-JOIN_AIRLINE_SQL = (
+JOIN_AIRLINE_SQL = naive_utc(
     f"SELECT f.*, a.AIRLINE AS AIRLINE_NAME FROM {_JANUARY} f LEFT JOIN airlines a ON f.AIRLINE = a.IATA_CODE"
 )
-JOIN_ORIGIN_AIRPORT_SQL = (
+JOIN_ORIGIN_AIRPORT_SQL = naive_utc(
     "SELECT f.*, a.AIRPORT AS ORIGIN_AIRPORT_NAME, a.CITY AS ORIGIN_CITY, a.STATE AS ORIGIN_STATE "
     f"FROM {_JANUARY} f LEFT JOIN airports a ON f.ORIGIN_AIRPORT = a.IATA_CODE"
 )
-JOIN_DEST_AIRPORT_SQL = (
+JOIN_DEST_AIRPORT_SQL = naive_utc(
     "SELECT f.*, a.AIRPORT AS DEST_AIRPORT_NAME, a.CITY AS DEST_CITY, a.STATE AS DEST_STATE "
     f"FROM {_JANUARY} f LEFT JOIN airports a ON f.DESTINATION_AIRPORT = a.IATA_CODE"
 )

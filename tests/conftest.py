@@ -1,9 +1,14 @@
 import os
+import time
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps become naive local times; pin the local zone so they read as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
