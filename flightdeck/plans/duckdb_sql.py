@@ -23,10 +23,6 @@ def naive_utc(sql: str, columns: tuple[str, ...] = ("LOADED_AT",)) -> str:
     return f"SELECT * REPLACE ({replaced}) FROM ({sql})"
 
 
-def big(expr: str) -> str:
-    return f"CAST({expr} AS BIGINT)"
-
-
 FLIGHT_COLUMNS_SQL = (
     "YEAR, MONTH, DAY, DAY_OF_WEEK, AIRLINE, FLIGHT_NUMBER, TAIL_NUMBER, ORIGIN_AIRPORT, "
     "DESTINATION_AIRPORT, SCHEDULED_DEPARTURE, DEPARTURE_TIME, DEPARTURE_DELAY, ARRIVAL_DELAY, "
