@@ -34,7 +34,7 @@ from flightdeck.plans.duckdb_sql import naive_utc, silver_cte, summary_sql
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.files import read_parquet, table_exists, write_parquet
 from flightdeck.sources.lake import Lake, ensure_checkpoint_dir
-from flightdeck.streaming.feeds import apply_trigger
+from flightdeck.streaming.feeds import apply_trigger, run_name
 from flightdeck.sources.schemas import FLIGHT_KEY, silver_columns
 
 # ---------------------------------------------------------------- bronze
@@ -252,7 +252,7 @@ def start_silver_merge(
     writer = (
         flights_stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .queryName("silver_merge")
+        .queryName(run_name("silver_merge"))
     )
     return apply_trigger(writer, trigger).start()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,11 @@ def parquet_stream(
     return reader.parquet(watch_path(path))
 
 
+def run_name(name: str) -> str:
+    """A query name unique in the session, so two runs of one job can be active together."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def apply_trigger(writer, trigger: dict | None):
     """``trigger`` is passed to DataStreamWriter.trigger; None means availableNow."""
     return writer.trigger(**(trigger or {"availableNow": True}))

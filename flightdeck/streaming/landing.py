@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.operators.cleaning import DEFAULT_MONTH, month_filter
 from flightdeck.operators.integrity import orphan_flights
 from flightdeck.plans.silver import build_silver
-from flightdeck.streaming.feeds import apply_trigger
+from flightdeck.streaming.feeds import apply_trigger, run_name
 
 
 def _append(df: DataFrame, path: str, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
@@ -17,7 +17,7 @@ def _append(df: DataFrame, path: str, checkpoint: str, name: str, trigger: dict
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(run_name(name))
     )
     return apply_trigger(writer, trigger).start()
 

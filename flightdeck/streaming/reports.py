@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.plans.duckdb_sql import naive_utc
 from flightdeck.sources.files import write_parquet
-from flightdeck.streaming.feeds import apply_trigger
+from flightdeck.streaming.feeds import apply_trigger, run_name
 
 
 def start_maintained_report(
@@ -39,7 +39,7 @@ def start_maintained_report(
         .writeStream.outputMode("complete")
         .foreachBatch(replace_table)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(run_name(name))
     )
     return apply_trigger(writer, trigger).start()
 
