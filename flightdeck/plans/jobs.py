@@ -132,6 +132,17 @@ def end_to_end_refresh(spark: SparkSession, lake: Lake, month: int = DEFAULT_MON
     return gold_build(spark, lake)
 
 
+def refresh_lake(
+    spark: SparkSession,
+    lake_root: str,
+    raw_root: str | None = None,
+    raw_format: str = "parquet",
+    month: int = DEFAULT_MONTH,
+) -> DataFrame:
+    """The whole refresh from one lake root: raw tables under ``<lake_root>/raw`` unless given."""
+    return end_to_end_refresh(spark, Lake(lake_root, raw=raw_root, raw_format=raw_format), month=month)
+
+
 def full_history_silver_build(spark: SparkSession, lake: Lake) -> DataFrame:
     """Silver over every raw flight (all months, impossible dates as NULL), stored whole."""
     flights = lake.read_raw(spark, "flights")
@@ -168,6 +179,7 @@ __all__ = [
     "silver_build",
     "gold_build",
     "end_to_end_refresh",
+    "refresh_lake",
     "read_gold",
     "full_history_silver_build",
     "quarantine_build",
