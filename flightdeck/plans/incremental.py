@@ -33,7 +33,7 @@ from flightdeck.plans.jobs import LOAD_WINDOW
 from flightdeck.plans.duckdb_sql import naive_utc, silver_cte, summary_sql
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.files import read_parquet, table_exists, write_parquet
-from flightdeck.sources.lake import Lake, ensure_checkpoint_dir
+from flightdeck.sources.lake import Lake, remove_staged, stage
 from flightdeck.streaming.feeds import apply_trigger, run_name
 from flightdeck.sources.schemas import FLIGHT_KEY, silver_columns
 
@@ -190,8 +190,9 @@ def merge_into_silver(
     Silver is partitioned by YEAR, MONTH and DAY, which are part of the key, so
     every key lives in one partition. Only the partitions the batch touches are
     read (partition pruning) and rewritten (dynamic partition overwrite). When
-    silver already exists, the merged partitions are checkpointed to the shared
-    folder first, because the write replaces files the plan reads. The write is
+    silver already exists, the merged partitions are first written once to a
+    staging table in the shared folder (cutting the lineage), because the write
+    replaces files the plan reads. The write is
     rebalanced on the partition columns, so adaptive execution splits a hot day
     over several tasks and packs small days together instead of every task
     writing a file into every day.
@@ -217,11 +218,9 @@ def merge_into_silver(
         )
         winner_keys = winners.select(*[F.col(c).alias(r) for c, r in zip(FLIGHT_KEY, renamed)])
         kept = stored.join(winner_keys, _null_safe_key(FLIGHT_KEY, renamed), "left_anti")
-        merged = build_silver(winners, airlines, airports).unionByName(kept)
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint()
+        merged, staged = stage(spark, build_silver(winners, airlines, airports).unionByName(kept), "silver-merge")
     else:
-        merged = build_silver(latest, airlines, airports)
+        merged, staged = build_silver(latest, airlines, airports), None
     (
         merged.hint("rebalance", *SILVER_PARTITIONS)
         .write.mode("overwrite")
@@ -229,6 +228,8 @@ def merge_into_silver(
         .partitionBy(*SILVER_PARTITIONS)
         .parquet(silver_path)
     )
+    if staged is not None:
+        remove_staged(spark, staged)
     return MergeResult(parts)
 
 
@@ -354,13 +355,14 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, touched_dates: DataFram
     Dates (and airline names) that vanished from silver lose their rows; the
     result equals a full rebuild from the same silver.
     """
-    ensure_checkpoint_dir(spark)
     path = lake.state("gold_partials")
     touched = broadcast_if_small(touched_dates.select(F.col("FLIGHT_DATE").alias("__date")))
     on_touched = F.col("FLIGHT_DATE").eqNullSafe(F.col("__date"))
     fresh = day_airline_partials(silver.join(touched, on_touched, "left_semi"))
     kept = read_parquet(spark, path).join(touched, on_touched, "left_anti")
-    write_parquet(kept.unionByName(fresh).checkpoint(), path)
+    partials, staged = stage(spark, kept.unionByName(fresh), "gold-partials")
+    write_parquet(partials, path)
+    remove_staged(spark, staged)
     _write_gold(spark, lake, path)
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.sources.files import read_csv, read_parquet
+from flightdeck.sources.files import read_csv, read_parquet, write_parquet
 from flightdeck.sources.schemas import RAW_SCHEMAS
 
 RAW_TABLES = ("airlines", "airports", "flights")
@@ -91,14 +91,27 @@ def shared_scratch(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the shared scratch folder."""
-    folder = shared_scratch(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared scratch folder for one run of a job."""
     return f"{shared_scratch(spark)}/flightdeck/{label}-{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write df once to a fresh folder in the shared scratch area and read it back.
+
+    This cuts the lineage (the result no longer depends on the tables df read),
+    so a job may then overwrite those tables. Returns the staged table and its
+    folder, which the caller removes with ``remove_staged`` once it is done.
+    """
+    folder = new_run_folder(spark, label)
+    write_parquet(df, folder)
+    return read_parquet(spark, folder), folder
+
+
+def remove_staged(spark: SparkSession, folder: str) -> None:
+    """Remove a folder made by ``stage`` in this run."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None or "/flightdeck/" not in folder:
+        return
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
