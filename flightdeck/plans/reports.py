@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import rate_percent, rounded
+from flightdeck.operators.lookups import broadcast_if_small
 from flightdeck.operators.summaries import summarize
 from flightdeck.plans.duckdb_sql import r2, silver_cte, summary_sql
 
@@ -366,6 +367,61 @@ def airline_rolling_delay(silver: DataFrame, days: int = 7) -> DataFrame:
     ).orderBy(F.asc_nulls_last("AIRLINE_NAME"), F.asc_nulls_first("FLIGHT_DATE"))
 
 
+STORM_FACTOR = 5.0
+
+
+def storm_day_impact(silver: DataFrame, factor: float = STORM_FACTOR) -> DataFrame:
+    """Per storm day and airline name: cancellations against the airline's usual rate.
+
+    A storm day is a flight date whose cancellation rate is at least ``factor``
+    times the mean daily rate (the mean over days, not over flights).
+    For each storm day and airline name the report gives the day's flights,
+    cancellations and rate, the name's cancellation rate over all other days,
+    and the excess. Rows without a flight date are left out. Silver is reduced
+    to one row per (date, name) before anything else, so every later step works
+    on rows bounded by the calendar and the carriers.
+    """
+    dated = silver.where(F.col("FLIGHT_DATE").isNotNull())
+    per_day_name = dated.groupBy("FLIGHT_DATE", "AIRLINE_NAME").agg(
+        F.count(F.lit(1)).alias("total_flights"),
+        F.sum(F.col("CANCELLED").cast("bigint")).alias("total_cancelled"),
+    )
+    per_day = per_day_name.groupBy("FLIGHT_DATE").agg(
+        (F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0).alias(
+            "__day_rate"
+        )
+    )
+    mean = per_day.agg(F.avg("__day_rate").alias("m")).first()["m"] or 0.0
+    storms = broadcast_if_small(
+        per_day.where((F.col("__day_rate") >= F.lit(factor * mean)) & (F.col("__day_rate") > 0)).select(
+            F.col("FLIGHT_DATE").alias("__storm_date")
+        )
+    )
+    on_storm = F.col("FLIGHT_DATE") == F.col("__storm_date")
+    usual = (
+        per_day_name.join(storms, on_storm, "left_anti")
+        .groupBy("AIRLINE_NAME")
+        .agg(
+            (F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0).alias(
+                "__usual"
+            )
+        )
+        .select(F.col("AIRLINE_NAME").alias("__name"), "__usual")
+    )
+    stormy = per_day_name.join(storms, on_storm, "left_semi")
+    joined = stormy.join(usual, F.col("AIRLINE_NAME").eqNullSafe(F.col("__name")), "left")
+    rate = F.col("total_cancelled").cast("double") / F.col("total_flights") * 100.0
+    return joined.select(
+        "FLIGHT_DATE",
+        "AIRLINE_NAME",
+        "total_flights",
+        "total_cancelled",
+        rounded(rate).alias("cancellation_rate"),
+        rounded(F.col("__usual")).alias("usual_cancellation_rate"),
+        rounded(rate - F.col("__usual")).alias("excess_rate"),
+    ).orderBy(F.asc("FLIGHT_DATE"), F.desc_nulls_last("excess_rate"), F.asc_nulls_last("AIRLINE_NAME"))
+
+
 # DuckDB statements of the same results, for the tests: the reports over January silver.
 _S = silver_cte()
 _WORST = "avg_arrival_delay DESC NULLS LAST, AIRLINE_NAME ASC NULLS LAST"
@@ -550,3 +606,33 @@ AIRLINE_ROLLING_DELAY_SQL = (
     + " WINDOW w AS (PARTITION BY AIRLINE_NAME ORDER BY FLIGHT_DATE"
     + " RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"
 )
+STORM_DAY_IMPACT_SQL = (
+    _S
+    + """
+, per_day_name AS (
+  SELECT FLIGHT_DATE, AIRLINE_NAME, count(*) AS total_flights, sum(CANCELLED) AS total_cancelled
+  FROM silver WHERE FLIGHT_DATE IS NOT NULL GROUP BY FLIGHT_DATE, AIRLINE_NAME
+), per_day AS (
+  SELECT FLIGHT_DATE,
+         CAST(coalesce(sum(total_cancelled), 0) AS DOUBLE) / CAST(sum(total_flights) AS DOUBLE) * 100 AS day_rate
+  FROM per_day_name GROUP BY FLIGHT_DATE
+), storms AS (
+  SELECT FLIGHT_DATE FROM per_day
+  WHERE day_rate > 0 AND day_rate >= 5.0 * (SELECT coalesce(avg(day_rate), 0) FROM per_day)
+), usual AS (
+  SELECT AIRLINE_NAME,
+         CAST(coalesce(sum(total_cancelled), 0) AS DOUBLE) / CAST(sum(total_flights) AS DOUBLE) * 100 AS usual
+  FROM per_day_name WHERE FLIGHT_DATE NOT IN (SELECT FLIGHT_DATE FROM storms) GROUP BY AIRLINE_NAME
+)
+SELECT p.FLIGHT_DATE, p.AIRLINE_NAME, CAST(p.total_flights AS BIGINT) AS total_flights,
+       CAST(p.total_cancelled AS BIGINT) AS total_cancelled, """
+    + r2("CAST(p.total_cancelled AS DOUBLE) / CAST(p.total_flights AS DOUBLE) * 100")
+    + " AS cancellation_rate, "
+    + r2("u.usual")
+    + " AS usual_cancellation_rate, "
+    + r2("CAST(p.total_cancelled AS DOUBLE) / CAST(p.total_flights AS DOUBLE) * 100 - u.usual")
+    + """ AS excess_rate
+FROM per_day_name p LEFT JOIN usual u ON p.AIRLINE_NAME IS NOT DISTINCT FROM u.AIRLINE_NAME
+WHERE p.FLIGHT_DATE IN (SELECT FLIGHT_DATE FROM storms)
+"""
+)
