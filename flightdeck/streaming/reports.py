@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightdeck.plans.duckdb_sql import naive_utc
 from flightdeck.sources.files import write_parquet
 from flightdeck.streaming.feeds import apply_trigger, run_name
 
@@ -65,11 +64,12 @@ def load_volume(flights: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the same results, for the tests: the hourly load volume over the whole table.
-LOAD_VOLUME_SQL = naive_utc("""
-SELECT time_bucket(INTERVAL 1 HOUR, LOADED_AT) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, LOADED_AT) + INTERVAL 1 HOUR AS window_end,
+LOAD_VOLUME_SQL = """
+WITH f AS (SELECT timezone('UTC', LOADED_AT) AS loaded_utc, MONTH, CANCELLED FROM flights)
+SELECT time_bucket(INTERVAL 1 HOUR, loaded_utc) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, loaded_utc) + INTERVAL 1 HOUR AS window_end,
        CAST(count(*) AS BIGINT) AS rows_loaded,
        CAST(count(*) FILTER (WHERE MONTH = 1) AS BIGINT) AS january_rows,
        CAST(count(*) FILTER (WHERE CANCELLED = 1) AS BIGINT) AS cancelled_rows
-FROM flights GROUP BY 1, 2
-""", ("window_start", "window_end"))
+FROM f GROUP BY 1, 2
+"""
