@@ -370,23 +370,23 @@ def airline_rolling_delay(silver: DataFrame, days: int = 7) -> DataFrame:
 STORM_FACTOR = 5.0
 
 
-def storm_day_impact(silver: DataFrame, factor: float = STORM_FACTOR) -> DataFrame:
-    """Per storm day and airline name: cancellations against the airline's usual rate.
+def storm_impact(silver: DataFrame, key: str, factor: float = STORM_FACTOR) -> DataFrame:
+    """Per storm day and ``key`` value: cancellations against that value's usual rate.
 
     A storm day is a flight date whose cancellation rate is at least ``factor``
-    times the mean daily rate (the mean over days, not over flights).
-    For each storm day and airline name the report gives the day's flights,
-    cancellations and rate, the name's cancellation rate over all other days,
-    and the excess. Rows without a flight date are left out. Silver is reduced
-    to one row per (date, name) before anything else, so every later step works
-    on rows bounded by the calendar and the carriers.
+    times the mean daily rate (the mean over days, not over flights). For each
+    storm day and key value the report gives the day's flights, cancellations
+    and rate, the value's cancellation rate over all other days, and the
+    excess. Rows without a flight date are left out. Silver is reduced to one
+    row per (date, key) before anything else, so every later step works on rows
+    bounded by the calendar and the key's values.
     """
     dated = silver.where(F.col("FLIGHT_DATE").isNotNull())
-    per_day_name = dated.groupBy("FLIGHT_DATE", "AIRLINE_NAME").agg(
+    per_day_key = dated.groupBy("FLIGHT_DATE", key).agg(
         F.count(F.lit(1)).alias("total_flights"),
         F.sum(F.col("CANCELLED").cast("bigint")).alias("total_cancelled"),
     )
-    per_day = per_day_name.groupBy("FLIGHT_DATE").agg(
+    per_day = per_day_key.groupBy("FLIGHT_DATE").agg(
         (F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0).alias(
             "__day_rate"
         )
@@ -399,27 +399,37 @@ def storm_day_impact(silver: DataFrame, factor: float = STORM_FACTOR) -> DataFra
     )
     on_storm = F.col("FLIGHT_DATE") == F.col("__storm_date")
     usual = (
-        per_day_name.join(storms, on_storm, "left_anti")
-        .groupBy("AIRLINE_NAME")
+        per_day_key.join(storms, on_storm, "left_anti")
+        .groupBy(key)
         .agg(
             (F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0).alias(
                 "__usual"
             )
         )
-        .select(F.col("AIRLINE_NAME").alias("__name"), "__usual")
+        .select(F.col(key).alias("__key"), "__usual")
     )
-    stormy = per_day_name.join(storms, on_storm, "left_semi")
-    joined = stormy.join(usual, F.col("AIRLINE_NAME").eqNullSafe(F.col("__name")), "left")
+    stormy = per_day_key.join(storms, on_storm, "left_semi")
+    joined = stormy.join(usual, F.col(key).eqNullSafe(F.col("__key")), "left")
     rate = F.col("total_cancelled").cast("double") / F.col("total_flights") * 100.0
     return joined.select(
         "FLIGHT_DATE",
-        "AIRLINE_NAME",
+        key,
         "total_flights",
         "total_cancelled",
         rounded(rate).alias("cancellation_rate"),
         rounded(F.col("__usual")).alias("usual_cancellation_rate"),
         rounded(rate - F.col("__usual")).alias("excess_rate"),
-    ).orderBy(F.asc("FLIGHT_DATE"), F.desc_nulls_last("excess_rate"), F.asc_nulls_last("AIRLINE_NAME"))
+    ).orderBy(F.asc("FLIGHT_DATE"), F.desc_nulls_last("excess_rate"), F.asc_nulls_last(key))
+
+
+def storm_day_impact(silver: DataFrame, factor: float = STORM_FACTOR) -> DataFrame:
+    """Per storm day and airline name: cancellations against the airline's usual rate."""
+    return storm_impact(silver, "AIRLINE_NAME", factor)
+
+
+def storm_hub_impact(silver: DataFrame, factor: float = STORM_FACTOR) -> DataFrame:
+    """Per storm day and origin airport code: which hubs a storm hits hardest."""
+    return storm_impact(silver, "ORIGIN_AIRPORT", factor)
 
 
 # DuckDB statements of the same results, for the tests: the reports over January silver.
@@ -606,33 +616,39 @@ AIRLINE_ROLLING_DELAY_SQL = (
     + " WINDOW w AS (PARTITION BY AIRLINE_NAME ORDER BY FLIGHT_DATE"
     + " RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"
 )
-STORM_DAY_IMPACT_SQL = (
-    _S
-    + """
-, per_day_name AS (
-  SELECT FLIGHT_DATE, AIRLINE_NAME, count(*) AS total_flights, sum(CANCELLED) AS total_cancelled
-  FROM silver WHERE FLIGHT_DATE IS NOT NULL GROUP BY FLIGHT_DATE, AIRLINE_NAME
+def storm_impact_sql(key: str) -> str:
+    """DuckDB statement of ``storm_impact`` grouped by ``key``."""
+    return (
+        _S
+        + f"""
+, per_day_key AS (
+  SELECT FLIGHT_DATE, {key}, count(*) AS total_flights, sum(CANCELLED) AS total_cancelled
+  FROM silver WHERE FLIGHT_DATE IS NOT NULL GROUP BY FLIGHT_DATE, {key}
 ), per_day AS (
   SELECT FLIGHT_DATE,
          CAST(coalesce(sum(total_cancelled), 0) AS DOUBLE) / CAST(sum(total_flights) AS DOUBLE) * 100 AS day_rate
-  FROM per_day_name GROUP BY FLIGHT_DATE
+  FROM per_day_key GROUP BY FLIGHT_DATE
 ), storms AS (
   SELECT FLIGHT_DATE FROM per_day
   WHERE day_rate > 0 AND day_rate >= 5.0 * (SELECT coalesce(avg(day_rate), 0) FROM per_day)
 ), usual AS (
-  SELECT AIRLINE_NAME,
+  SELECT {key},
          CAST(coalesce(sum(total_cancelled), 0) AS DOUBLE) / CAST(sum(total_flights) AS DOUBLE) * 100 AS usual
-  FROM per_day_name WHERE FLIGHT_DATE NOT IN (SELECT FLIGHT_DATE FROM storms) GROUP BY AIRLINE_NAME
+  FROM per_day_key WHERE FLIGHT_DATE NOT IN (SELECT FLIGHT_DATE FROM storms) GROUP BY {key}
 )
-SELECT p.FLIGHT_DATE, p.AIRLINE_NAME, CAST(p.total_flights AS BIGINT) AS total_flights,
+SELECT p.FLIGHT_DATE, p.{key}, CAST(p.total_flights AS BIGINT) AS total_flights,
        CAST(p.total_cancelled AS BIGINT) AS total_cancelled, """
-    + r2("CAST(p.total_cancelled AS DOUBLE) / CAST(p.total_flights AS DOUBLE) * 100")
-    + " AS cancellation_rate, "
-    + r2("u.usual")
-    + " AS usual_cancellation_rate, "
-    + r2("CAST(p.total_cancelled AS DOUBLE) / CAST(p.total_flights AS DOUBLE) * 100 - u.usual")
-    + """ AS excess_rate
-FROM per_day_name p LEFT JOIN usual u ON p.AIRLINE_NAME IS NOT DISTINCT FROM u.AIRLINE_NAME
+        + r2("CAST(p.total_cancelled AS DOUBLE) / CAST(p.total_flights AS DOUBLE) * 100")
+        + " AS cancellation_rate, "
+        + r2("u.usual")
+        + " AS usual_cancellation_rate, "
+        + r2("CAST(p.total_cancelled AS DOUBLE) / CAST(p.total_flights AS DOUBLE) * 100 - u.usual")
+        + f""" AS excess_rate
+FROM per_day_key p LEFT JOIN usual u ON p.{key} IS NOT DISTINCT FROM u.{key}
 WHERE p.FLIGHT_DATE IN (SELECT FLIGHT_DATE FROM storms)
 """
-)
+    )
+
+
+STORM_DAY_IMPACT_SQL = storm_impact_sql("AIRLINE_NAME")
+STORM_HUB_IMPACT_SQL = storm_impact_sql("ORIGIN_AIRPORT")

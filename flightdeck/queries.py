@@ -163,6 +163,10 @@ def storm_day_impact(spark: SparkSession, root: str) -> DataFrame:
     return reports.storm_day_impact(silver(spark, root))
 
 
+def storm_hub_impact(spark: SparkSession, root: str) -> DataFrame:
+    return reports.storm_hub_impact(silver(spark, root))
+
+
 def silver_overview(spark: SparkSession, root: str) -> DataFrame:
     """Each silver flight's date, airline name, origin city and status."""
     return silver(spark, root).select("FLIGHT_DATE", "AIRLINE_NAME", "ORIGIN_CITY", "FLIGHT_STATUS")

@@ -72,6 +72,7 @@ CASES = {
     "day_of_week_performance": (q.day_of_week_performance, reports.DAY_OF_WEEK_PERFORMANCE_SQL),
     "airline_rolling_delay": (q.airline_rolling_delay, reports.AIRLINE_ROLLING_DELAY_SQL),
     "storm_day_impact": (q.storm_day_impact, reports.STORM_DAY_IMPACT_SQL),
+    "storm_hub_impact": (q.storm_hub_impact, reports.STORM_HUB_IMPACT_SQL),
     "parquet_scan": (q.parquet_scan, q.PARQUET_SCAN_SQL),
     "parquet_sink": (q.parquet_sink, q.PARQUET_SINK_SQL),
     "ingest_dimensions": (q.ingest_dimensions, q.INGEST_DIMENSIONS_SQL),
