@@ -18,6 +18,9 @@ Packages:
   report maintenance.
 - ``queries``: every named query as a function of a session and a folder of
   raw tables.
+
+``python -m flightdeck`` runs the layer jobs and named queries from the command
+line.
 """
 
 __version__ = "0.1.0"
