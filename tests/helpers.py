@@ -26,12 +26,19 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def duck_rows(sql: str, folder: str) -> list[tuple]:
+def duck_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a DuckDB statement over views of the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in VIEWS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return columns, [tuple(norm(x) for x in r) for r in cursor.fetchall()]
+
+
+def duck_rows(sql: str, folder: str) -> list[tuple]:
+    return duck_result(sql, folder)[1]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

@@ -6,7 +6,7 @@ from flightdeck import queries as q
 from flightdeck.operators import integrity, validation, versions
 from flightdeck.plans import audits, incremental, jobs, reports, silver
 from flightdeck.streaming import reports as stream_reports
-from tests.helpers import assert_same_rows, duck_rows, spark_rows
+from tests.helpers import assert_same_rows, duck_result, duck_rows, spark_rows
 
 CASES = {
     "airline_performance": (q.airline_performance, reports.AIRLINE_PERFORMANCE_SQL),
@@ -98,10 +98,13 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_duckdb(spark, data_root, name, folder):
     query, sql = CASES[name]
     root = f"{data_root}/{folder}"
-    assert_same_rows(spark_rows(query(spark, root)), duck_rows(sql, root))
+    df = query(spark, root)
+    columns, rows = duck_result(sql, root)
+    assert df.columns == columns
+    assert_same_rows(spark_rows(df), rows)
 
 
 SORTED = {
