@@ -55,17 +55,27 @@ def _character(char: Column, draw: Column, hexadecimal: Column) -> Column:
     return choice.otherwise(char)
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
+def _lengthened(body: Column, words: Column, attempt: int) -> Column:
+    """Room for more surrogates where those of the same length are taken or cannot differ."""
+    filler = F.when(body.rlike("[а-яА-ЯёЁ]"), "на").when(body.rlike("[α-ωΑ-Ω]"), "να").otherwise("na")
+    more = F.when(words, F.repeat(filler, F.lit(attempt - 1))).otherwise(F.repeat(F.lit("00"), F.lit(max(0, attempt - 4))))
+    return F.concat(F.substring(body, 1, 1), more, F.substring(body, F.lit(2), F.length(body)))
+
+
+def surrogate(entity: Column, key: str, attempt: int) -> Column:
     """The replacement of one entity; ``attempt`` counts how often it had to draw again.
 
     The draw depends on letters and digits alone, so other spellings of a number stay the same one.
+    From the second new draw on, names and secrets get longer, and numbers from the fifth on.
     """
     start = F.regexp_extract(entity, _KEPT_START, 0)
     body = F.substring(entity, F.length(start) + 1, F.length(entity))
     core = F.lower(F.regexp_replace(entity, r"[^\p{L}\p{N}]", ""))
-    digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), core), 512)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), core), 512)
     draw = lambda place: F.conv(F.substring(digest, (place * 4) % 124 + 1, F.lit(4)), 16, 10).cast("int")
     named = start.rlike(r"\. $|^(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora) ")
+    if attempt > 1:
+        body = _lengthened(body, named | start.rlike("[=:]"), attempt)
     hexadecimal = body.rlike("^(?=.*[a-f])[0-9a-f]{12,}$")
 
     def replaced(text: Column) -> Column:
@@ -96,7 +106,7 @@ def find_personal(text: Column) -> Column:
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame:
     """The entities whose first surrogate is taken, with the one they get instead."""
-    claims = staged(entities.withColumns({"attempt": F.lit(0), "value": surrogate(F.col("entity"), key, F.lit(0))}), "surrogates")
+    claims = staged(entities.withColumns({"attempt": F.lit(0), "value": surrogate(F.col("entity"), key, 0)}), "surrogates")
     real = entities.select(F.col("entity").alias("value"), F.lit("").alias("first"))
     for attempt in range(1, _DRAWS):
         owners = claims.select("value", F.concat(F.lit("="), "entity").alias("first")).union(real)
@@ -105,7 +115,7 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame:
         beaten = staged(beaten.distinct(), "taken-surrogates")
         if beaten.isEmpty():
             break
-        again = beaten.withColumns({"attempt": F.lit(attempt), "value": surrogate(F.col("entity"), key, F.lit(attempt))})
+        again = beaten.withColumns({"attempt": F.lit(attempt), "value": surrogate(F.col("entity"), key, attempt)})
         claims = staged(claims.join(beaten, "entity", "left_anti").unionByName(again), "surrogates")
     else:
         raise ValueError(f"some entities share a surrogate after {_DRAWS} draws; use another key")
@@ -133,7 +143,7 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
     matched = texts.join(by_doc, F.col("doc_id").eqNullSafe(F.col("other_id")), "left").withColumn(
         "found", find_personal(F.col("text"))
     )
-    new = F.transform("found", lambda e: F.coalesce(F.element_at("redrawn", e), surrogate(e, key, F.lit(0))))
+    new = F.transform("found", lambda e: F.coalesce(F.element_at("redrawn", e), surrogate(e, key, 0)))
     between = F.split("text", _ANY, -1)
     pieces = F.flatten(F.zip_with(between, new, lambda text, value: F.array(text, F.coalesce(value, F.lit("")))))
     return matched.select(
