@@ -31,8 +31,6 @@ def _row_bytes(df: DataFrame):
 
 # Measured sizes, keyed by plan and by the size and modification time of every input file.
 _MEASURED: dict[tuple, int] = {}
-# Inputs with more files than this are measured every time rather than remembered.
-_MAX_SIGNED_FILES = 64
 
 
 def _input_signature(df: DataFrame) -> tuple | None:
@@ -40,7 +38,7 @@ def _input_signature(df: DataFrame) -> tuple | None:
     spark = df.sparkSession
     jvm = getattr(spark, "_jvm", None)
     files = sorted(df.inputFiles())
-    if jvm is None or not files or len(files) > _MAX_SIGNED_FILES:
+    if jvm is None or not files:
         return None
     conf = spark._jsc.hadoopConfiguration()
     statuses = []

@@ -41,12 +41,11 @@ def with_reject_reason(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return flagged.withColumn("reject_reason", reason).drop("unknown_origin", "unknown_destination")
 
 
-def split_valid(flights: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with the flights columns, rejected rows with reject_reason).
+def split_valid(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows that have a reject_reason column into (accepted without it, rejected with it).
 
     Every row lands on exactly one side.
     """
-    flagged = with_reject_reason(flights, airports)
     accepted = flagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = flagged.where(F.col("reject_reason").isNotNull())
     return accepted, rejected

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators.lookups import broadcast_if_small
 from flightdeck.plans import reports
-from flightdeck.plans.jobs import GOLD_TABLES
 from flightdeck.plans.duckdb_sql import silver_cte
+from flightdeck.plans.gold import GOLD_TABLES
 from flightdeck.sources.files import read_parquet
 from flightdeck.sources.lake import Lake
 

@@ -1,14 +1,9 @@
-"""Incremental loads: appending bronze by load time, merging silver, refreshing gold.
-
-- ``append_bronze_window`` appends the month's rows that landed in a window
-  of load times, with a two-phase high-water mark so a crash between the
-  append and the mark never appends a window twice.
-- ``merge_into_silver`` merges a batch into a silver table partitioned by the
-  flight's date parts; a later version of a flight replaces every stored row
-  of its key, and only the partitions the batch touches are rewritten.
-- ``refresh_gold`` keeps per (date, airline name) partial aggregates and
-  recomputes only the dates whose silver rows changed; both gold tables are
-  re-aggregated from the partials and equal a full rebuild.
+"""Incremental loads: appending bronze by load time, merging silver, and the upkeep of a whole lake.
+
+- ``append_bronze_window`` appends the month's rows that landed since the last run.
+- ``merge_into_silver`` merges a batch into silver; a later version of a flight replaces every stored
+  row of its key, and only the dates the batch touches are rewritten.
+- ``update_lake`` does both to a lake that the full refresh built, then refreshes gold.
 """
 
 from __future__ import annotations
@@ -16,45 +11,38 @@ from __future__ import annotations
 import datetime as dt
 import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from flightdeck.functions.dates import flight_date
-from flightdeck.functions.measures import rate_percent, rounded
-from flightdeck.functions.status import DELAYED
 from flightdeck.operators.cleaning import DEFAULT_MONTH, month_filter
-from flightdeck.operators.lookups import broadcast_if_small
 from flightdeck.operators.versions import latest_version_sql, latest_versions
 from flightdeck.plans import reports
-from flightdeck.plans.jobs import LOAD_WINDOW
 from flightdeck.plans.duckdb_sql import naive_utc, silver_cte, summary_sql
+from flightdeck.plans.gold import build_gold, read_gold, refresh_gold
+from flightdeck.plans.jobs import (
+    BRONZE_MARK,
+    LOADED_AFTER,
+    SILVER_MARK,
+    read_bronze_flights,
+    replace_bronze_flights,
+)
 from flightdeck.plans.silver import build_silver
-from flightdeck.sources.files import read_parquet, table_exists, write_parquet
+from flightdeck.sources.files import (
+    TableLayoutError,
+    child_names,
+    kept_by_stream,
+    read_parquet,
+    table_exists,
+    write_parquet,
+)
 from flightdeck.sources.lake import Lake, remove_staged, stage
-from flightdeck.streaming.feeds import apply_trigger, run_name
+from flightdeck.sources.marks import read_mark, write_mark
 from flightdeck.sources.schemas import FLIGHT_KEY, silver_columns
-
-# ---------------------------------------------------------------- bronze
-
-# Marks are load times in microseconds since the epoch (UTC), computed by Spark.
-_MARK_SCHEMA = T.StructType(
-    [
-        T.StructField("committed", T.LongType(), True),
-        T.StructField("pending", T.LongType(), True),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class Mark:
-    committed: int | None = None
-    pending: int | None = None
+from flightdeck.streaming.feeds import apply_trigger, run_name
 
 
-def to_micros(ts) -> int | None:
+def to_micros(ts: dt.datetime | int | None) -> int | None:
     """Microseconds since the epoch of a datetime (naive means UTC) or of an int as given."""
     if ts is None or isinstance(ts, int):
         return ts
@@ -73,74 +61,54 @@ def median_load_micros(flights: DataFrame, month: int = DEFAULT_MONTH) -> int |
 
 def latest_load_micros(flights: DataFrame) -> int | None:
     """The latest LOADED_AT of a table, as epoch microseconds."""
-    return flights.agg(F.max(F.unix_micros("LOADED_AT")).alias("t")).first()["t"]
-
-
-def read_mark(spark: SparkSession, path: str) -> Mark:
-    if not table_exists(spark, path):
-        return Mark()
-    row = spark.read.parquet(path).first()
-    return Mark(row["committed"], row["pending"]) if row else Mark()
-
+    return flights.agg(F.unix_micros(F.max("LOADED_AT")).alias("t")).first()["t"]
 
-def write_mark(spark: SparkSession, path: str, mark: Mark) -> None:
-    df = spark.createDataFrame([(mark.committed, mark.pending)], _MARK_SCHEMA)
-    write_parquet(df.coalesce(1), path)
 
+def loaded_between(flights: DataFrame, after: int | None, up_to: int | None = None) -> DataFrame:
+    """Rows with after < LOADED_AT <= up_to (epoch microseconds; None sets no bound).
 
-def loaded_between(flights: DataFrame, after: int | None, up_to: int) -> DataFrame:
-    """Rows with after < LOADED_AT <= up_to (epoch microseconds; no lower bound when None)."""
-    micros = F.unix_micros("LOADED_AT")
-    rows = flights.where(micros <= F.lit(up_to))
+    The bounds are timestamps, so they reach the Parquet scan and skip row groups.
+    """
+    if up_to is not None:
+        flights = flights.where(F.col("LOADED_AT") <= F.timestamp_micros(F.lit(up_to)))
     if after is not None:
-        rows = rows.where(micros > F.lit(after))
-    return rows
+        flights = flights.where(F.col("LOADED_AT") > F.timestamp_micros(F.lit(after)))
+    return flights
 
 
 def append_bronze_window(
     spark: SparkSession,
     flights: DataFrame,
     lake: Lake,
-    t1=None,
+    t1: dt.datetime | int | None = None,
     month: int = DEFAULT_MONTH,
 ) -> DataFrame:
-    """Append the month's rows with t0 < LOADED_AT <= t1 to bronze flights.
-
-    t0 is the high-water mark of the previous run (none on the first run) and
-    t1 (a datetime, naive meaning UTC, or epoch microseconds) defaults to the
-    latest load time in ``flights``. Each window lands in its own folder, so
-    writing a window again replaces it rather than adding to it. The mark is
-    recorded as pending before the append and committed after it; a run that
-    finds a pending mark first finishes that window. Returns the rows appended
-    by this run (none if the window is empty or was already applied).
+    """Append the month's rows with t0 < LOADED_AT <= t1 to bronze flights; return them.
+
+    t0 is the mark the last run left, be it a full ingest or an append; t1 (a datetime, naive meaning
+    UTC, or epoch microseconds) defaults to the latest load time. A window lands in a folder named for
+    its t0, and the mark moves on afterwards. A run that stops in between is made good by the next one,
+    which has the same t0 and so replaces the folder. Where no mark is known, bronze flights are
+    replaced whole. A table that a stream keeps is refused, since its readers would not see the rows.
     """
-    mark_path = lake.state("bronze_flights_mark")
-    bronze_path = lake.bronze("flights")
-    mark = read_mark(spark, mark_path)
-    if mark.pending is not None:
-        _land_window(flights, bronze_path, mark.committed, mark.pending, month)
-        mark = Mark(mark.pending, None)
-        write_mark(spark, mark_path, mark)
+    path = lake.bronze("flights")
+    if kept_by_stream(spark, path):
+        raise TableLayoutError(f"a stream keeps {path}; let it land the new flights too")
+    t0 = read_mark(spark, lake.state(BRONZE_MARK))
     t1 = to_micros(t1) if t1 is not None else latest_load_micros(flights)
-    if t1 is None or (mark.committed is not None and t1 <= mark.committed):
+    if t1 is None or (t0 is not None and t1 <= t0):
         return spark.createDataFrame([], flights.schema)
-    write_mark(spark, mark_path, Mark(mark.committed, t1))
-    window_path = _land_window(flights, bronze_path, mark.committed, t1, month)
-    write_mark(spark, mark_path, Mark(t1, None))
-    return read_parquet(spark, window_path)
-
-
-def _land_window(flights: DataFrame, bronze_path: str, t0: int | None, t1: int, month: int) -> str:
-    window_path = f"{bronze_path}/{LOAD_WINDOW}={t1}"
-    write_parquet(loaded_between(month_filter(flights, month), t0, t1), window_path)
-    return window_path
-
+    rows = loaded_between(month_filter(flights, month), t0, t1)
+    if t0 is None:
+        replace_bronze_flights(rows, path)
+    else:
+        write_parquet(rows, f"{path}/{LOADED_AFTER}={t0}")
+    write_mark(spark, lake.state(BRONZE_MARK), t1)
+    return read_parquet(spark, f"{path}/{LOADED_AFTER}={'start' if t0 is None else t0}")
 
-# ---------------------------------------------------------------- silver
 
+# Silver that merges keep is stored by the flight's date parts, which belong to its key.
 SILVER_PARTITIONS = ("YEAR", "MONTH", "DAY")
-# Largest number of date partitions a batch may touch and still be pruned to.
-MAX_PRUNED_PARTITIONS = 100_000
 
 
 def _null_safe_key(left: Sequence[str], right: Sequence[str]) -> Column:
@@ -149,26 +117,53 @@ def _null_safe_key(left: Sequence[str], right: Sequence[str]) -> Column:
     )
 
 
-def read_partitioned_silver(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Silver stored by date parts, with its columns back in silver order and types."""
+def stored_by_date(spark: SparkSession, path: str) -> bool:
+    """Whether silver is stored by date parts, as merges leave it."""
+    names = child_names(spark, path)
+    return "_spark_metadata" not in names and any(n.startswith(f"{SILVER_PARTITIONS[0]}=") for n in names)
+
+
+def read_silver(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Stored silver with its columns in silver order and types, however it is stored."""
     df = read_parquet(spark, path)
     return df.withColumns({c: F.col(c).cast("int") for c in SILVER_PARTITIONS}).select(*columns)
 
 
-def _partition_token(*cols: Column) -> Column:
-    """One text value per (YEAR, MONTH, DAY) partition, NULL parts included."""
-    return F.concat_ws("|", *[F.coalesce(c.cast("string"), F.lit("null")) for c in cols])
+def _on_days(days: list[tuple]) -> Column:
+    """A predicate on the date parts only, so Spark reads just these partitions."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in SILVER_PARTITIONS]
+    return F.concat_ws("|", *parts).isin(["|".join("null" if v is None else str(v) for v in d) for d in days])
 
 
-def _partition_filter(parts: list[tuple]) -> Column:
-    """A predicate on the partition columns only, so Spark prunes to the listed partitions."""
-    tokens = ["|".join("null" if v is None else str(v) for v in p) for p in parts]
-    return _partition_token(*[F.col(c) for c in SILVER_PARTITIONS]).isin(tokens)
+def _write_by_date(silver: DataFrame, path: str, whole: bool) -> None:
+    """Replace all of silver, or only the dates of ``silver``.
+
+    Rebalancing lets adaptive execution split a hot day over several tasks and pack small days together,
+    instead of every task writing a file into every day.
+    """
+    (
+        silver.hint("rebalance", *SILVER_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
+        .partitionBy(*SILVER_PARTITIONS)
+        .parquet(path)
+    )
 
 
-@dataclass(frozen=True)
-class MergeResult:
-    touched_partitions: list[tuple]
+def _with_newer_versions(latest: DataFrame, stored: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Stored silver rows, with those of every key that has a later version replaced."""
+    renamed = [f"__k_{c}" for c in FLIGHT_KEY]
+    stored_at = stored.groupBy(*[F.col(c).alias(r) for c, r in zip(FLIGHT_KEY, renamed)]).agg(
+        F.max("LOADED_AT").alias("__stored_at")
+    )
+    winners = (
+        latest.join(stored_at, _null_safe_key(FLIGHT_KEY, renamed), "left")
+        .where(F.col("__stored_at").isNull() | (F.col("LOADED_AT") > F.col("__stored_at")))
+        .drop(*renamed, "__stored_at")
+    )
+    winner_keys = winners.select(*[F.col(c).alias(r) for c, r in zip(FLIGHT_KEY, renamed)])
+    kept = stored.join(winner_keys, _null_safe_key(FLIGHT_KEY, renamed), "left_anti")
+    return build_silver(winners, airlines, airports).unionByName(kept)
 
 
 def merge_into_silver(
@@ -178,59 +173,39 @@ def merge_into_silver(
     airports: DataFrame,
     silver_path: str,
     month: int = DEFAULT_MONTH,
-) -> MergeResult:
-    """Merge a batch of raw flights into silver by flight key.
-
-    The batch's rows of the month are reduced to the latest version of each
-    key; a version loaded later than everything stored for its key replaces
-    all stored rows of that key (enriched, so a code listed twice still fans
-    out); an older or equally old one changes nothing. Merging a batch twice
-    gives the same table.
-
-    Silver is partitioned by YEAR, MONTH and DAY, which are part of the key, so
-    every key lives in one partition. Only the partitions the batch touches are
-    read (partition pruning) and rewritten (dynamic partition overwrite). When
-    silver already exists, the merged partitions are first written once to a
-    staging table in the shared folder (cutting the lineage), because the write
-    replaces files the plan reads. The write is
-    rebalanced on the partition columns, so adaptive execution splits a hot day
-    over several tasks and packs small days together instead of every task
-    writing a file into every day.
+) -> list[dt.date | None]:
+    """Merge a batch of raw flights into silver by flight key; return the flight dates concerned.
+
+    The batch's rows of the month are reduced to the latest version of each key. A version loaded later
+    than everything stored for its key replaces all stored rows of that key (enriched, so a code listed
+    twice still fans out); an older or equally old one changes nothing. Merging a batch twice gives the
+    same table.
+
+    Only the dates that the batch touches are read and rewritten. Silver that a full build or a stream
+    wrote may hold several versions of a flight and is not stored by date. Its first merge rewrites it
+    whole, with one version of each flight. The result is first written to the shared folder, because
+    the write replaces files that the plan reads; if the write stops part-way, it is still there.
     """
-    january = month_filter(batch, month)
-    parts = [tuple(r) for r in january.select(*SILVER_PARTITIONS).distinct().collect()]
-    if not parts:
-        return MergeResult([])
-    latest = latest_versions(january)
-    stored_exists = table_exists(spark, silver_path)
-    if stored_exists:
-        stored = read_partitioned_silver(spark, silver_path, silver_columns(latest.columns))
-        if len(parts) <= MAX_PRUNED_PARTITIONS:
-            stored = stored.where(_partition_filter(parts))
-        renamed = [f"__k_{c}" for c in FLIGHT_KEY]
-        stored_at = stored.groupBy(*[F.col(c).alias(r) for c, r in zip(FLIGHT_KEY, renamed)]).agg(
-            F.max("LOADED_AT").alias("__stored_at")
-        )
-        winners = (
-            latest.join(stored_at, _null_safe_key(FLIGHT_KEY, renamed), "left")
-            .where(F.col("__stored_at").isNull() | (F.col("LOADED_AT") > F.col("__stored_at")))
-            .drop(*renamed, "__stored_at")
-        )
-        winner_keys = winners.select(*[F.col(c).alias(r) for c, r in zip(FLIGHT_KEY, renamed)])
-        kept = stored.join(winner_keys, _null_safe_key(FLIGHT_KEY, renamed), "left_anti")
-        merged, staged = stage(spark, build_silver(winners, airlines, airports).unionByName(kept), "silver-merge")
+    latest, batch_folder = stage(spark, latest_versions(month_filter(batch, month)), "silver-batch")
+    days = [tuple(r) for r in latest.select(*SILVER_PARTITIONS).distinct().collect()]
+    if not days:
+        remove_staged(spark, batch_folder)
+        return []
+    whole = not stored_by_date(spark, silver_path)
+    if not table_exists(spark, silver_path):
+        merged = build_silver(latest, airlines, airports)
+    elif whole:
+        versions = read_parquet(spark, silver_path).select(*latest.columns).unionByName(latest)
+        merged = build_silver(latest_versions(versions), airlines, airports)
     else:
-        merged, staged = build_silver(latest, airlines, airports), None
-    (
-        merged.hint("rebalance", *SILVER_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*SILVER_PARTITIONS)
-        .parquet(silver_path)
-    )
-    if staged is not None:
-        remove_staged(spark, staged)
-    return MergeResult(parts)
+        stored = read_silver(spark, silver_path, silver_columns(latest.columns)).where(_on_days(days))
+        merged = _with_newer_versions(latest, stored, airlines, airports)
+    merged, merged_folder = stage(spark, merged, "silver-merge")
+    _write_by_date(merged, silver_path, whole)
+    dates = [r[0] for r in merged.select("FLIGHT_DATE").distinct().collect()]
+    for folder in (batch_folder, merged_folder):
+        remove_staged(spark, folder)
+    return dates
 
 
 def start_silver_merge(
@@ -258,112 +233,33 @@ def start_silver_merge(
     return apply_trigger(writer, trigger).start()
 
 
-# ---------------------------------------------------------------- gold
-
-PARTIAL_KEYS = ("FLIGHT_DATE", "AIRLINE_NAME")
-
-
-def day_airline_partials(silver: DataFrame) -> DataFrame:
-    """Additive partial aggregates per (flight date, airline name).
-
-    Counts and integer sums merge exactly, so any grouping of the partials
-    gives the same measures as aggregating silver directly.
-    """
-    return silver.groupBy(*PARTIAL_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("CANCELLED").cast("bigint")).alias("cancelled"),
-        F.count_if(F.col("FLIGHT_STATUS") == F.lit(DELAYED)).alias("delayed"),
-        F.sum(F.col("ARRIVAL_DELAY").cast("bigint")).alias("arrival_sum"),
-        F.count("ARRIVAL_DELAY").alias("arrival_n"),
-        F.sum(F.col("DEPARTURE_DELAY").cast("bigint")).alias("departure_sum"),
-        F.count("DEPARTURE_DELAY").alias("departure_n"),
-    )
-
-
-def _mean(total: str, n: str) -> Column:
-    return rounded(
-        F.when(F.sum(n) > 0, F.sum(total).cast("double") / F.sum(n).cast("double"))
-    )
-
-
-def airline_performance_from_partials(partials: DataFrame, ordered: bool = True) -> DataFrame:
-    """airline_performance re-aggregated from partials; equal to the report over silver."""
-    agg = partials.groupBy("AIRLINE_NAME").agg(
-        F.sum("rows").alias("total_flights"),
-        F.sum("cancelled").alias("total_cancelled"),
-        _mean("arrival_sum", "arrival_n").alias("avg_arrival_delay"),
-        F.sum("delayed").alias("total_delayed_flights"),
-    )
-    agg = agg.select(
-        "AIRLINE_NAME",
-        "total_flights",
-        "total_cancelled",
-        "avg_arrival_delay",
-        "total_delayed_flights",
-        rate_percent("total_cancelled", "total_flights").alias("cancellation_rate"),
-        rate_percent("total_delayed_flights", "total_flights").alias("delay_rate"),
-    )
-    return agg.orderBy(*reports.worst_arrival_first()) if ordered else agg
-
-
-def daily_summary_from_partials(partials: DataFrame, ordered: bool = True) -> DataFrame:
-    """daily_summary re-aggregated from partials; equal to the report over silver."""
-    agg = partials.groupBy("FLIGHT_DATE").agg(
-        F.sum("rows").alias("total_flights"),
-        F.sum("cancelled").alias("total_cancelled"),
-        _mean("departure_sum", "departure_n").alias("avg_departure_delay"),
-    )
-    return agg.orderBy(*reports.date_order()) if ordered else agg
-
-
-def _write_gold(spark: SparkSession, lake: Lake, partials_path: str) -> None:
-    partials = read_parquet(spark, partials_path)
-    write_parquet(airline_performance_from_partials(partials, ordered=False), lake.gold("airline_performance"))
-    write_parquet(daily_summary_from_partials(partials, ordered=False), lake.gold("daily_summary"))
-
-
-def build_gold_partials(spark: SparkSession, silver: DataFrame, lake: Lake) -> None:
-    """Full build: partials from all of silver, then both gold tables from them."""
-    path = lake.state("gold_partials")
-    write_parquet(day_airline_partials(silver), path)
-    _write_gold(spark, lake, path)
-
-
-def changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Flight dates of rows present in one silver version and not the other (as multisets)."""
-    return (
-        after.exceptAll(before)
-        .unionByName(before.exceptAll(after))
-        .select("FLIGHT_DATE")
-        .distinct()
-    )
-
-
-def dates_of_partitions(spark: SparkSession, parts: list[tuple]) -> DataFrame:
-    """The flight dates of touched (YEAR, MONTH, DAY) partitions, NULL when a part is NULL."""
-    schema = T.StructType([T.StructField(c, T.IntegerType()) for c in SILVER_PARTITIONS])
-    return (
-        spark.createDataFrame(parts, schema)
-        .select(flight_date(lenient=True).alias("FLIGHT_DATE"))
-        .distinct()
-    )
-
-
-def refresh_gold(spark: SparkSession, silver: DataFrame, touched_dates: DataFrame, lake: Lake) -> None:
-    """Recompute the partials of the touched dates from silver, then rewrite both gold tables.
+def update_lake(
+    spark: SparkSession,
+    lake: Lake,
+    t1: dt.datetime | int | None = None,
+    month: int = DEFAULT_MONTH,
+) -> DataFrame:
+    """Bring a built lake up to date with the raw flights loaded up to t1 (default: all).
 
-    Dates (and airline names) that vanished from silver lose their rows; the
-    result equals a full rebuild from the same silver.
+    New rows are appended to bronze, merged into silver and carried into both gold tables, of which
+    airline_performance is returned. A run without new flights changes nothing. While silver is being
+    changed its mark says "unknown"; a run that finds that, or silver not stored by date yet, builds
+    silver and gold anew from the latest versions in bronze. So a stopped run only has to be repeated.
     """
-    path = lake.state("gold_partials")
-    touched = broadcast_if_small(touched_dates.select(F.col("FLIGHT_DATE").alias("__date")))
-    on_touched = F.col("FLIGHT_DATE").eqNullSafe(F.col("__date"))
-    fresh = day_airline_partials(silver.join(touched, on_touched, "left_semi"))
-    kept = read_parquet(spark, path).join(touched, on_touched, "left_anti")
-    partials, staged = stage(spark, kept.unionByName(fresh), "gold-partials")
-    write_parquet(partials, path)
-    remove_staged(spark, staged)
-    _write_gold(spark, lake, path)
+    append_bronze_window(spark, lake.read_raw(spark, "flights"), lake, t1, month)
+    landed, merged = (read_mark(spark, lake.state(m)) for m in (BRONZE_MARK, SILVER_MARK))
+    if merged is None or merged != landed:
+        flights = read_bronze_flights(spark, lake.bronze("flights"))
+        airlines, airports = (read_parquet(spark, lake.bronze(t)) for t in ("airlines", "airports"))
+        write_mark(spark, lake.state(SILVER_MARK), None)
+        if merged is not None and stored_by_date(spark, lake.silver):
+            new = loaded_between(flights, merged, landed)
+            refresh_gold(spark, lake, merge_into_silver(spark, new, airlines, airports, lake.silver, month))
+        else:
+            _write_by_date(build_silver(latest_versions(flights), airlines, airports), lake.silver, whole=True)
+            build_gold(spark, lake)
+        write_mark(spark, lake.state(SILVER_MARK), landed)
+    return read_gold(spark, lake, "airline_performance")
 
 
 # DuckDB statement of the same result, for the tests: the final tables of an incremental load equal the
@@ -373,3 +269,8 @@ UPSERTED_SILVER_SQL = naive_utc(silver_cte(bronze_sql=_LATEST_JANUARY) + "SELECT
 UPSERTED_DAILY_SUMMARY_SQL = silver_cte(bronze_sql=_LATEST_JANUARY) + summary_sql(
     ["FLIGHT_DATE"], list(reports.DAILY_SUMMARY_MEASURES), "FLIGHT_DATE ASC NULLS FIRST"
 )
+UPDATED_AIRLINE_PERFORMANCE_SQL = silver_cte(bronze_sql=_LATEST_JANUARY) + summary_sql(
+    ["AIRLINE_NAME"],
+    list(reports.AIRLINE_PERFORMANCE_MEASURES),
+    "avg_arrival_delay DESC NULLS LAST, AIRLINE_NAME ASC NULLS LAST",
+)

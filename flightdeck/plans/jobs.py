@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators.cleaning import DEFAULT_MONTH, month_filter
-from flightdeck.operators.validation import split_valid
-from flightdeck.plans import reports
+from flightdeck.operators.validation import split_valid, with_reject_reason
 from flightdeck.plans.duckdb_sql import naive_utc
+from flightdeck.plans.gold import GOLD_TABLES, build_gold, read_gold
 from flightdeck.plans.silver import build_silver
-from flightdeck.sources.files import TableReadError, read_parquet, write_parquet
-from flightdeck.sources.lake import RAW_TABLES, Lake
+from flightdeck.sources.files import TableReadError, child_names, read_parquet, write_parquet
+from flightdeck.sources.lake import RAW_TABLES, Lake, remove_staged, stage
+from flightdeck.sources.marks import read_mark, write_mark
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,39 @@ class BronzeResult:
     flights_kept: int
 
 
+# Folder level under bronze flights: the load time after which a folder's rows came, or "start".
+LOADED_AFTER = "LOADED_AFTER"
+# State of the lake: up to which load time bronze flights and silver hold the flights.
+BRONZE_MARK = "bronze_flights_mark"
+SILVER_MARK = "silver_mark"
+
+
+def replace_bronze_flights(flights: DataFrame, path: str) -> None:
+    """Replace bronze flights whole, rows appended since the last full load included."""
+    whole = flights.withColumn(LOADED_AFTER, F.lit("start"))
+    whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOADED_AFTER).parquet(path)
+    start = f"{LOADED_AFTER}=start"
+    if start not in child_names(flights.sparkSession, path):  # no rows: leave an empty table with its columns
+        write_parquet(flights, f"{path}/{start}")
+
+
+def read_bronze_flights(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze flights, however they were landed."""
+    return read_parquet(spark, path).drop(LOADED_AFTER)
+
+
+def _land_flights(spark: SparkSession, lake: Lake, flights: DataFrame) -> int:
+    """Land flights whole and leave the mark for later appends; return how many there are."""
+    observed = Observation("bronze_flights")
+    loaded = F.max(F.unix_micros("LOADED_AT")) if "LOADED_AT" in flights.columns else F.lit(None).cast("bigint")
+    counts = [F.count(F.lit(1)).alias("rows"), loaded.alias("loaded")]
+    write_mark(spark, lake.state(BRONZE_MARK), None)
+    replace_bronze_flights(flights.observe(observed, *counts), lake.bronze("flights"))
+    found = observed.get
+    write_mark(spark, lake.state(BRONZE_MARK), found["loaded"])
+    return int(found["rows"])
+
+
 def bronze_ingest(
     spark: SparkSession,
     lake: Lake,
@@ -58,10 +92,7 @@ def bronze_ingest(
         try:
             table = lake.read_raw(spark, name, declared_schema=declared_schema)
             if name == "flights":
-                observed = Observation(f"bronze_{name}")
-                table = month_filter(table, month).observe(observed, F.count(F.lit(1)).alias("rows"))
-                write_parquet(table, lake.bronze(name))
-                kept = int(observed.get["rows"])
+                kept = _land_flights(spark, lake, month_filter(table, month))
                 log.info("bronze flights: %d rows kept for month %d", kept, month)
             else:
                 write_parquet(table, lake.bronze(name))
@@ -70,17 +101,7 @@ def bronze_ingest(
             failures[name] = exc
     if failures:
         raise BronzeIngestError(failures)
-    return BronzeResult(read_parquet(spark, lake.bronze("flights")), kept)
-
-
-# Folder level under bronze flights holding one appended load window each.
-LOAD_WINDOW = "LOAD_WINDOW"
-
-
-def read_bronze_flights(spark: SparkSession, path: str) -> DataFrame:
-    """Bronze flights, whether landed whole or appended window by window."""
-    df = read_parquet(spark, path)
-    return df.drop(LOAD_WINDOW) if LOAD_WINDOW in df.columns else df
+    return BronzeResult(read_bronze_flights(spark, lake.bronze("flights")), kept)
 
 
 def silver_build(spark: SparkSession, lake: Lake, lenient: bool = False) -> DataFrame:
@@ -91,43 +112,34 @@ def silver_build(spark: SparkSession, lake: Lake, lenient: bool = False) -> Data
     flights = read_bronze_flights(spark, lake.bronze("flights"))
     airlines = read_parquet(spark, lake.bronze("airlines"))
     airports = read_parquet(spark, lake.bronze("airports"))
-    write_parquet(build_silver(flights, airlines, airports, lenient=lenient), lake.silver)
+    silver, landed = build_silver(flights, airlines, airports, lenient=lenient), read_mark(spark, lake.state(BRONZE_MARK))
+    write_mark(spark, lake.state(SILVER_MARK), None)
+    write_parquet(silver, lake.silver)
+    write_mark(spark, lake.state(SILVER_MARK), landed)
     return read_parquet(spark, lake.silver)
 
 
-GOLD_TABLES = ("airline_performance", "daily_summary")
-
-
-def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """A stored gold table in its report order.
-
-    Gold tables are written without a global sort (files keep no row order
-    anyway); the report order is applied when they are read.
-    """
-    table = read_parquet(spark, lake.gold(name))
-    order = reports.worst_arrival_first() if name == "airline_performance" else reports.date_order()
-    return table.orderBy(*order)
-
-
 def gold_build(spark: SparkSession, lake: Lake) -> DataFrame:
     """Aggregate silver into airline_performance and daily_summary, replacing both.
 
     Returns the stored airline_performance in report order. Fails with
     TableReadError, writing nothing, if silver cannot be read.
     """
-    silver = read_parquet(spark, lake.silver)
-    write_parquet(reports.airline_performance(silver, ordered=False), lake.gold("airline_performance"))
-    write_parquet(reports.daily_summary(silver, ordered=False), lake.gold("daily_summary"))
+    build_gold(spark, lake)
     return read_gold(spark, lake, "airline_performance")
 
 
-def end_to_end_refresh(spark: SparkSession, lake: Lake, month: int = DEFAULT_MONTH) -> DataFrame:
+def end_to_end_refresh(
+    spark: SparkSession, lake: Lake, month: int = DEFAULT_MONTH, declared_schema: bool = False
+) -> DataFrame:
     """Bronze, silver, then both gold tables, in one session.
 
+    ``declared_schema`` reads raw CSV files with the known column types, without a pass to infer them.
+
     If bronze raises, silver and gold do not run and keep their previous
     contents. Returns the stored airline_performance.
     """
-    bronze_ingest(spark, lake, month=month)
+    bronze_ingest(spark, lake, month=month, declared_schema=declared_schema)
     silver_build(spark, lake)
     return gold_build(spark, lake)
 
@@ -138,9 +150,10 @@ def refresh_lake(
     raw_root: str | None = None,
     raw_format: str = "parquet",
     month: int = DEFAULT_MONTH,
+    declared_schema: bool = False,
 ) -> DataFrame:
     """The whole refresh from one lake root: raw tables under ``<lake_root>/raw`` unless given."""
-    return end_to_end_refresh(spark, Lake(lake_root, raw=raw_root, raw_format=raw_format), month=month)
+    return end_to_end_refresh(spark, Lake(lake_root, raw=raw_root, raw_format=raw_format), month, declared_schema)
 
 
 def full_history_silver_build(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -162,9 +175,11 @@ def quarantine_build(spark: SparkSession, lake: Lake) -> DataFrame:
     flights = lake.read_raw(spark, "flights")
     airlines = lake.read_raw(spark, "airlines")
     airports = lake.read_raw(spark, "airports")
-    accepted, rejected = split_valid(flights, airports)
+    judged, staged = stage(spark, with_reject_reason(flights, airports), "judged-flights")
+    accepted, rejected = split_valid(judged)
     write_parquet(rejected, lake.quarantine("flights"))
     write_parquet(build_silver(accepted, airlines, airports, lenient=True), lake.silver_validated)
+    remove_staged(spark, staged)
     return read_parquet(spark, lake.quarantine("flights"))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import rate_percent, rounded
-from flightdeck.operators.lookups import broadcast_if_small
 from flightdeck.operators.summaries import summarize
 from flightdeck.plans.duckdb_sql import r2, silver_cte, summary_sql
 
@@ -386,30 +385,18 @@ def storm_impact(silver: DataFrame, key: str, factor: float = STORM_FACTOR) -> D
         F.count(F.lit(1)).alias("total_flights"),
         F.sum(F.col("CANCELLED").cast("bigint")).alias("total_cancelled"),
     )
-    per_day = per_day_key.groupBy("FLIGHT_DATE").agg(
-        (F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0).alias(
-            "__day_rate"
-        )
+    day_rate = F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0
+    per_day = per_day_key.groupBy(F.col("FLIGHT_DATE").alias("__date")).agg(day_rate.alias("__day_rate"))
+    mean = F.avg("__day_rate").over(Window.partitionBy())  # one row per date, so small
+    is_storm = (F.col("__day_rate") > 0) & (F.col("__day_rate") >= F.lit(factor) * mean)
+    days = per_day.select("__date", is_storm.alias("__storm"))
+    calm = lambda column: F.sum(F.when(~F.col("__storm"), F.col(column))).over(Window.partitionBy(key))
+    usual = F.coalesce(calm("total_cancelled"), F.lit(0)).cast("double") / calm("total_flights") * 100.0
+    joined = (
+        per_day_key.join(F.broadcast(days), F.col("FLIGHT_DATE") == F.col("__date"))
+        .withColumn("__usual", usual)
+        .where("__storm")
     )
-    mean = per_day.agg(F.avg("__day_rate").alias("m")).first()["m"] or 0.0
-    storms = broadcast_if_small(
-        per_day.where((F.col("__day_rate") >= F.lit(factor * mean)) & (F.col("__day_rate") > 0)).select(
-            F.col("FLIGHT_DATE").alias("__storm_date")
-        )
-    )
-    on_storm = F.col("FLIGHT_DATE") == F.col("__storm_date")
-    usual = (
-        per_day_key.join(storms, on_storm, "left_anti")
-        .groupBy(key)
-        .agg(
-            (F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0).alias(
-                "__usual"
-            )
-        )
-        .select(F.col(key).alias("__key"), "__usual")
-    )
-    stormy = per_day_key.join(storms, on_storm, "left_semi")
-    joined = stormy.join(usual, F.col(key).eqNullSafe(F.col("__key")), "left")
     rate = F.col("total_cancelled").cast("double") / F.col("total_flights") * 100.0
     return joined.select(
         "FLIGHT_DATE",

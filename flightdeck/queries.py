@@ -10,6 +10,8 @@ tables. Queries that exercise the jobs write a fresh lake under the shared
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from flightdeck.operators.lookups import (
 from flightdeck.operators.summaries import summarize
 from flightdeck.plans import audits, incremental, jobs, reports
 from flightdeck.plans.duckdb_sql import naive_utc, rate, silver_cte, summary_sql
+from flightdeck.plans.gold import read_gold, refresh_gold
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
 from flightdeck.plans.silver import january_silver
 from flightdeck.sources.files import read_parquet, write_parquet
@@ -38,6 +41,8 @@ from flightdeck.sources.schemas import INTEGER_COLUMNS, silver_columns
 from flightdeck.streaming import feeds, landing
 from flightdeck.streaming import reports as stream_reports
 
+log = logging.getLogger(__name__)
+
 
 def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The raw flights, airlines and airports tables under root."""
@@ -329,47 +334,57 @@ def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 # Incremental loads.
 
 
-def bronze_incremental_append(spark: SparkSession, root: str, t1=None) -> DataFrame:
-    """Append January rows loaded up to t1 (default: the latest load) to a fresh bronze."""
-    lake = _fresh_lake(spark, root, "bronze-append")
-    return incremental.append_bronze_window(spark, raw_table(spark, root, "flights"), lake, t1=t1)
+def bronze_incremental_append(spark: SparkSession, root: str, t0=None, t1=None) -> DataFrame:
+    """Append the January rows with t0 < LOADED_AT <= t1 to a bronze that holds those up to t0.
+
+    Without t0 bronze starts empty; t1 defaults to the latest load.
+    """
+    lake, flights = _fresh_lake(spark, root, "bronze-append"), raw_table(spark, root, "flights")
+    if t0 is not None:
+        incremental.append_bronze_window(spark, flights, lake, t1=t0)
+    return incremental.append_bronze_window(spark, flights, lake, t1=t1)
 
 
-def _upsert_lake(spark: SparkSession, root: str, label: str):
-    """A fresh lake whose silver holds the first of two load batches.
+def _half_merged(spark: SparkSession, root: str, label: str) -> tuple[Lake, list[DataFrame]]:
+    """A lake whose silver holds the first of two load batches, and the second batch and dimensions.
 
     The batches split the load history at the median load time of the January
     rows, so the second batch carries late rows and corrected versions of
     flights already merged.
     """
     flights, airlines, airports = raw_tables(spark, root)
-    lake = _fresh_lake(spark, root, label)
-    cut = incremental.median_load_micros(flights)
+    lake, cut = _fresh_lake(spark, root, label), incremental.median_load_micros(flights)
     first = incremental.loaded_between(flights, None, cut)
-    second = flights.where(F.unix_micros("LOADED_AT") > F.lit(cut))
     incremental.merge_into_silver(spark, first, airlines, airports, lake.silver)
-    return lake, flights, airlines, airports, second
+    return lake, [incremental.loaded_between(flights, cut), airlines, airports]
 
 
 def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the loads up to the January median load time into silver, then the rest."""
-    lake, flights, airlines, airports, second = _upsert_lake(spark, root, "silver-upsert")
-    incremental.merge_into_silver(spark, second, airlines, airports, lake.silver)
-    return incremental.read_partitioned_silver(spark, lake.silver, silver_columns(flights.columns))
+    lake, second = _half_merged(spark, root, "silver-upsert")
+    incremental.merge_into_silver(spark, *second, lake.silver)
+    return incremental.read_silver(spark, lake.silver, silver_columns(second[0].columns))
 
 
 def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Build gold from the first merged batch, merge the second, refresh only touched dates."""
-    lake, flights, airlines, airports, second = _upsert_lake(spark, root, "gold-refresh")
-    columns = silver_columns(flights.columns)
-    incremental.build_gold_partials(
-        spark, incremental.read_partitioned_silver(spark, lake.silver, columns), lake
-    )
-    merged = incremental.merge_into_silver(spark, second, airlines, airports, lake.silver)
-    after = incremental.read_partitioned_silver(spark, lake.silver, columns)
-    touched = incremental.dates_of_partitions(spark, merged.touched_partitions)
-    incremental.refresh_gold(spark, after, touched, lake)
-    return jobs.read_gold(spark, lake, "daily_summary")
+    lake, second = _half_merged(spark, root, "gold-refresh")
+    jobs.gold_build(spark, lake)
+    refresh_gold(spark, lake, incremental.merge_into_silver(spark, *second, lake.silver))
+    return read_gold(spark, lake, "daily_summary")
+
+
+def lake_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """Build a lake from the first half of all loads, then bring it up to date in two runs."""
+    lake, flights = _fresh_lake(spark, root, "upkeep"), raw_table(spark, root, "flights")
+    cut = incremental.median_load_micros(flights)
+    for name in ("airlines", "airports"):
+        write_parquet(raw_table(spark, root, name), lake.bronze(name))
+    incremental.append_bronze_window(spark, flights, lake, t1=cut)
+    jobs.silver_build(spark, lake)
+    jobs.gold_build(spark, lake)
+    incremental.update_lake(spark, lake, t1=incremental.median_load_micros(incremental.loaded_between(flights, cut)))
+    return incremental.update_lake(spark, lake)
 
 
 # Streaming jobs, each run until it has caught up with the landed files.
@@ -489,9 +504,9 @@ def ingest_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_flights(spark: SparkSession, root: str, month: int = 1) -> DataFrame:
     """Land the month's flights as the bronze flights table; return the landed rows."""
-    lake = _bronze_lake(spark, root, "flights")
-    write_parquet(month_filter(lake.read_raw(spark, "flights"), month), lake.bronze("flights"))
-    return read_parquet(spark, lake.bronze("flights"))
+    result = jobs.bronze_ingest(spark, _bronze_lake(spark, root, "flights"), month=month)
+    log.info("bronze flights: %d rows kept", result.flights_kept)
+    return result.flights
 
 
 def month_filter_query(spark: SparkSession, root: str, month: int = 1) -> DataFrame:

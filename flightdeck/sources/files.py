@@ -10,6 +10,10 @@ class TableReadError(RuntimeError):
     """A table a job depends on could not be read."""
 
 
+class TableLayoutError(RuntimeError):
+    """A job was asked to write to a table that another kind of job keeps."""
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -75,3 +79,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table has been written at path."""
     return path_exists(spark, path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``; none if it does not exist."""
+    fs, path = _hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fail if it exists."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    fs.create(hadoop_path, False).close()
+
+
+def kept_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream's file sink keeps the table; readers then only see the files in its log."""
+    return "_spark_metadata" in child_names(spark, path)

@@ -8,10 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.operators.cleaning import DEFAULT_MONTH, month_filter
 from flightdeck.operators.integrity import orphan_flights
 from flightdeck.plans.silver import build_silver
+from flightdeck.sources.files import TableLayoutError, child_names
 from flightdeck.streaming.feeds import apply_trigger, run_name
 
 
 def _append(df: DataFrame, path: str, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
+    """Start a stream that appends to the table at ``path``, which must be empty or kept by a stream.
+
+    Readers of a streamed table see only the files in the stream's log. Appending to a table that a
+    batch job or a merge wrote would therefore hide its rows.
+    """
+    names = child_names(df.sparkSession, path)
+    if names and "_spark_metadata" not in names:
+        raise TableLayoutError(f"{path} was written by a batch job; merge the stream into it instead")
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")

@@ -60,6 +60,7 @@ CASES = {
     "gold_consistency_check": (q.gold_consistency_check, audits.GOLD_CONSISTENCY_CHECK_SQL),
     "bronze_incremental_append": (q.bronze_incremental_append, jobs.BRONZE_FLIGHTS_SQL),
     "silver_upsert": (q.silver_upsert, incremental.UPSERTED_SILVER_SQL),
+    "lake_upkeep": (q.lake_upkeep, incremental.UPDATED_AIRLINE_PERFORMANCE_SQL),
     "gold_incremental_refresh": (q.gold_incremental_refresh, incremental.UPSERTED_DAILY_SUMMARY_SQL),
     "streaming_bronze_ingest": (q.streaming_bronze_ingest, jobs.BRONZE_FLIGHTS_SQL),
     "streaming_silver_enrich": (q.streaming_silver_enrich, silver.SILVER_SQL),

@@ -76,7 +76,7 @@ def test_reject_reasons_in_order(spark):
         _flight(number=6, dest="BBB "),
         _flight(number=7, day=6),
     ]
-    accepted, rejected = validation.split_valid(_flights(spark, rows), airports)
+    accepted, rejected = validation.split_valid(validation.with_reject_reason(_flights(spark, rows), airports))
     reasons = {r.FLIGHT_NUMBER: r.reject_reason for r in rejected.collect()}
     assert reasons == {
         2: "missing_date_part",

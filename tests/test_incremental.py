@@ -1,7 +1,9 @@
 """Incremental loads obey their laws: windows add up, merges are idempotent, gold equals a rebuild."""
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightdeck import queries as q
@@ -9,9 +11,12 @@ from flightdeck.operators.cleaning import month_filter
 from flightdeck.operators.versions import latest_versions
 from flightdeck.plans import incremental, jobs, reports
 from flightdeck.plans.audits import multiset_comparison
+from flightdeck.plans.gold import refresh_gold, silver_of_dates
 from flightdeck.plans.silver import build_silver
+from flightdeck.sources.files import TableLayoutError, child_names
 from flightdeck.sources.lake import Lake
 from flightdeck.sources.schemas import silver_columns
+from flightdeck.streaming import feeds, landing
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -37,17 +42,47 @@ def test_bronze_windows_add_up_and_repeat_nothing(spark, data_root, work_dir):
     assert_same_rows(spark_rows(bronze), expected)
 
 
-def test_pending_window_is_finished_once(spark, data_root, work_dir):
+def test_append_that_stopped_before_its_mark_is_made_good(spark, data_root, work_dir, monkeypatch):
     root = f"{data_root}/sf0.001"
     flights = spark.read.parquet(f"{root}/flights.parquet")
     lake = Lake(f"{work_dir}/lake", raw=root)
-    cut = _cuts(flights, 2)[0]
-    # A run that stopped after recording its window as pending, before appending.
-    incremental.write_mark(spark, lake.state("bronze_flights_mark"), incremental.Mark(None, incremental.to_micros(cut)))
-    incremental.append_bronze_window(spark, flights, lake)
-    incremental.append_bronze_window(spark, flights, lake)
-    bronze = jobs.read_bronze_flights(spark, lake.bronze("flights"))
-    assert_same_rows(spark_rows(bronze), spark_rows(q.bronze_flights(spark, root)))
+    first, second = _cuts(flights, 3)
+    incremental.append_bronze_window(spark, flights, lake, t1=first)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "write_mark", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.append_bronze_window(spark, flights, lake, t1=second)
+    assert incremental.append_bronze_window(spark, flights, lake).count() > 0
+    assert_same_rows(spark_rows(jobs.read_bronze_flights(spark, lake.bronze("flights"))), spark_rows(q.bronze_flights(spark, root)))
+
+
+def test_full_ingest_and_appends_mix_in_any_order(spark, data_root, work_dir):
+    root = f"{data_root}/sf0.001"
+    flights = spark.read.parquet(f"{root}/flights.parquet")
+    lake, expected = Lake(f"{work_dir}/lake", raw=root), spark_rows(q.bronze_flights(spark, root))
+    incremental.append_bronze_window(spark, flights, lake, t1=_cuts(flights, 2)[0])
+    assert jobs.bronze_ingest(spark, lake).flights_kept == len(expected)
+    assert incremental.append_bronze_window(spark, flights, lake).count() == 0
+    assert_same_rows(spark_rows(jobs.read_bronze_flights(spark, lake.bronze("flights"))), expected)
+
+
+def test_tables_of_streams_and_batch_jobs_are_not_mixed(spark, data_root, work_dir):
+    root = f"{data_root}/sf0.001"
+    flights, lake = spark.read.parquet(f"{root}/flights.parquet"), Lake(f"{work_dir}/lake", raw=root)
+    stream = lambda ck: landing.start_bronze_landing(feeds.parquet_stream(spark, f"{root}/flights.parquet"), lake.bronze("flights"), f"{work_dir}/{ck}")
+    feeds.run_to_completion(stream("one"))
+    with pytest.raises(TableLayoutError):
+        incremental.append_bronze_window(spark, flights, lake)
+    jobs.bronze_ingest(spark, lake)
+    with pytest.raises(TableLayoutError):
+        stream("two")
+
+
+def test_load_time_bounds_reach_the_scan(spark, data_root):
+    flights = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet")
+    plan = incremental.loaded_between(flights, 1_640_000_000_000_000, 1_700_000_000_000_000)._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "LessThanOrEqual(LOADED_AT," in pushed and "GreaterThan(LOADED_AT," in pushed
 
 
 def _silver_of_latest(spark, root):
@@ -73,16 +108,15 @@ def test_silver_merge_in_batches_equals_silver_of_latest_versions(spark, data_ro
     for batch in batches:
         incremental.merge_into_silver(spark, batch, airlines, airports, path)
     columns = silver_columns(flights.columns)
-    merged = incremental.read_partitioned_silver(spark, path, columns)
+    merged = incremental.read_silver(spark, path, columns)
     assert_same_rows(spark_rows(merged), spark_rows(expected))
     incremental.merge_into_silver(spark, batches[1], airlines, airports, path)
-    again = incremental.read_partitioned_silver(spark, path, columns)
+    again = incremental.read_silver(spark, path, columns)
     assert_same_rows(spark_rows(again), spark_rows(expected))
 
 
 def test_silver_merge_from_a_stream_resumes(spark, data_root, work_dir):
     from tests.landing_files import write_parts
-    from flightdeck.streaming import feeds
 
     root = f"{data_root}/sf0.001"
     expected, flights, airlines, airports = _silver_of_latest(spark, root)
@@ -97,30 +131,76 @@ def test_silver_merge_from_a_stream_resumes(spark, data_root, work_dir):
             feeds.parquet_stream(spark, incoming, max_files_per_trigger=1), airlines, airports, path, ck
         )
     )
-    merged = incremental.read_partitioned_silver(spark, path, silver_columns(flights.columns))
+    merged = incremental.read_silver(spark, path, silver_columns(flights.columns))
     assert_same_rows(spark_rows(merged), spark_rows(expected))
 
 
-def test_gold_refresh_equals_full_rebuild(spark, data_root, work_dir):
+@pytest.mark.parametrize("writer", ["batch", "stream"])
+def test_merge_into_silver_that_another_job_wrote(spark, data_root, work_dir, writer):
     root = f"{data_root}/odd"
-    _, flights, airlines, airports = _silver_of_latest(spark, root)
-    lake = Lake(f"{work_dir}/lake", raw=root)
-    columns = silver_columns(flights.columns)
+    expected, flights, airlines, airports = _silver_of_latest(spark, root)
     cut = _cuts(flights, 2)[0]
-    incremental.merge_into_silver(spark, flights.where(F.col("LOADED_AT") <= F.lit(cut)), airlines, airports, lake.silver)
-    before = incremental.read_partitioned_silver(spark, lake.silver, columns)
-    incremental.build_gold_partials(spark, before, lake)
-    before_rows = spark.createDataFrame(before.collect(), before.schema)
-    result = incremental.merge_into_silver(
-        spark, flights.where(F.col("LOADED_AT") > F.lit(cut)), airlines, airports, lake.silver
-    )
-    after = incremental.read_partitioned_silver(spark, lake.silver, columns)
-    touched = incremental.dates_of_partitions(spark, result.touched_partitions)
-    diff_dates = {r.FLIGHT_DATE for r in incremental.changed_dates(before_rows, after).collect()}
-    assert diff_dates <= {r.FLIGHT_DATE for r in touched.collect()}
-    incremental.refresh_gold(spark, after, touched, lake)
+    early, path = f"{work_dir}/early/flights.parquet", f"{work_dir}/silver"
+    month_filter(flights).where(F.col("LOADED_AT") <= F.lit(cut)).write.parquet(early)
+    if writer == "batch":
+        build_silver(spark.read.parquet(early), airlines, airports).write.parquet(path)
+    else:
+        feeds.run_to_completion(
+            landing.start_silver_enrichment(feeds.parquet_stream(spark, f"{early}/"), airlines, airports, path, f"{work_dir}/ck")
+        )
+    incremental.merge_into_silver(spark, flights.where(F.col("LOADED_AT") > F.lit(cut)), airlines, airports, path)
+    merged = incremental.read_silver(spark, path, silver_columns(flights.columns))
+    assert_same_rows(spark_rows(merged), spark_rows(expected))
+
+
+def _assert_gold_matches(spark, lake, silver):
     for name, build in (("airline_performance", reports.airline_performance), ("daily_summary", reports.daily_summary)):
-        stored = spark.read.parquet(lake.gold(name))
-        check = multiset_comparison(stored, build(after), name).first()
+        check = multiset_comparison(spark.read.parquet(lake.gold(name)), build(silver), name).first()
         assert check.matches and check.stored_rows == check.recomputed_rows > 0
-    assert spark_rows(jobs.read_gold(spark, lake, "daily_summary")) == spark_rows(reports.daily_summary(after))
+
+
+def test_gold_refresh_after_a_full_refresh_equals_a_rebuild(spark, data_root, work_dir):
+    root = f"{data_root}/odd"
+    _, flights, airlines, airports = _silver_of_latest(spark, root)
+    cut = _cuts(flights, 2)[0]
+    flights.where(F.col("LOADED_AT") <= F.lit(cut)).write.parquet(f"{work_dir}/raw/flights.parquet")
+    airlines.write.parquet(f"{work_dir}/raw/airlines.parquet")
+    airports.write.parquet(f"{work_dir}/raw/airports.parquet")
+    lake = Lake(f"{work_dir}/lake", raw=f"{work_dir}/raw")
+    jobs.end_to_end_refresh(spark, lake)
+    later = flights.where(F.col("LOADED_AT") > F.lit(cut))
+    for batch in (later.where("DAY % 2 = 0"), later.where("DAY % 2 = 1 OR DAY IS NULL")):
+        dates = incremental.merge_into_silver(spark, batch, airlines, airports, lake.silver)
+        refresh_gold(spark, lake, dates)
+    assert None in dates
+    silver = incremental.read_silver(spark, lake.silver, silver_columns(flights.columns))
+    _assert_gold_matches(spark, lake, silver)
+    plan = silver_of_dates(spark.read.parquet(lake.silver), dates[:2])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*DAY", plan)
+
+
+def test_lake_upkeep_ends_alike_wherever_the_cuts_lie(spark, data_root, work_dir, monkeypatch):
+    root = f"{data_root}/odd"
+    expected, flights, airlines, airports = _silver_of_latest(spark, root)
+    lake = Lake(f"{work_dir}/lake", raw=root)
+    airlines.write.parquet(lake.bronze("airlines"))
+    airports.write.parquet(lake.bronze("airports"))
+    first, second, third = _cuts(flights, 4)
+    incremental.append_bronze_window(spark, flights, lake, t1=first)
+    jobs.silver_build(spark, lake)
+    jobs.gold_build(spark, lake)
+    incremental.update_lake(spark, lake, t1=second)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "refresh_gold", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.update_lake(spark, lake, t1=third)
+    for _ in range(2):
+        incremental.update_lake(spark, lake)
+        silver = incremental.read_silver(spark, lake.silver, silver_columns(flights.columns))
+        assert_same_rows(spark_rows(silver), spark_rows(expected))
+        assert_same_rows(spark_rows(jobs.read_bronze_flights(spark, lake.bronze("flights"))), spark_rows(q.bronze_flights(spark, root)))
+        _assert_gold_matches(spark, lake, silver)
+    before = set(child_names(spark, lake.silver))
+    monkeypatch.setattr(incremental, "merge_into_silver", lambda *_: 1 / 0)
+    incremental.update_lake(spark, lake)
+    assert set(child_names(spark, lake.silver)) == before
