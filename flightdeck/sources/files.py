@@ -24,11 +24,16 @@ def read_csv(
 
     Without a schema, types are inferred, which costs one extra pass over the
     files. With a schema (which must list every column of the file, in order)
-    there is no inference pass and types are fixed. Leading and trailing white
-    space is kept, since codes must compare exactly.
+    there is no inference pass, a value that does not fit its type fails the
+    read, and quoted text may hold line breaks; a file is then read by one task,
+    so large tables should come in many files. Quotes within text are doubled;
+    nothing between two commas is NULL, and "" is the empty text.
+    Leading and trailing white space is kept, since codes must compare exactly.
     """
     reader = (
         spark.read.option("header", True)
+        .option("escape", '"')
+        .option("nullValue", "\0")  # what unquoted nothing is read as, so that it differs from ""
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -37,7 +42,7 @@ def read_csv(
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("mode", "FAILFAST").option("multiLine", True)
     return reader.csv(path)
 
 
