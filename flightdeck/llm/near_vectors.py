@@ -1,9 +1,9 @@
 """Link embeddings of high cosine through one neighbour graph per shard.
 
 Equal vectors are first reduced to one. The others are dealt to shards of a fixed size, each with its
-own graph, and every vector is looked up in every shard, in blocks. A block's beams widen until they
-reach below the threshold and until an audit against a full comparison passes. Only cosines computed in
-double precision decide.
+own graph, and every shard is searched for the vectors of every other one, in blocks. As links hold both
+ways, two shards meet only once. A block's beams widen until they reach below the threshold and until an
+audit against a full comparison passes. Only cosines computed in double precision decide.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from flightdeck.llm.neighbour_graph import WIDTH, NeighbourGraph, unit
 from flightdeck.llm.shared import staged
 from flightdeck.sources.files import read_parquet
 
-_SHARD, _BLOCK = 8192, 1024
+_SHARD, _BLOCK = 16_384, 2048
+_FIRST_BEAM = 12
 _TURNS = 4  # blocks meet a shard's graph in so many tasks
 _AUDITED = 48
 _RECALL = 0.99
@@ -83,7 +84,7 @@ def _near(graph: NeighbourGraph, queries: np.ndarray, threshold: float, beam: in
 
 def _audited(graph: NeighbourGraph, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Search with ever wider beams until the audited queries find what a full comparison finds."""
-    beam = 32
+    beam = _FIRST_BEAM
     sample = np.arange(0, len(queries), max(1, len(queries) // _AUDITED))
     expected = (queries[sample] @ graph.vectors.T >= threshold).sum()
     while beam < len(graph.vectors):
@@ -95,7 +96,11 @@ def _audited(graph: NeighbourGraph, queries: np.ndarray, threshold: float) -> tu
 
 
 def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
-    """Look up a block in a shard; return each linked vector with its links and a vector it hangs on."""
+    """Look up a block in a shard; return each linked vector with its links and a vector it hangs on.
+
+    In its own shard every vector is looked up itself, so only what it finds counts for it. Vectors of
+    another shard are not, so links count for both ends.
+    """
     read = lambda name, kind: np.frombuffer(row[name], kind)
     ids, copies, block = read("ids", "<i8"), read("copies", "<i8"), read("block_ids", "<i8")
     vectors, wanted = (read(n, kind).reshape(-1, row["size"]) for n in ("vectors", "block_vectors"))
@@ -106,11 +111,12 @@ def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
     left, right = left[other], right[other]
     sure = np.concatenate([_cosines(wanted[left[i : i + 65536]], vectors[right[i : i + 65536]]) >= threshold for i in range(0, len(left), 65536)] or [np.zeros(0, bool)])
     left, right = left[sure], right[sure]
-    counts = np.bincount(left, copies[right], len(block)).astype(np.int64)
     nodes, place = np.unique(np.concatenate([block[left], ids[right]]), return_inverse=True)
     labels = join_labels(np.arange(len(nodes)), place[: len(left)], place[len(left) :])
-    own = dict(zip(block.tolist(), counts.tolist()))
-    n_links = [own.get(n, 0) for n in nodes.tolist()]
+    n_links = np.zeros(len(nodes), np.int64)
+    np.add.at(n_links, place[: len(left)], copies[right])
+    if row["shard"] != row["block_shard"]:
+        np.add.at(n_links, place[len(left) :], read("block_copies", "<i8")[left])
     return pa.RecordBatch.from_arrays(
         [pa.array(nodes, pa.int64()), pa.array(n_links, pa.int64()), pa.array(nodes[labels], pa.int64())],
         ["vec_id", "n_links", "root"],
@@ -118,12 +124,13 @@ def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
 
 
 def link_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
-    """Look up every row (vec_id, vector, copies) in every shard; return (vec_id, n_links, root)."""
+    """Link all rows (vec_id, vector, copies) across all shards; return (vec_id, n_links, root)."""
     kind = "<f4" if dict(distinct.dtypes)["vector"] == "array<float>" else "<f8"
     count = distinct.count()
-    shards, blocks = max(1, -(-count // _SHARD)), max(1, -(-count // _BLOCK))
+    shards = max(1, -(-count // _SHARD))
+    blocks = max(1, -(-count // (shards * _BLOCK)))
     place = F.xxhash64("vec_id")
-    rows = distinct.withColumns({"size": F.size("vector"), "shard": F.pmod(place, F.lit(shards)), "block": F.pmod(place, F.lit(blocks))})
+    rows = distinct.withColumns({"size": F.size("vector"), "shard": F.pmod(place, F.lit(shards)), "block": F.pmod(F.xxhash64(place), F.lit(blocks))})
     index = staged(
         rows.groupBy("size", "shard").applyInPandas(
             lambda shard: _index(shard, kind), "size int, shard bigint, ids binary, copies binary, vectors binary, links binary"
@@ -132,14 +139,26 @@ def link_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
     ).withColumn("turn", F.explode(F.array(*map(F.lit, range(_TURNS)))))
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:
-        row = {"size": block["size"].iloc[0], "block": block["block"].iloc[0]}
-        return pd.DataFrame([row | {"block_ids": block["vec_id"].to_numpy("<i8").tobytes(), "block_vectors": _matrix(block["vector"], kind)}])
+        row = {
+            "size": block["size"].iloc[0],
+            "block_shard": block["shard"].iloc[0],
+            "block": block["block"].iloc[0],
+            "block_ids": block["vec_id"].to_numpy("<i8").tobytes(),
+            "block_copies": block["copies"].to_numpy("<i8").tobytes(),
+            "block_vectors": _matrix(block["vector"], kind),
+        }
+        return pd.DataFrame([row])
+
+    def meets(other: Column) -> Column:
+        """A shard's blocks go to itself and the next half of the others, so each two shards meet once."""
+        ahead = F.pmod(other - F.col("block_shard"), F.lit(shards)) * 2
+        return (ahead < shards) | ((ahead == shards) & (F.col("block_shard") < other))
 
     queries = (
-        rows.groupBy("size", "block")
-        .applyInPandas(pack, "size int, block bigint, block_ids binary, block_vectors binary")
+        rows.groupBy("size", "shard", "block")
+        .applyInPandas(pack, "size int, block_shard bigint, block bigint, block_ids binary, block_copies binary, block_vectors binary")
         .withColumn("turn", (F.col("block") % _TURNS).cast("int"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))))
+        .withColumn("shard", F.explode(F.filter(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint")), meets)))
     )
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
