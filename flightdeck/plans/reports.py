@@ -369,6 +369,18 @@ def airline_rolling_delay(silver: DataFrame, days: int = 7) -> DataFrame:
 STORM_FACTOR = 5.0
 
 
+def storm_days(counts: DataFrame, factor: float = STORM_FACTOR) -> DataFrame:
+    """Every flight date as ``__date``, and whether it is a storm day as ``__storm``.
+
+    ``counts`` has any number of rows per FLIGHT_DATE with total_flights and total_cancelled. On a storm
+    day the cancellation rate is at least ``factor`` times the mean of all dates' rates.
+    """
+    rate = F.coalesce(F.sum("total_cancelled"), F.lit(0)) / F.sum("total_flights")
+    per_day = counts.groupBy(F.col("FLIGHT_DATE").alias("__date")).agg(rate.alias("__rate"))
+    mean = F.avg("__rate").over(Window.partitionBy())  # one row per date, so small
+    return per_day.select("__date", ((F.col("__rate") > 0) & (F.col("__rate") >= F.lit(factor) * mean)).alias("__storm"))
+
+
 def storm_impact(silver: DataFrame, key: str, factor: float = STORM_FACTOR) -> DataFrame:
     """Per storm day and ``key`` value: cancellations against that value's usual rate.
 
@@ -385,11 +397,7 @@ def storm_impact(silver: DataFrame, key: str, factor: float = STORM_FACTOR) -> D
         F.count(F.lit(1)).alias("total_flights"),
         F.sum(F.col("CANCELLED").cast("bigint")).alias("total_cancelled"),
     )
-    day_rate = F.coalesce(F.sum("total_cancelled"), F.lit(0)).cast("double") / F.sum("total_flights") * 100.0
-    per_day = per_day_key.groupBy(F.col("FLIGHT_DATE").alias("__date")).agg(day_rate.alias("__day_rate"))
-    mean = F.avg("__day_rate").over(Window.partitionBy())  # one row per date, so small
-    is_storm = (F.col("__day_rate") > 0) & (F.col("__day_rate") >= F.lit(factor) * mean)
-    days = per_day.select("__date", is_storm.alias("__storm"))
+    days = storm_days(per_day_key, factor)
     calm = lambda column: F.sum(F.when(~F.col("__storm"), F.col(column))).over(Window.partitionBy(key))
     usual = F.coalesce(calm("total_cancelled"), F.lit(0)).cast("double") / calm("total_flights") * 100.0
     joined = (

@@ -30,7 +30,7 @@ from flightdeck.operators.lookups import (
     narrow_dimension,
 )
 from flightdeck.operators.summaries import summarize
-from flightdeck.plans import audits, incremental, jobs, reports
+from flightdeck.plans import audits, disruptions, incremental, jobs, reports
 from flightdeck.plans.duckdb_sql import naive_utc, rate, silver_cte, summary_sql
 from flightdeck.plans.gold import read_gold, refresh_gold
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
@@ -280,6 +280,21 @@ def approx_daily_aircraft(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_daily_aircraft(full_silver(spark, root))
 
 
+# How delays spread and last, over the full history.
+
+
+def airline_peer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return disruptions.airline_peer_comparison(full_silver(spark, root))
+
+
+def aircraft_delay_chains(spark: SparkSession, root: str) -> DataFrame:
+    return disruptions.aircraft_delay_chains(raw_table(spark, root, "flights"))
+
+
+def route_disruption_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return disruptions.route_disruption_recovery(full_silver(spark, root))
+
+
 # Jobs, each run into a fresh lake under the shared scratch folder.
 
 

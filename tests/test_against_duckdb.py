@@ -4,7 +4,7 @@ import pytest
 
 from flightdeck import queries as q
 from flightdeck.operators import integrity, validation, versions
-from flightdeck.plans import audits, incremental, jobs, reports, silver
+from flightdeck.plans import audits, disruptions, incremental, jobs, reports, silver
 from flightdeck.streaming import reports as stream_reports
 from tests.helpers import assert_same_rows, duck_result, duck_rows, spark_rows
 
@@ -74,6 +74,9 @@ CASES = {
     "airline_rolling_delay": (q.airline_rolling_delay, reports.AIRLINE_ROLLING_DELAY_SQL),
     "storm_day_impact": (q.storm_day_impact, reports.STORM_DAY_IMPACT_SQL),
     "storm_hub_impact": (q.storm_hub_impact, reports.STORM_HUB_IMPACT_SQL),
+    "silver_overview": (q.silver_overview, silver.SILVER_OVERVIEW_SQL),
+    "aircraft_delay_chains": (q.aircraft_delay_chains, disruptions.AIRCRAFT_DELAY_CHAINS_SQL),
+    "route_disruption_recovery": (q.route_disruption_recovery, disruptions.ROUTE_DISRUPTION_RECOVERY_SQL),
     "parquet_scan": (q.parquet_scan, q.PARQUET_SCAN_SQL),
     "parquet_sink": (q.parquet_sink, q.PARQUET_SINK_SQL),
     "ingest_dimensions": (q.ingest_dimensions, q.INGEST_DIMENSIONS_SQL),
@@ -124,3 +127,12 @@ def test_ranked_reports_keep_their_order(spark, data_root, name):
     query, sql = SORTED[name]
     root = f"{data_root}/sf0.01"
     assert spark_rows(query(spark, root)) == duck_rows(sql, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unrounded_peer_delays_agree(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    expected = {row[0]: row[1:] for row in duck_rows(disruptions.AIRLINE_PEER_COMPARISON_SQL, root)}
+    found = {row[0]: row[1:] for row in spark_rows(q.airline_peer_comparison(spark, root))}
+    assert found.keys() == expected.keys() and found
+    assert all(found[name] == pytest.approx(expected[name]) for name in found)

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from flightdeck.operators import integrity, validation, versions
+from flightdeck.plans import audits, jobs
+from flightdeck.sources.lake import Lake
 from flightdeck.sources.schemas import FLIGHTS_SCHEMA
 
 UTC = dt.timezone.utc
@@ -130,3 +132,14 @@ def test_unknown_airport_codes_count_each_role(spark):
     flagged = integrity.orphan_airport_flights(_flights(spark, rows), airports).collect()
     assert sorted((r.ORIGIN_AIRPORT, r.unknown_origin, r.unknown_destination) for r in flagged) == [
         ("AAA", False, True), ("AAA ", True, True)]
+
+
+def test_gold_check_reports_a_table_that_does_not_match(spark, data_root, work_dir):
+    lake = Lake(f"{work_dir}/lake", raw=f"{data_root}/sf0.001")
+    jobs.end_to_end_refresh(spark, lake)
+    found = {r.table_name: r.matches for r in audits.gold_consistency_check(spark, lake).collect()}
+    assert found == {"airline_performance": True, "daily_summary": True}
+    stored = spark.read.parquet(lake.gold("daily_summary")).withColumn("total_flights", F.col("total_flights") + 1)
+    spark.createDataFrame(stored.collect(), stored.schema).write.mode("overwrite").parquet(lake.gold("daily_summary"))
+    found = {r.table_name: r.matches for r in audits.gold_consistency_check(spark, lake).collect()}
+    assert found == {"airline_performance": True, "daily_summary": False}
