@@ -14,6 +14,7 @@ from flightdeck.sources.lake import new_run_folder
 
 #: Characters with the Unicode property White_Space, and U+2581, which stands for a space in pieces.
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\u2581"
+_OTHER_SPACE = re.compile(f"[{SPACES.replace(' ', '')}]")
 _UNEVEN = re.compile(f" [{SPACES}]|[{SPACES}] |^ | $")
 _LONE_SPACE = re.compile(f"(?<=[^{SPACES}]) (?=[^{SPACES}])")
 _LONGEST_KEPT = 64
@@ -50,7 +51,10 @@ def split_at_lone_spaces(text: str) -> list[str]:
     Tokenizers always start a new word there, so the parts can be encoded one by one: every part
     after the first is encoded with its space in front. Longer white space stays inside a part.
     """
-    return _LONE_SPACE.split(text) if _UNEVEN.search(text) else text.split(" ")
+    uneven = "  " in text or text[:1] == " " or text[-1:] == " "
+    if uneven or (_OTHER_SPACE.search(text) and _UNEVEN.search(text)):
+        return _LONE_SPACE.split(text)
+    return text.split(" ")
 
 
 class WordMemo(dict):

@@ -50,6 +50,7 @@ class ByteLevelEncoder:
         self.model = self.library.model
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.letters = self._byte_letters()
+        self.space = chr(self.letters[ord(" ")])
         self.words = regex.compile(WORDS)
         self.by_word = WordMemo(self._word)
         self.by_part = WordMemo(self._part)
@@ -62,10 +63,16 @@ class ByteLevelEncoder:
         return {b: 0x100 + n for n, b in enumerate(others)}
 
     def _word(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.letters)
+        return self._ids(word.encode().decode("latin-1").translate(self.letters))
+
+    def _ids(self, letters: str) -> bytes:
         return array.array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def _part(self, part: str) -> bytes:
+        if part.isalpha():  # in ASCII only the space in front is not written as itself
+            return self._ids(self.space + part) if part.isascii() else self._word(" " + part)
+        if part[:-1].isalpha() and part[-1] in ".,;:!?":
+            return self.by_part[part[:-1]] + self.by_word[part[-1]]
         return b"".join(map(self.by_word.__getitem__, self.words.findall(" " + part)))
 
     def encode(self, text: str) -> bytes:
