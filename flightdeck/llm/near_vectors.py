@@ -2,8 +2,9 @@
 
 Equal vectors are first reduced to one. The others are dealt to shards of a fixed size, each with its
 own graph, and every shard is searched for the vectors of every other one, in blocks. As links hold both
-ways, two shards meet only once. A block's beams widen until they reach below the threshold and until an
-audit against a full comparison passes. Only cosines computed in double precision decide.
+ways, two shards meet only once. A block's beams widen until they find the true nearest vectors of a sample,
+whatever their cosine, and until they reach below the threshold. Only cosines computed in double precision
+decide.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _SHARD, _BLOCK = 16_384, 2048
 _FIRST_BEAM = 12
 _TURNS = 4  # blocks meet a shard's graph in so many tasks
 _AUDITED = 48
+_NEAREST = 10  # neighbours that each audited vector has to find
 _RECALL = 0.99
 _SLACK = 1e-5  # for single precision, before the exact check
 
@@ -82,17 +84,26 @@ def _near(graph: NeighbourGraph, queries: np.ndarray, threshold: float, beam: in
     return left, right
 
 
-def _audited(graph: NeighbourGraph, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Search with ever wider beams until the audited queries find what a full comparison finds."""
+def _audited_beam(graph: NeighbourGraph, queries: np.ndarray, own: np.ndarray) -> int:
+    """The first beam that finds the nearest vectors of a sample of the queries, averaged per query.
+
+    ``own`` is each query's place in the graph, or -1; no query counts as its own neighbour. Neighbours
+    count at any cosine, so queries without links also tell how well the graph is searched.
+    """
     beam = _FIRST_BEAM
     sample = np.arange(0, len(queries), max(1, len(queries) // _AUDITED))
-    expected = (queries[sample] @ graph.vectors.T >= threshold).sum()
+    queries, own = queries[sample], own[sample]
+    cosines = queries @ graph.vectors.T
+    cosines[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
+    nearest = min(_NEAREST, len(graph.vectors))
+    least = -np.partition(-cosines, nearest - 1, axis=1)[:, nearest - 1 : nearest]
     while beam < len(graph.vectors):
-        found = len(_near(graph, queries[sample], threshold, beam)[0])
-        if found >= _RECALL * expected:
+        ids, scores = graph.search(queries, beam)
+        found = ((scores >= least - _SLACK) & (ids != own[:, None])).sum(1)
+        if np.minimum(found / _NEAREST, 1).mean() >= _RECALL:
             break
         beam *= 2
-    return _near(graph, queries, threshold, beam)
+    return beam
 
 
 def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
@@ -106,7 +117,10 @@ def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
     vectors, wanted = (read(n, kind).reshape(-1, row["size"]) for n in ("vectors", "block_vectors"))
     links = list(read("links", "<i4").reshape(-1, len(ids), WIDTH))
     graph = NeighbourGraph(unit(vectors), links)
-    left, right = _audited(graph, unit(wanted), threshold - _SLACK)
+    place = np.minimum(np.searchsorted(ids, block), len(ids) - 1)
+    queries = unit(wanted)
+    beam = _audited_beam(graph, queries, np.where(ids[place] == block, place, -1))
+    left, right = _near(graph, queries, threshold - _SLACK, beam)
     other = block[left] != ids[right]
     left, right = left[other], right[other]
     sure = np.concatenate([_cosines(wanted[left[i : i + 65536]], vectors[right[i : i + 65536]]) >= threshold for i in range(0, len(left), 65536)] or [np.zeros(0, bool)])

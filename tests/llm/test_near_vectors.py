@@ -1,6 +1,7 @@
 """Embeddings are linked as a comparison of all pairs links them."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from flightdeck.llm import near_vectors
@@ -40,6 +41,19 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, shard):
     assert sorted(map(tuple, near_vectors.label_near_vectors(rows).collect())) == _expected(vectors, 0.95)
 
 
+def test_links_are_found_where_the_audited_vectors_have_none():
+    draw = np.random.default_rng(3)
+    shard, others = unit(draw.normal(size=(4000, 64))), unit(draw.normal(size=(4000, 64)))
+    links = (others.astype(float) @ shard.T.astype(float) >= 0.45).sum(1)
+    audited = np.arange(480) % 10 == 0
+    block = np.empty((480, 64), np.float32)
+    block[audited], block[~audited] = others[links == 0][:48], others[links > 0][:432]
+    row = near_vectors._index(pd.DataFrame({"vec_id": range(4000), "vector": list(shard), "copies": 1, "size": 64, "shard": 0}), "<f4").iloc[0].to_dict()
+    row |= {"block_shard": 1, "block_ids": np.arange(4000, 4480).tobytes(), "block_vectors": block.tobytes(), "block_copies": np.ones(480, int).tobytes()}
+    found = sum(near_vectors._links(row, 0.45, "<f4").column("n_links").to_pylist())
+    assert found >= 0.99 * 2 * links[links > 0][:432].sum()  # both ends count
+
+
 def test_null_ids_and_empty_tables(spark):
     rows = spark.createDataFrame([(None, [1.0, 0.0], "", ""), (3, [1.0, 0.0], "", "")], COLUMNS)
     assert {tuple(r) for r in near_vectors.label_near_vectors(rows).collect()} == {(None, 0, None, True), (3, 0, 3, True)}
