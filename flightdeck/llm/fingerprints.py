@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flightdeck.llm.components import components
 from flightdeck.llm.shared import documents, staged, whole_text
@@ -48,17 +49,16 @@ def simhash(text: str, shingle_words: int = 3) -> int:
     return int(np.packbits(totals * 2 > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Return (doc_id, bits), the fingerprint of every row's whole text as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Add ``bits``, the fingerprint of every row's whole text as a signed 64-bit integer, to the columns ``keep``."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(bits.view(np.int64))], [*keep, "bits"])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.mapInArrow(compute, f"doc_id {kind}, bits bigint")
+    schema = StructType([*docs.select(*keep).schema.fields, StructField("bits", LongType())])
+    return docs.select(*keep, whole_text().alias("text")).mapInArrow(compute, schema)
 
 
 def _sides(half: Column, level: int, point: int, visiting: bool) -> Column:
@@ -125,6 +125,20 @@ def link_fingerprints(points: DataFrame, max_bits: int = 3) -> DataFrame:
     return leaves.groupBy("leaf").applyInPandas(lambda leaf: _leaf_links(leaf, max_bits), "high bigint, low bigint")
 
 
+def _components_of_bits(rows: DataFrame, max_bits: int) -> DataFrame:
+    """Return (bits, component_id) for every fingerprint of ``rows`` (doc_id, bits).
+
+    Fingerprints are linked, not doc_ids, so different texts with one doc_id join no groups.
+    """
+    points = staged(rows.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    joined = components(link_fingerprints(points.dropna().select(F.col("bits").alias("doc_id"), "bits"), max_bits))
+    grouped = points.join(joined, points["bits"] == joined["node"], "left").select(
+        "bits", "doc_id", F.coalesce("component_id", "bits").alias("group")
+    )
+    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return grouped.select("bits", "group").join(least, "group").select("bits", "component_id")
+
+
 def label_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Return doc_id, fingerprint (16 hex digits) and component_id for every row.
 
@@ -134,23 +148,21 @@ def label_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
     no other row has it. Other columns are ignored.
     """
     rows = staged(fingerprints(docs, shingle_words), "fingerprints")
-    points = staged(rows.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    joined = components(link_fingerprints(points.dropna(), max_bits))
-    of_bits = points.join(joined, points["doc_id"] == joined["node"], "left").select(
-        "bits", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return rows.join(of_bits, "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return rows.join(_components_of_bits(rows, max_bits), "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep the row with the smallest doc_id of every group of near copies, whole and unchanged.
 
-    Rows with a null doc_id stay. Repeated rows with one doc_id stay or go together.
+    Rows with a null doc_id stay. Repeated rows with one doc_id stay or go together; different texts with
+    one doc_id are judged each by itself.
     """
-    labels = label_near_copies(docs, shingle_words, max_bits)
-    beaten = labels.where("doc_id > component_id").select(F.col("doc_id").alias("beaten_id")).distinct()
-    return docs.join(beaten, docs["doc_id"] == beaten["beaten_id"], "left_anti")
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    whole = staged(fingerprints(whole, shingle_words, ("row", "doc_id")), "fingerprinted-rows")
+    rows = whole.select("doc_id", "bits")
+    beaten = rows.join(_components_of_bits(rows, max_bits), "bits").where("doc_id > component_id")
+    return whole.join(beaten.select("doc_id", "bits").distinct(), ["doc_id", "bits"], "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flightdeck.llm.shared import documents, whole_text
 from flightdeck.sources.files import read_parquet
@@ -269,8 +270,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataF
                 )
                 yield pa.RecordBatch.from_arrays([*map(rows.column, keep), pa.array(scores, pa.float64())], [*keep, "score"])
 
-    kept = docs.select(*keep)
-    schema = ", ".join(f"`{n}` {t}" for n, t in [*kept.dtypes, ("score", "double")])
+    schema = StructType([*docs.select(*keep).schema.fields, StructField("score", DoubleType())])
     return docs.select(*keep, whole_text().alias("text_")).mapInArrow(score, schema)
 
 
@@ -287,9 +287,12 @@ def label_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the rows of ``docs`` that score below 0.5, whole and unchanged."""
-    toxic = label_toxicity(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    """Keep the rows of ``docs`` that score below 0.5, whole and unchanged.
+
+    Each row's own score decides, so null and repeated doc_ids do no harm.
+    """
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    return score_texts(whole, train(*training_rows(docs, labels)), ["row"]).where("score < 0.5").select("row.*")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -57,3 +57,9 @@ def test_null_ids_take_the_component_of_their_fingerprint(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (None, "alone")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in f.label_near_copies(docs).collect()) == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert f.drop_near_copies(docs).count() == 4
+
+
+def test_different_texts_with_one_id_are_judged_each_by_itself(spark):
+    copied, other = "one two three four five", "quite another text that nobody copied"
+    docs = spark.createDataFrame([(3, copied), (5, copied), (5, other), (7, other)], "doc_id long, text string")
+    assert sorted(map(tuple, f.drop_near_copies(docs).collect())) == [(3, copied), (5, other)]

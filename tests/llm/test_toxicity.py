@@ -55,6 +55,16 @@ def test_odd_documents_get_a_score(spark, odd_documents, no_documents):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in found if not r.predicted}
 
 
+def test_each_row_is_dropped_by_its_own_score(spark):
+    known = _texts(1, 400)
+    toxic, clean = (next(text for text, label in known if label == side) for side in (1, 0))
+    labels = spark.createDataFrame([(n, label) for n, (_, label) in enumerate(known)], "doc_id long, toxic int")
+    odd = [(None, toxic), (None, clean), (900, toxic), (900, clean)]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(known)] + odd, "doc_id long, text string")
+    kept = toxicity.drop_toxic(docs, labels).where("doc_id is null or doc_id = 900").collect()
+    assert {tuple(r) for r in kept} == {(None, clean), (900, clean)} and len(kept) == 2
+
+
 def test_held_out_documents_are_never_learnt_from(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = toxicity.label_toxicity(docs, labels).join(labels, "doc_id").where("held_out").collect()
