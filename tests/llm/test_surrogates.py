@@ -37,6 +37,22 @@ def test_one_entity_has_one_surrogate_everywhere(spark):
     assert _replaced(spark, [a], key="another")[0][0] != first
 
 
+def test_domestic_phones_and_quoted_keys_are_replaced(spark):
+    made_up = ["(555) 123-4567", "555-123-4567", "030 1234 5678", "(030) 1234-5678", "06 12 34 56 78", '"password": "hunter2222"']
+    for (text, n), entity in zip(_replaced(spark, [f"see {e}, please" for e in made_up]), made_up):
+        assert n == 1 and entity not in text and re.sub(r"\w", "x", text) == re.sub(r"\w", "x", f"see {entity}, please"), text
+    others = ["on 01-02-2024 10:30", "1 000 000 000 stars", "2024-01-02 1030", "vol. 12 (2019) 123-145"]
+    assert _replaced(spark, others) == [(text, 0) for text in others]
+
+
+def test_all_mentions_of_a_name_share_its_surrogates(spark):
+    texts = ["Mrs. Anna Petrova left. Petrova's car stayed, and Anna-Petrova too", "Mr. John Smith met Mr. Smith", "Petrovas and Smith"]
+    (first, n), (second, m), last = _replaced(spark, texts)
+    assert re.fullmatch(r"Mrs\. (\w+) (\w+) left\. \2's car stayed, and \1-\2 too", first) and n == 3 and "Petrova" not in first
+    assert re.fullmatch(r"Mr\. \w+ (\w+) met Mr\. \1", second) and m == 2 and "Smith" not in second
+    assert last == (texts[2], 0)
+
+
 def test_many_short_entities_stay_distinct(spark):
     names = [f"Mr. {a}{b}{c}" for a in "ABCDEF" for b in "aeiou" for c in "lmn"]  # few surrogates to choose from
     found = [text for text, _ in _replaced(spark, names)]
