@@ -20,13 +20,7 @@ from flightdeck.operators.versions import latest_version_sql, latest_versions
 from flightdeck.plans import reports
 from flightdeck.plans.duckdb_sql import naive_utc, silver_cte, summary_sql
 from flightdeck.plans.gold import build_gold, read_gold, refresh_gold
-from flightdeck.plans.jobs import (
-    BRONZE_MARK,
-    LOADED_AFTER,
-    SILVER_MARK,
-    read_bronze_flights,
-    replace_bronze_flights,
-)
+from flightdeck.plans.jobs import BRONZE_MARK, SILVER_MARK
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.files import (
     TableLayoutError,
@@ -86,10 +80,10 @@ def append_bronze_window(
     """Append the month's rows with t0 < LOADED_AT <= t1 to bronze flights; return them.
 
     t0 is the mark the last run left, be it a full ingest or an append; t1 (a datetime, naive meaning
-    UTC, or epoch microseconds) defaults to the latest load time. A window lands in a folder named for
-    its t0, and the mark moves on afterwards. A run that stops in between is made good by the next one,
-    which has the same t0 and so replaces the folder. Where no mark is known, bronze flights are
-    replaced whole. A table that a stream keeps is refused, since its readers would not see the rows.
+    UTC, or epoch microseconds) defaults to the latest load time. The mark moves on after the rows are
+    stored. So rows loaded after t0 that are already stored come from a run that stopped in between, and
+    only the others are appended. Where no mark is known, bronze flights are replaced whole. A table that
+    a stream keeps is refused, since its readers would not see the rows.
     """
     path = lake.bronze("flights")
     if kept_by_stream(spark, path):
@@ -100,11 +94,12 @@ def append_bronze_window(
         return spark.createDataFrame([], flights.schema)
     rows = loaded_between(month_filter(flights, month), t0, t1)
     if t0 is None:
-        replace_bronze_flights(rows, path)
+        write_parquet(rows, path)
     else:
-        write_parquet(rows, f"{path}/{LOADED_AFTER}={t0}")
+        stored = loaded_between(read_parquet(spark, path), t0)
+        write_parquet(rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns)), path, mode="append")
     write_mark(spark, lake.state(BRONZE_MARK), t1)
-    return read_parquet(spark, f"{path}/{LOADED_AFTER}={'start' if t0 is None else t0}")
+    return loaded_between(read_parquet(spark, path), t0, t1)
 
 
 # Silver that merges keep is stored by the flight's date parts, which belong to its key.
@@ -249,7 +244,7 @@ def update_lake(
     append_bronze_window(spark, lake.read_raw(spark, "flights"), lake, t1, month)
     landed, merged = (read_mark(spark, lake.state(m)) for m in (BRONZE_MARK, SILVER_MARK))
     if merged is None or merged != landed:
-        flights = read_bronze_flights(spark, lake.bronze("flights"))
+        flights = read_parquet(spark, lake.bronze("flights"))
         airlines, airports = (read_parquet(spark, lake.bronze(t)) for t in ("airlines", "airports"))
         write_mark(spark, lake.state(SILVER_MARK), None)
         if merged is not None and stored_by_date(spark, lake.silver):

@@ -18,7 +18,7 @@ from flightdeck.operators.validation import split_valid, with_reject_reason
 from flightdeck.plans.duckdb_sql import naive_utc
 from flightdeck.plans.gold import GOLD_TABLES, build_gold, read_gold
 from flightdeck.plans.silver import build_silver
-from flightdeck.sources.files import TableReadError, child_names, read_parquet, write_parquet
+from flightdeck.sources.files import TableReadError, read_parquet, write_parquet
 from flightdeck.sources.lake import RAW_TABLES, Lake, remove_staged, stage
 from flightdeck.sources.marks import read_mark, write_mark
 
@@ -40,34 +40,18 @@ class BronzeResult:
     flights_kept: int
 
 
-# Folder level under bronze flights: the load time after which a folder's rows came, or "start".
-LOADED_AFTER = "LOADED_AFTER"
 # State of the lake: up to which load time bronze flights and silver hold the flights.
 BRONZE_MARK = "bronze_flights_mark"
 SILVER_MARK = "silver_mark"
 
 
-def replace_bronze_flights(flights: DataFrame, path: str) -> None:
-    """Replace bronze flights whole, rows appended since the last full load included."""
-    whole = flights.withColumn(LOADED_AFTER, F.lit("start"))
-    whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOADED_AFTER).parquet(path)
-    start = f"{LOADED_AFTER}=start"
-    if start not in child_names(flights.sparkSession, path):  # no rows: leave an empty table with its columns
-        write_parquet(flights, f"{path}/{start}")
-
-
-def read_bronze_flights(spark: SparkSession, path: str) -> DataFrame:
-    """Bronze flights, however they were landed."""
-    return read_parquet(spark, path).drop(LOADED_AFTER)
-
-
 def _land_flights(spark: SparkSession, lake: Lake, flights: DataFrame) -> int:
     """Land flights whole and leave the mark for later appends; return how many there are."""
     observed = Observation("bronze_flights")
     loaded = F.max(F.unix_micros("LOADED_AT")) if "LOADED_AT" in flights.columns else F.lit(None).cast("bigint")
     counts = [F.count(F.lit(1)).alias("rows"), loaded.alias("loaded")]
     write_mark(spark, lake.state(BRONZE_MARK), None)
-    replace_bronze_flights(flights.observe(observed, *counts), lake.bronze("flights"))
+    write_parquet(flights.observe(observed, *counts), lake.bronze("flights"))
     found = observed.get
     write_mark(spark, lake.state(BRONZE_MARK), found["loaded"])
     return int(found["rows"])
@@ -101,7 +85,7 @@ def bronze_ingest(
             failures[name] = exc
     if failures:
         raise BronzeIngestError(failures)
-    return BronzeResult(read_bronze_flights(spark, lake.bronze("flights")), kept)
+    return BronzeResult(read_parquet(spark, lake.bronze("flights")), kept)
 
 
 def silver_build(spark: SparkSession, lake: Lake, lenient: bool = False) -> DataFrame:
@@ -109,7 +93,7 @@ def silver_build(spark: SparkSession, lake: Lake, lenient: bool = False) -> Data
 
     Fails with TableReadError if a bronze table cannot be read.
     """
-    flights = read_bronze_flights(spark, lake.bronze("flights"))
+    flights = read_parquet(spark, lake.bronze("flights"))
     airlines = read_parquet(spark, lake.bronze("airlines"))
     airports = read_parquet(spark, lake.bronze("airports"))
     silver, landed = build_silver(flights, airlines, airports, lenient=lenient), read_mark(spark, lake.state(BRONZE_MARK))

@@ -13,7 +13,7 @@ from flightdeck.plans import incremental, jobs, reports
 from flightdeck.plans.audits import multiset_comparison
 from flightdeck.plans.gold import refresh_gold, silver_of_dates
 from flightdeck.plans.silver import build_silver
-from flightdeck.sources.files import TableLayoutError, child_names
+from flightdeck.sources.files import TableLayoutError, child_names, read_parquet
 from flightdeck.sources.lake import Lake
 from flightdeck.sources.schemas import silver_columns
 from flightdeck.streaming import feeds, landing
@@ -36,7 +36,7 @@ def test_bronze_windows_add_up_and_repeat_nothing(spark, data_root, work_dir):
     for t1 in _cuts(flights, 3) + [None]:
         appended.append(incremental.append_bronze_window(spark, flights, lake, t1=t1).count())
     assert incremental.append_bronze_window(spark, flights, lake).count() == 0
-    bronze = jobs.read_bronze_flights(spark, lake.bronze("flights"))
+    bronze = read_parquet(spark, lake.bronze("flights"))
     expected = spark_rows(q.bronze_flights(spark, root))
     assert sum(appended) == len(expected) and all(n > 0 for n in appended)
     assert_same_rows(spark_rows(bronze), expected)
@@ -53,7 +53,19 @@ def test_append_that_stopped_before_its_mark_is_made_good(spark, data_root, work
         with pytest.raises(ZeroDivisionError):
             incremental.append_bronze_window(spark, flights, lake, t1=second)
     assert incremental.append_bronze_window(spark, flights, lake).count() > 0
-    assert_same_rows(spark_rows(jobs.read_bronze_flights(spark, lake.bronze("flights"))), spark_rows(q.bronze_flights(spark, root)))
+    assert read_parquet(spark, lake.bronze("flights")).columns == flights.columns
+    assert_same_rows(spark_rows(read_parquet(spark, lake.bronze("flights"))), spark_rows(q.bronze_flights(spark, root)))
+
+
+def test_append_completes_what_a_stopped_run_stored_in_part(spark, data_root, work_dir):
+    root = f"{data_root}/odd"
+    flights = spark.read.parquet(f"{root}/flights.parquet")
+    lake, (first,) = Lake(f"{work_dir}/lake", raw=root), _cuts(flights, 2)
+    incremental.append_bronze_window(spark, flights, lake, t1=first)
+    january = month_filter(incremental.loaded_between(flights, incremental.to_micros(first)))
+    january.where("DAY % 3 = 0").write.mode("append").parquet(lake.bronze("flights"))
+    assert incremental.append_bronze_window(spark, flights, lake).count() == january.count()
+    assert_same_rows(spark_rows(read_parquet(spark, lake.bronze("flights"))), spark_rows(q.bronze_flights(spark, root)))
 
 
 def test_full_ingest_and_appends_mix_in_any_order(spark, data_root, work_dir):
@@ -63,7 +75,7 @@ def test_full_ingest_and_appends_mix_in_any_order(spark, data_root, work_dir):
     incremental.append_bronze_window(spark, flights, lake, t1=_cuts(flights, 2)[0])
     assert jobs.bronze_ingest(spark, lake).flights_kept == len(expected)
     assert incremental.append_bronze_window(spark, flights, lake).count() == 0
-    assert_same_rows(spark_rows(jobs.read_bronze_flights(spark, lake.bronze("flights"))), expected)
+    assert_same_rows(spark_rows(read_parquet(spark, lake.bronze("flights"))), expected)
 
 
 def test_tables_of_streams_and_batch_jobs_are_not_mixed(spark, data_root, work_dir):
@@ -198,7 +210,7 @@ def test_lake_upkeep_ends_alike_wherever_the_cuts_lie(spark, data_root, work_dir
         incremental.update_lake(spark, lake)
         silver = incremental.read_silver(spark, lake.silver, silver_columns(flights.columns))
         assert_same_rows(spark_rows(silver), spark_rows(expected))
-        assert_same_rows(spark_rows(jobs.read_bronze_flights(spark, lake.bronze("flights"))), spark_rows(q.bronze_flights(spark, root)))
+        assert_same_rows(spark_rows(read_parquet(spark, lake.bronze("flights"))), spark_rows(q.bronze_flights(spark, root)))
         _assert_gold_matches(spark, lake, silver)
     before = set(child_names(spark, lake.silver))
     monkeypatch.setattr(incremental, "merge_into_silver", lambda *_: 1 / 0)
