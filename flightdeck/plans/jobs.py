@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators.cleaning import DEFAULT_MONTH, month_filter
+from flightdeck.operators.repair import REPAIRED_FLIGHTS_SQL, repair_codes
 from flightdeck.operators.validation import split_valid, with_reject_reason
-from flightdeck.plans.duckdb_sql import naive_utc
+from flightdeck.plans.duckdb_sql import naive_utc, silver_cte
 from flightdeck.plans.gold import GOLD_TABLES, build_gold, read_gold
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.files import TableReadError, read_parquet, write_parquet
@@ -149,6 +150,14 @@ def full_history_silver_build(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_parquet(spark, lake.silver_full_history)
 
 
+def repaired_silver_build(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Full-history silver over raw flights whose damaged codes are repaired first, stored whole."""
+    flights, airlines, airports = (lake.read_raw(spark, name) for name in ("flights", "airlines", "airports"))
+    repaired = build_silver(repair_codes(flights, airlines, airports), airlines, airports, lenient=True)
+    write_parquet(repaired, lake.silver_repaired)
+    return read_parquet(spark, lake.silver_repaired)
+
+
 def quarantine_build(spark: SparkSession, lake: Lake) -> DataFrame:
     """Set invalid raw flights aside, then build silver from the accepted ones.
 
@@ -169,6 +178,8 @@ def quarantine_build(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # DuckDB statement of the same result, for the tests: the bronze flights table.
 BRONZE_FLIGHTS_SQL = naive_utc("SELECT * FROM flights WHERE MONTH = 1")
+# Silver over repaired flights.
+REPAIRED_SILVER_SQL = naive_utc(silver_cte(bronze_sql=REPAIRED_FLIGHTS_SQL, lenient=True) + "SELECT * FROM silver")
 
 __all__ = [
     "BronzeIngestError",
@@ -182,4 +193,5 @@ __all__ = [
     "read_gold",
     "full_history_silver_build",
     "quarantine_build",
+    "repaired_silver_build",
 ]

@@ -30,7 +30,7 @@ from flightdeck.operators.lookups import (
     narrow_dimension,
 )
 from flightdeck.operators.summaries import summarize
-from flightdeck.plans import audits, disruptions, incremental, jobs, reports
+from flightdeck.plans import audits, disruptions, forecast, incremental, jobs, network, reports, restatements
 from flightdeck.plans.duckdb_sql import naive_utc, rate, silver_cte, summary_sql
 from flightdeck.plans.gold import read_gold, refresh_gold
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
@@ -295,6 +295,18 @@ def route_disruption_recovery(spark: SparkSession, root: str) -> DataFrame:
     return disruptions.route_disruption_recovery(full_silver(spark, root))
 
 
+def daily_summary_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return restatements.daily_summary_restatements(raw_table(spark, root, "flights"))
+
+
+def airport_network_influence(spark: SparkSession, root: str) -> DataFrame:
+    return network.airport_network_influence(raw_table(spark, root, "flights"), raw_table(spark, root, "airports"))
+
+
+def delay_forecast(spark: SparkSession, root: str, cutoff: str = "2024-01-01") -> DataFrame:
+    return forecast.delay_forecast(raw_table(spark, root, "flights"), cutoff)
+
+
 # Jobs, each run into a fresh lake under the shared scratch folder.
 
 
@@ -328,6 +340,11 @@ def full_history_silver(spark: SparkSession, root: str) -> DataFrame:
     return jobs.full_history_silver_build(spark, _fresh_lake(spark, root, "full-history"))
 
 
+def silver_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store full-history silver over flights with repaired codes in a fresh lake."""
+    return jobs.repaired_silver_build(spark, _fresh_lake(spark, root, "code-repair"))
+
+
 def _refreshed_lake(spark: SparkSession, root: str, label: str) -> Lake:
     lake = _fresh_lake(spark, root, label)
     jobs.end_to_end_refresh(spark, lake)

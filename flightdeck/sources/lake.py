@@ -52,6 +52,10 @@ class Lake:
     def silver_validated(self) -> str:
         return f"{self.root}/silver/flights_validated"
 
+    @property
+    def silver_repaired(self) -> str:
+        return f"{self.root}/silver/flights_repaired"
+
     def gold(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 

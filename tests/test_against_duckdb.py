@@ -4,7 +4,7 @@ import pytest
 
 from flightdeck import queries as q
 from flightdeck.operators import integrity, validation, versions
-from flightdeck.plans import audits, disruptions, incremental, jobs, reports, silver
+from flightdeck.plans import audits, disruptions, incremental, jobs, reports, restatements, silver
 from flightdeck.streaming import reports as stream_reports
 from tests.helpers import assert_same_rows, duck_result, duck_rows, spark_rows
 
@@ -77,6 +77,8 @@ CASES = {
     "silver_overview": (q.silver_overview, silver.SILVER_OVERVIEW_SQL),
     "aircraft_delay_chains": (q.aircraft_delay_chains, disruptions.AIRCRAFT_DELAY_CHAINS_SQL),
     "route_disruption_recovery": (q.route_disruption_recovery, disruptions.ROUTE_DISRUPTION_RECOVERY_SQL),
+    "daily_summary_restatements": (q.daily_summary_restatements, restatements.DAILY_SUMMARY_RESTATEMENTS_SQL),
+    "silver_code_repair": (q.silver_code_repair, jobs.REPAIRED_SILVER_SQL),
     "parquet_scan": (q.parquet_scan, q.PARQUET_SCAN_SQL),
     "parquet_sink": (q.parquet_sink, q.PARQUET_SINK_SQL),
     "ingest_dimensions": (q.ingest_dimensions, q.INGEST_DIMENSIONS_SQL),
