@@ -25,9 +25,10 @@ _WORD = r"[^ \t.,;:!?\n-\r]+"
 #: Odd multipliers of two independent polynomials modulo 2**64; the second tells collisions of the first apart.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _BLOCK_BYTES = 1 << 20
-_HELD_PHRASES = 1 << 22
+_HELD_PHRASES = 1 << 21
 _MAP_BITS = 1 << 27
-_SLOTS = 16
+_SLOTS = 8
+_LISTS = 64
 
 _LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
@@ -266,8 +267,10 @@ def mine_phrases(docs: DataFrame, max_words: int = 3, least_uses: int = 10, insi
     around = candidates.where("size > 2").select("lang", F.explode(parts).alias("phrase"), F.col("a").alias("longer"))
     around = around.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     free = candidates.join(around, ["lang", "phrase"], "left").where(f"longer IS NULL OR 100 * longer < {inside_percent} * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = _with_cuts(free.drop("longer"), phrases).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    best, order = _with_cuts(free.drop("longer"), phrases), [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    for group in ([F.pmod(F.xxhash64("phrase"), F.lit(_LISTS))], []):  # the best of each part first, then those of all
+        ranks = F.row_number().over(Window.partitionBy("lang", *group).orderBy(*order))
+        best = best.withColumn("rank", ranks).where(F.col("rank") <= most)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
