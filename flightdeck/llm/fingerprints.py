@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flightdeck.llm.components import components
-from flightdeck.llm.shared import documents, staged, whole_text
+from flightdeck.llm.shared import documents, numbered, staged, whole_text, without
 
 SEED = 42
 _LEAF_SIZE = 1024
@@ -126,7 +126,7 @@ def link_fingerprints(points: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def _components_of_bits(rows: DataFrame, max_bits: int) -> DataFrame:
-    """Return (bits, component_id) for every fingerprint of ``rows`` (doc_id, bits).
+    """Return (bits, component_id) for every fingerprint of ``rows``, by their doc_id and bits.
 
     Fingerprints are linked, not doc_ids, so different texts with one doc_id join no groups.
     """
@@ -158,11 +158,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Rows with a null doc_id stay. Repeated rows with one doc_id stay or go together; different texts with
     one doc_id are judged each by itself.
     """
-    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    whole = staged(fingerprints(whole, shingle_words, ("row", "doc_id")), "fingerprinted-rows")
-    rows = whole.select("doc_id", "bits")
-    beaten = rows.join(_components_of_bits(rows, max_bits), "bits").where("doc_id > component_id")
-    return whole.join(beaten.select("doc_id", "bits").distinct(), ["doc_id", "bits"], "left_anti").select("row.*")
+    rows = numbered(docs, "fingerprinted-rows")
+    prints = staged(fingerprints(rows.select("number", "row.doc_id", "row.text"), shingle_words, ("number", "doc_id")), "fingerprints")
+    beaten = prints.join(_components_of_bits(prints, max_bits), "bits").where("doc_id > component_id")
+    return without(rows, beaten, "near-copies")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ The ids equal the library's own, but are found by backtracking over longest matc
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -40,8 +40,8 @@ class PieceEncoder:
         self.backtracker = Backtracker(pieces, lambda a, b: scores.get(a + b))
         self.joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
         self.end_id = lib.eos_id()
-        self.by_run = WordMemo(self._run, 300_000)
-        self.by_part = WordMemo(lambda part: self._part(SPACE + part.replace(" ", SPACE)), 400_000)
+        self.by_run = WordMemo(self._run, 100_000)
+        self.by_part = WordMemo(lambda part: self._part(SPACE + part.replace(" ", SPACE)), 350_000)
 
     def _run(self, run: str) -> tuple[int, ...]:
         entries = self.backtracker.encode(run)
@@ -66,13 +66,11 @@ def _encoder(model: str) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """Return (doc_id, ids) for every row, in any order; null texts count as empty.
+Batches = Iterable[pa.RecordBatch]
 
-    Repeated rows and null doc_ids are encoded like any other; other columns are ignored.
-    """
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoding(model: str) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -80,19 +78,11 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                 ids = pa.array([encoder.encode(t.as_py()) for t in rows.column("text")], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids], ["doc_id", "ids"])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.mapInArrow(encode, f"doc_id {kind}, ids array<int>")
-
+    return encode
 
-def decode_digests(encoded: DataFrame, model: str) -> DataFrame:
-    """Decode each row's ids and return digests of the ids and of the decoded text.
 
-    ``ids_sha256`` is taken over the decimal ids joined by one space, ``decoded_sha256`` over the
-    text in UTF-8.
-    """
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoding(model: str, names: list[str]) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
         library = _encoder(model).library
         decimal = [str(i) for i in range(len(library))]
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
@@ -103,17 +93,33 @@ def decode_digests(encoded: DataFrame, model: str) -> DataFrame:
                 counts.append(len(ids))
                 of_ids.append(sha(" ".join(map(decimal.__getitem__, ids))))
                 of_text.append(sha(library.decode(ids)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_text)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_text), batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(columns[: len(names)], names)
+
+    return decode
 
-    kind = dict(encoded.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return encoded.select("doc_id", "ids").mapInArrow(decode, schema)
+
+def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
+    """Return (doc_id, ids) for every row, in any order; null texts count as empty.
+
+    Repeated rows and null doc_ids are encoded like any other; other columns are ignored.
+    """
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(_encoding(model), f"doc_id {kind}, ids array<int>")
+
+
+def encode_and_decode(docs: DataFrame, model: str, keep_ids: bool = False) -> DataFrame:
+    """Encode every row as ``encode_pieces`` does and decode the ids again, in the same worker.
+
+    Returns doc_id, n_tokens, ``ids_sha256`` over the decimal ids joined by one space, ``decoded_sha256``
+    over the decoded text in UTF-8, and the ids themselves if asked for.
+    """
+    kind = dict(docs.dtypes)["doc_id"]
+    schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if keep_ids else "")
+    encode, decode = _encoding(model), _decoding(model, [column.split()[0] for column in schema.split(", ")])
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(lambda batches: decode(encode(batches)), schema)
 
 
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode all documents under root."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return decode_digests(encode_pieces(documents(spark, root), model), model)
+    return encode_and_decode(documents(spark, root), tokenizer_file("piece_bpe_32k.model"))

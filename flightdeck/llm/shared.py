@@ -30,6 +30,19 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     return read_parquet(frame.sparkSession, folder)
 
 
+def numbered(frame: DataFrame, label: str) -> DataFrame:
+    """Stage whole rows as (number, row), so that a few columns can be judged apart from the rest."""
+    return staged(frame.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), label)
+
+
+def without(rows: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
+    """The ``numbered`` rows whose number is not in ``rejected``, whole and unchanged.
+
+    The rejected numbers are staged first, so Spark knows their size when it chooses the join.
+    """
+    return rows.join(staged(rejected.select("number"), label), "number", "left_anti").select("row.*")
+
+
 def documents(spark, root: str) -> DataFrame:
     """The documents table under root."""
     return read_parquet(spark, f"{root}/documents.parquet")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from flightdeck.llm.shared import documents, whole_text
+from flightdeck.llm.shared import documents, numbered, whole_text, without
 from flightdeck.sources.files import read_parquet
 
 _ALPHABET = 40  # padding, word start, word end, the most common characters, any other character
@@ -291,8 +291,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each row's own score decides, so null and repeated doc_ids do no harm.
     """
-    whole = docs.select(F.struct("*").alias("row"), "text")
-    return score_texts(whole, train(*training_rows(docs, labels)), ["row"]).where("score < 0.5").select("row.*")
+    rows = numbered(docs, "scored-rows")
+    scores = score_texts(rows.select("number", "row.text"), train(*training_rows(docs, labels)), ["number"])
+    return without(rows, scores.where("score >= 0.5"), "toxic-rows")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ def _sha(text: str) -> str:
 
 def test_documents_are_encoded_and_decoded_as_the_library_does(odd_documents, odd_texts, no_documents):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(MODEL))
-    encode = lambda docs: pieces.decode_digests(pieces.encode_pieces(docs, tokenizer_file(MODEL)), tokenizer_file(MODEL))
+    encode = lambda docs: pieces.encode_and_decode(docs, tokenizer_file(MODEL))
     expected = []
     for n, text in odd_texts:
         ids = library.encode(text or "", add_eos=True)

@@ -11,8 +11,9 @@ def test_stages_pass_on_documents_and_the_last_encodes_them(spark, data_root):
         assert kept.columns == docs.columns, name
         assert kept.join(docs, "doc_id", "left_anti").isEmpty() and not kept.isEmpty(), name
     found = corpus_pipeline.run(spark, root)
-    assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     assert 0 < found.count() <= docs.count()
+    assert found.where("size(ids) <> n_tokens OR sha2(array_join(ids, ' '), 256) <> ids_sha256").isEmpty()
 
 
 def test_stages_accept_empty_tables(spark, data_root):
