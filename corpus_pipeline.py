@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.llm.exact_copies import drop_copies
 from flightdeck.llm.fingerprints import drop_near_copies
 from flightdeck.llm.mixing import apply_mix
-from flightdeck.llm.pieces import decode_digests, encode_pieces
+from flightdeck.llm.pieces import encode_and_decode
 from flightdeck.llm.shared import documents, staged, tokenizer_file
 from flightdeck.llm.toxicity import drop_toxic
 from flightdeck.sources.files import read_parquet
@@ -38,9 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts into pieces, and check by decoding them."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return decode_digests(encode_pieces(docs, model), model)
+    """Encode the texts into pieces: the training data, with digests of the ids and of the decoded texts."""
+    return encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"), keep_ids=True)
 
 
 STAGES = [
