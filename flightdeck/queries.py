@@ -30,7 +30,7 @@ from flightdeck.operators.lookups import (
     narrow_dimension,
 )
 from flightdeck.operators.summaries import summarize
-from flightdeck.plans import audits, disruptions, forecast, incremental, jobs, network, reports, restatements
+from flightdeck.plans import audits, delay_summaries, disruptions, forecast, incremental, jobs, network, reports, restatements
 from flightdeck.plans.duckdb_sql import naive_utc, rate, silver_cte, summary_sql
 from flightdeck.plans.gold import read_gold, refresh_gold
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
@@ -419,6 +419,18 @@ def lake_upkeep(spark: SparkSession, root: str) -> DataFrame:
     return incremental.update_lake(spark, lake)
 
 
+def delay_summary_store(spark: SparkSession, root: str, ranges=None) -> DataFrame:
+    """Store the delay summaries of the first half of all loads, renew the dates of the rest, and read all ranges."""
+    flights, airlines, airports = raw_tables(spark, root)
+    path = f"{_fresh_lake(spark, root, 'delay-summaries').root}/gold/delay_summaries"
+    cut = incremental.median_load_micros(flights)
+    build = lambda rows: _full_history_silver(rows, airlines, airports)
+    delay_summaries.store_delay_summaries(build(incremental.loaded_between(flights, None, cut)), path)
+    new = build(incremental.loaded_between(flights, cut)).select("FLIGHT_DATE").dropna().distinct()
+    delay_summaries.store_delay_summaries(build(flights), path, [row[0] for row in new.collect()])
+    return delay_summaries.delays_in_ranges(spark, path, ranges)
+
+
 # Streaming jobs, each run until it has caught up with the landed files.
 
 
