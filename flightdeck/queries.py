@@ -30,7 +30,7 @@ from flightdeck.operators.lookups import (
     narrow_dimension,
 )
 from flightdeck.operators.summaries import summarize
-from flightdeck.plans import audits, delay_summaries, disruptions, forecast, incremental, jobs, network, reports, restatements
+from flightdeck.plans import audits, delay_summaries, disruptions, forecast, incremental, jobs, joint_disruptions, network, reports, restatements
 from flightdeck.plans.duckdb_sql import naive_utc, rate, silver_cte, summary_sql
 from flightdeck.plans.gold import read_gold, refresh_gold
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
@@ -303,6 +303,10 @@ def airport_network_influence(spark: SparkSession, root: str) -> DataFrame:
     return network.airport_network_influence(raw_table(spark, root, "flights"), raw_table(spark, root, "airports"))
 
 
+def airports_disrupted_together(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    return joint_disruptions.airports_disrupted_together(raw_table(spark, root, "flights"), min_share)
+
+
 def delay_forecast(spark: SparkSession, root: str, cutoff: str = "2024-01-01") -> DataFrame:
     return forecast.delay_forecast(raw_table(spark, root, "flights"), cutoff)
 
