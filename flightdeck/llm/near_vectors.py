@@ -2,9 +2,9 @@
 
 Equal vectors are first reduced to one. The others are dealt to shards of a fixed size, each with its
 own graph, and every shard is searched for the vectors of every other one, in blocks. As links hold both
-ways, two shards meet only once. A block's beams widen until they find the true nearest vectors of a sample,
-whatever their cosine, and until they reach below the threshold. Only cosines computed in double precision
-decide.
+ways, two shards meet only once. Each graph is audited with probes that lie just at the threshold from one
+of its vectors: its beams widen until they lead the probes back. A search also widens until it reaches below
+the threshold. Only cosines computed in double precision decide.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ from flightdeck.sources.files import read_parquet
 
 _SHARD, _BLOCK = 16_384, 2048
 _FIRST_BEAM = 12
-_TURNS = 4  # blocks meet a shard's graph in so many tasks
-_AUDITED = 48
-_NEAREST = 10  # neighbours that each audited vector has to find
+_BLOCKS_A_TASK = 4
+_PROBES = 512  # for each graph
 _RECALL = 0.99
 _SLACK = 1e-5  # for single precision, before the exact check
 
@@ -43,8 +42,8 @@ def _matrix(vectors: pd.Series, kind: str) -> bytes:
     return np.stack(vectors.to_numpy()).astype(kind).tobytes()
 
 
-def _index(shard: pd.DataFrame, kind: str) -> pd.DataFrame:
-    """One row with a shard's ids, numbers of copies, vectors and graph."""
+def _index(shard: pd.DataFrame, kind: str, threshold: float) -> pd.DataFrame:
+    """One row with a shard's ids, numbers of copies, vectors, graph and audited beam."""
     shard = shard.sort_values("vec_id")
     graph = NeighbourGraph(unit(np.stack(shard["vector"].to_numpy())))
     row = {
@@ -54,6 +53,7 @@ def _index(shard: pd.DataFrame, kind: str) -> pd.DataFrame:
         "copies": shard["copies"].to_numpy("<i8").tobytes(),
         "vectors": _matrix(shard["vector"], kind),
         "links": np.stack(graph.links).astype("<i4").tobytes(),
+        "beam": _audited_beam(graph, threshold),
     }
     return pd.DataFrame([row])
 
@@ -84,23 +84,27 @@ def _near(graph: NeighbourGraph, queries: np.ndarray, threshold: float, beam: in
     return left, right
 
 
-def _audited_beam(graph: NeighbourGraph, queries: np.ndarray, own: np.ndarray) -> int:
-    """The first beam that finds the nearest vectors of a sample of the queries, averaged per query.
+def _probes(vectors: np.ndarray, origins: np.ndarray, cosine: float) -> np.ndarray:
+    """Turn each origin towards another vector of the graph until the two lie at ``cosine``."""
+    here, other = vectors[origins], vectors[(origins + len(vectors) // 2) % len(vectors)]
+    aside = other - (here * other).sum(1, keepdims=True) * here
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    aside = np.where(length > 1e-3, aside / np.maximum(length, 1e-3), 0)
+    return unit(cosine * here + np.sqrt(max(0.0, 1 - cosine**2)) * aside)
 
-    ``own`` is each query's place in the graph, or -1; no query counts as its own neighbour. Neighbours
-    count at any cosine, so queries without links also tell how well the graph is searched.
+
+def _audited_beam(graph: NeighbourGraph, threshold: float) -> int:
+    """The first beam whose search links enough probes to the vectors that they were turned from.
+
+    Probes have a known partner at the threshold, where partners are hardest to find, so the audit says
+    how many links a search loses even where the data have few.
     """
-    beam = _FIRST_BEAM
-    sample = np.arange(0, len(queries), max(1, len(queries) // _AUDITED))
-    queries, own = queries[sample], own[sample]
-    cosines = queries @ graph.vectors.T
-    cosines[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
-    nearest = min(_NEAREST, len(graph.vectors))
-    least = -np.partition(-cosines, nearest - 1, axis=1)[:, nearest - 1 : nearest]
-    while beam < len(graph.vectors):
-        ids, scores = graph.search(queries, beam)
-        found = ((scores >= least - _SLACK) & (ids != own[:, None])).sum(1)
-        if np.minimum(found / _NEAREST, 1).mean() >= _RECALL:
+    count, beam = len(graph.vectors), _FIRST_BEAM
+    origins = np.unique(np.linspace(0, count - 1, min(count, _PROBES)).astype(int))
+    probes = _probes(graph.vectors, origins, threshold)
+    while beam < count:
+        left, right = _near(graph, probes, threshold - _SLACK, beam)
+        if (origins[left] == right).sum() >= _RECALL * len(origins):
             break
         beam *= 2
     return beam
@@ -117,10 +121,7 @@ def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
     vectors, wanted = (read(n, kind).reshape(-1, row["size"]) for n in ("vectors", "block_vectors"))
     links = list(read("links", "<i4").reshape(-1, len(ids), WIDTH))
     graph = NeighbourGraph(unit(vectors), links)
-    place = np.minimum(np.searchsorted(ids, block), len(ids) - 1)
-    queries = unit(wanted)
-    beam = _audited_beam(graph, queries, np.where(ids[place] == block, place, -1))
-    left, right = _near(graph, queries, threshold - _SLACK, beam)
+    left, right = _near(graph, unit(wanted), threshold - _SLACK, row["beam"])
     other = block[left] != ids[right]
     left, right = left[other], right[other]
     sure = np.concatenate([_cosines(wanted[left[i : i + 65536]], vectors[right[i : i + 65536]]) >= threshold for i in range(0, len(left), 65536)] or [np.zeros(0, bool)])
@@ -143,14 +144,18 @@ def link_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
     count = distinct.count()
     shards = max(1, -(-count // _SHARD))
     blocks = max(1, -(-count // (shards * _BLOCK)))
+    # A task gets one graph and a few blocks, however many shards there are.
+    turns = -(-(shards // 2 + 1) * blocks // _BLOCKS_A_TASK)
+    tasks = 4 * shards * turns
     place = F.xxhash64("vec_id")
     rows = distinct.withColumns({"size": F.size("vector"), "shard": F.pmod(place, F.lit(shards)), "block": F.pmod(F.xxhash64(place), F.lit(blocks))})
     index = staged(
         rows.groupBy("size", "shard").applyInPandas(
-            lambda shard: _index(shard, kind), "size int, shard bigint, ids binary, copies binary, vectors binary, links binary"
+            lambda shard: _index(shard, kind, threshold),
+            "size int, shard bigint, ids binary, copies binary, vectors binary, links binary, beam int",
         ),
         "vector-graphs",
-    ).withColumn("turn", F.explode(F.array(*map(F.lit, range(_TURNS)))))
+    ).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:
         row = {
@@ -163,16 +168,19 @@ def link_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
         }
         return pd.DataFrame([row])
 
+    def ahead(other: Column) -> Column:
+        return F.pmod(other - F.col("block_shard"), F.lit(shards))
+
     def meets(other: Column) -> Column:
         """A shard's blocks go to itself and the next half of the others, so each two shards meet once."""
-        ahead = F.pmod(other - F.col("block_shard"), F.lit(shards)) * 2
-        return (ahead < shards) | ((ahead == shards) & (F.col("block_shard") < other))
+        twice = ahead(other) * 2
+        return (twice < shards) | ((twice == shards) & (F.col("block_shard") < other))
 
     queries = (
         rows.groupBy("size", "shard", "block")
         .applyInPandas(pack, "size int, block_shard bigint, block bigint, block_ids binary, block_copies binary, block_vectors binary")
-        .withColumn("turn", (F.col("block") % _TURNS).cast("int"))
         .withColumn("shard", F.explode(F.filter(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint")), meets)))
+        .withColumn("turn", F.pmod(ahead(F.col("shard")) * blocks + F.col("block"), F.lit(turns)).cast("int"))
     )
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +188,8 @@ def link_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
             for n in range(batch.num_rows):
                 yield _links(batch.slice(n, 1).to_pylist()[0], threshold, kind)
 
-    met = queries.join(index, ["size", "shard", "turn"])
+    keys = ["size", "shard", "turn"]
+    met = queries.repartition(tasks, *keys).join(index.repartition(tasks, *keys), keys)
     return met.mapInArrow(look_up, "vec_id bigint, n_links bigint, root bigint")
 
 
@@ -190,8 +199,8 @@ def label_near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame
     ``n_links`` counts the other rows at a cosine of ``threshold`` or more, equal vectors included;
     ``component_id`` is the smallest vec_id reachable over links. Vectors without a direction (null,
     empty, zero, or with a null or non-finite component) link with nothing, nor do vectors of
-    different length with one another. Rows with a null vec_id are never linked. Other columns are
-    ignored.
+    different length with one another. Rows with a null vec_id are never linked. A vec_id stands for one
+    document: what rows that share it are linked with counts for all of them. Other columns are ignored.
     """
     rows = vectors.select("vec_id", F.col("embedding").alias("vector"))
     usable = rows.where(_comparable("vector") & F.col("vec_id").isNotNull())

@@ -48,7 +48,7 @@ def test_links_are_found_where_the_audited_vectors_have_none():
     audited = np.arange(480) % 10 == 0
     block = np.empty((480, 64), np.float32)
     block[audited], block[~audited] = others[links == 0][:48], others[links > 0][:432]
-    row = near_vectors._index(pd.DataFrame({"vec_id": range(4000), "vector": list(shard), "copies": 1, "size": 64, "shard": 0}), "<f4").iloc[0].to_dict()
+    row = near_vectors._index(pd.DataFrame({"vec_id": range(4000), "vector": list(shard), "copies": 1, "size": 64, "shard": 0}), "<f4", 0.45).iloc[0].to_dict()
     row |= {"block_shard": 1, "block_ids": np.arange(4000, 4480).tobytes(), "block_vectors": block.tobytes(), "block_copies": np.ones(480, int).tobytes()}
     found = sum(near_vectors._links(row, 0.45, "<f4").column("n_links").to_pylist())
     assert found >= 0.99 * 2 * links[links > 0][:432].sum()  # both ends count
