@@ -30,7 +30,7 @@ from flightdeck.operators.lookups import (
     narrow_dimension,
 )
 from flightdeck.operators.summaries import summarize
-from flightdeck.plans import audits, delay_summaries, disruptions, forecast, incremental, jobs, joint_disruptions, network, reports, restatements
+from flightdeck.plans import audits, delay_summaries, disruptions, forecast, incremental, jobs, joint_disruptions, network, promotion, regimes, reports, restatements
 from flightdeck.plans.duckdb_sql import naive_utc, rate, silver_cte, summary_sql
 from flightdeck.plans.gold import read_gold, refresh_gold
 from flightdeck.plans.silver import full_history_silver as _full_history_silver
@@ -265,6 +265,11 @@ def quarantine_invalid_flights(spark: SparkSession, root: str) -> DataFrame:
     return jobs.quarantine_build(spark, _fresh_lake(spark, root, "quarantine"))
 
 
+def load_promotion_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Pass each daily load on to a fresh lake or hold it back; return the verdicts."""
+    return promotion.promote_loads(spark, _fresh_lake(spark, root, "promotion"))
+
+
 # Sketches.
 
 
@@ -307,6 +312,10 @@ def airports_disrupted_together(spark: SparkSession, root: str, min_share: float
     return joint_disruptions.airports_disrupted_together(raw_table(spark, root, "flights"), min_share)
 
 
+def route_delay_regimes(spark: SparkSession, root: str) -> DataFrame:
+    return regimes.route_delay_regimes(raw_table(spark, root, "flights"))
+
+
 def delay_forecast(spark: SparkSession, root: str, cutoff: str = "2024-01-01") -> DataFrame:
     return forecast.delay_forecast(raw_table(spark, root, "flights"), cutoff)
 

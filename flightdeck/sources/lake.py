@@ -65,6 +65,9 @@ class Lake:
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
+    def held(self, name: str) -> str:
+        return f"{self.root}/held/{name}"
+
     def read_raw(self, spark: SparkSession, name: str, declared_schema: bool = False) -> DataFrame:
         """Read one raw table; CSV is read with inference unless a declared schema is asked for."""
         path = self.raw_path(name)

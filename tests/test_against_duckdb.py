@@ -4,7 +4,7 @@ import pytest
 
 from flightdeck import queries as q
 from flightdeck.operators import integrity, validation, versions
-from flightdeck.plans import audits, disruptions, incremental, jobs, reports, restatements, silver
+from flightdeck.plans import audits, disruptions, incremental, jobs, promotion, reports, restatements, silver
 from flightdeck.streaming import reports as stream_reports
 from tests.helpers import assert_same_rows, duck_result, duck_rows, spark_rows
 
@@ -51,6 +51,7 @@ CASES = {
     "late_loaded_flights": (q.late_loaded_flights, validation.LATE_LOADED_FLIGHTS_SQL),
     "raw_schema_check": (q.raw_schema_check, validation.RAW_SCHEMA_CHECK_SQL),
     "quarantine_invalid_flights": (q.quarantine_invalid_flights, validation.QUARANTINE_INVALID_FLIGHTS_SQL),
+    "load_promotion_gate": (q.load_promotion_gate, promotion.LOAD_VERDICTS_SQL),
     "bronze_ingest": (q.bronze_ingest, jobs.BRONZE_FLIGHTS_SQL),
     "silver_build": (q.silver_build, silver.SILVER_SQL),
     "gold_build": (q.gold_build, reports.AIRLINE_PERFORMANCE_SQL),
