@@ -3,7 +3,7 @@
 Every node passes its token budget on to its children by weight. A child never gets more than its
 documents can give within the allowed number of epochs; what it cannot use goes to its siblings, and
 only what no sibling can use stays with the parent's own siblings. Each leaf then reads its documents
-in a seeded order, epoch after epoch, until its tokens are used up.
+epoch after epoch, each in a seeded order of its own, until its tokens are used up.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from flightdeck.operators.lookups import broadcast_if_small
 
 _SLOT_BITS = 12  # a leaf's order is summed in 4,096 slots before single documents are looked at
 _LONG_FORM_BYTES = 8_000
+#: Each node's share of its parent's tokens; the other children divide the rest by size.
+TARGET_WEIGHTS = {"long-form": 0.3, "short-form": 0.7, "long-form/en": 0.5, "short-form/en": 0.5}
 
 
 def node_path(columns: Iterable[Column]) -> Column:
@@ -38,9 +40,10 @@ def about_tokens() -> Column:
 def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, smoothing: float = 0.7, weights: DataFrame | None = None) -> DataFrame:
     """Give every leaf its tokens: ``leaves`` has ``levels``, ``tokens`` and ``capacity``.
 
-    A node's weight among its siblings is its row in ``weights`` (columns ``node``, see
-    ``node_path``, and ``weight``), or else its tokens to the power ``smoothing``: below 1, large nodes give
-    up part of their share to small ones. Adds the column ``granted``.
+    A node's weight among its siblings is its row in ``weights`` (columns ``node``, see ``node_path``, and
+    ``weight``). Nodes without one share what their siblings' weights leave of 1, by their tokens to the
+    power ``smoothing``: below 1, large nodes give up part of their share to small ones. Adds the column
+    ``granted``.
     """
     tree = leaves.select(
         "*", *[node_path(map(F.col, levels[:d])).alias(f"node_{d}") for d in range(1, len(levels) + 1)]
@@ -52,8 +55,11 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, smooth
         )
         weight = F.pow("tokens", F.lit(smoothing))
         if weights is not None:
-            given = weights.select(F.col("node").alias(node), F.col("weight").alias("given"))
-            nodes, weight = nodes.join(given, node, "left"), F.coalesce(F.greatest("given", F.lit(0.0)), weight)
+            given = weights.select(F.col("node").alias(node), F.greatest("weight", F.lit(0.0)).alias("given"))
+            nodes, siblings = nodes.join(given, node, "left"), Window.partitionBy(parent)
+            left_over = F.greatest(1 - F.coalesce(F.sum("given").over(siblings), F.lit(0.0)), F.lit(0.0))
+            others = F.sum(F.when(F.col("given").isNull(), weight)).over(siblings)
+            weight = F.coalesce("given", left_over * weight / others)
         nodes = nodes.withColumn("weight", F.greatest(weight.cast("double"), F.lit(1e-9)))
         # Nodes that fill up first come first. One is full if an even share of what its
         # predecessors leave over is more than it can use.
@@ -72,15 +78,22 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, smooth
     return tree.select(*leaves.columns, F.col(f"granted_{len(levels)}").alias("granted"))
 
 
-def _cuts(rows: DataFrame, leaves: DataFrame) -> DataFrame:
+def _place(seed: int) -> Column:
+    """A row's place in the order of the epoch that its leaf reads in part."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epochs", "identity"), 2)
+
+
+def _cuts(rows: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     """Per leaf, its number of full epochs and the last place in the order of the partial one."""
-    slots = rows.groupBy("leaf", "slot").agg(F.sum("tokens").alias("tokens"))
-    earlier = Window.partitionBy("leaf").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     plan = leaves.select(
         "leaf",
         F.floor(F.col("granted") / F.col("tokens") + 1e-9).alias("epochs"),
         (F.col("granted") % F.col("tokens")).alias("partial"),
     )
+    rows = rows.join(broadcast_if_small(plan.select("leaf", "epochs")), "leaf").withColumn("place", _place(seed))
+    rows = rows.withColumn("slot", F.shiftrightunsigned("place", 62 - _SLOT_BITS))
+    slots = rows.groupBy("leaf", "slot").agg(F.sum("tokens").alias("tokens"))
+    earlier = Window.partitionBy("leaf").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     cut_slots = (
         slots.withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0.0)))
         .join(plan, "leaf")
@@ -108,27 +121,26 @@ def mix(
     seed: int = 17,
     smoothing: float = 0.7,
     weights: DataFrame | None = None,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """Return the rows of ``docs`` as ``document`` (a struct) with their leaf, tokens and ``epochs``.
 
     ``levels`` names the tree's levels, from the root down, and how to read them from a row; null is a
-    node of its own. The budget is ``budget_share`` times all tokens. ``epochs`` says how often the
-    mix reads the row, 0 if never. Rows repeated with one doc_id share their place in the order and
-    are taken or left together. An empty table gives no rows.
+    node of its own. ``tokens`` reads a row's exact token count, where there is one; it is estimated from
+    the text's size otherwise. The budget is ``budget_share`` times all tokens. ``epochs`` says how often
+    the mix reads the row, 0 if never. Rows that repeat a doc_id and its text share their place in the
+    order and are taken or left together. An empty table gives no rows.
     """
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 2)
-    leaf = node_path(levels.values())
-    facts = {"leaf": leaf, "place": place, "tokens": about_tokens()}
-    rows = staged(docs.select(*[c.alias(n) for n, c in {**levels, **facts}.items()]), "mix").withColumn(
-        "slot", F.shiftrightunsigned("place", 62 - _SLOT_BITS)
-    )
+    size = about_tokens() if tokens is None else F.coalesce(tokens.cast("double"), about_tokens())
+    facts = {"leaf": node_path(levels.values()), "identity": F.xxhash64("doc_id", whole_text()), "tokens": size}
+    rows = staged(docs.select(*[c.alias(n) for n, c in {**levels, **facts}.items()]), "mix")
     leaves = rows.groupBy(*levels, "leaf").agg(F.sum("tokens").alias("tokens"))
     leaves = leaves.withColumn("capacity", F.col("tokens") * max_epochs)
     budget = (rows.agg(F.sum("tokens")).first()[0] or 0.0) * budget_share
     shared = staged(share_budget(leaves, list(levels), budget, smoothing, weights), "mix-leaves")
-    cuts = broadcast_if_small(staged(_cuts(rows, shared), "mix-cuts").withColumnRenamed("leaf", "cut_leaf"))
+    cuts = broadcast_if_small(staged(_cuts(rows, shared, seed), "mix-cuts").withColumnRenamed("leaf", "cut_leaf"))
     chosen = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), *[c.alias(n) for n, c in facts.items()])
-    epochs = F.col("epochs") + F.when(F.col("place") <= F.col("last_place"), 1).otherwise(0)
+    epochs = F.col("epochs") + F.when(_place(seed) <= F.col("last_place"), 1).otherwise(0)
     return chosen.join(cuts, F.col("leaf") == F.col("cut_leaf")).select("document", "leaf", "tokens", epochs.alias("epochs"))
 
 
@@ -137,13 +149,19 @@ def document_levels() -> dict[str, Column]:
     return {"form": text_form(), "lang": F.col("lang"), "source": F.col("source")}
 
 
+def target_weights(spark: SparkSession) -> DataFrame:
+    """``TARGET_WEIGHTS`` as a table."""
+    pairs = [F.lit(x) for pair in TARGET_WEIGHTS.items() for x in pair]
+    return spark.range(1).select(F.explode(F.create_map(*pairs)).alias("node", "weight"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How often a balanced mix of all documents under root reads each of them."""
-    mixed = mix(documents(spark, root), document_levels())
+    """How often a mix of all documents under root to the target weights reads each of them."""
+    mixed = mix(documents(spark, root), document_levels(), weights=target_weights(spark))
     return mixed.select("document.doc_id", "leaf", "tokens", "epochs")
 
 
 def apply_mix(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix reads it."""
-    mixed = mix(docs, document_levels()).where("epochs > 0")
+    mixed = mix(docs, document_levels(), weights=target_weights(docs.sparkSession)).where("epochs > 0")
     return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("epochs").cast("int")))).select("document.*")

@@ -30,6 +30,27 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert _granted(spark, rows, 9000.0, WEIGHTS) == {"a": 100, "b": 200, "c": 1000}
 
 
+def test_nodes_without_a_weight_share_the_rest_by_size(spark):
+    rows = [("web", s, t, 1e6) for s, t in (("a", 500.0), ("b", 100.0), ("c", 300.0))]
+    leaves = spark.createDataFrame(rows, LEAVES)
+    given = spark.createDataFrame([("web/a", 0.2)], "node string, weight double")
+    found = mixing.share_budget(leaves, ["domain", "source"], 1000.0, smoothing=1.0, weights=given).collect()
+    assert {r.source: r.granted for r in found} == pytest.approx({"a": 200, "b": 200, "c": 600})
+
+
+def test_epochs_differ_in_order_and_given_token_counts_decide(spark):
+    docs = spark.range(1000).selectExpr("if(id < 3, NULL, id) AS doc_id", "cast(id AS string) AS text", "'s' AS source", "1 + id % 7 AS counted")
+    level = {"source": F.col("source")}
+    total = docs.agg(F.sum("counted")).first()[0]
+    taken = []
+    for share in (0.5, 1.5):
+        found = mixing.mix(docs, level, budget_share=share, tokens=F.col("counted")).collect()
+        assert sum(r.tokens * r.epochs for r in found) == pytest.approx(total * share, abs=7)
+        most = max(r.epochs for r in found)
+        taken.append({r.document.text for r in found if r.epochs == most})
+    assert 0.3 < len(taken[0] & taken[1]) / len(taken[0]) < 0.7
+
+
 def test_leaves_read_a_prefix_of_each_seeded_epoch(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", "'abcdefg' AS text", "if(id < 3600, 'hot', 'small') AS source")
     found = mixing.mix(docs, {"source": F.col("source")}, smoothing=0.3)
