@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +71,11 @@ def split_at_lone_spaces(text: str) -> list[str]:
     return text.split(" ")
 
 
+def has_new_characters(text: str) -> bool:
+    """Whether Python's Unicode tables lack a character, so that others may class it differently."""
+    return not text.isascii() and "Cn" in map(unicodedata.category, text)
+
+
 class WordMemo(dict):
     """Results by word, computed at first use and forgotten together once there are ``limit``.
 

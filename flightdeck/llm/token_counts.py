@@ -21,6 +21,7 @@ from flightdeck.llm.merge_tables import Backtracker
 from flightdeck.llm.shared import (
     WordMemo,
     documents,
+    has_new_characters,
     split_at_lone_spaces,
     tokenizer_file,
     whole_text,
@@ -86,13 +87,18 @@ class PrefixCounter:
         text = unicodedata.normalize("NFC", text)
         return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
 
+    def _whole(self, text: str) -> int:
+        return len(self.library.encode(text, add_special_tokens=False).ids)
+
     def _part(self, part: str) -> int:
+        if has_new_characters(part):
+            return self._whole(part)
         return sum(map(self.by_word.__getitem__, self.words.findall(self.normal(part))))
 
     def total(self, text: str) -> int:
         """How many tokens the whole text has."""
         if any(s in text for s in self.special):
-            return len(self.library.encode(text, add_special_tokens=False).ids)
+            return self._whole(text)
         return sum(map(self.by_part.__getitem__, split_at_lone_spaces(text)))
 
     def prefixes(self, text: str) -> list[int]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from flightdeck.llm.shared import (
     WordMemo,
     documents,
+    has_new_characters,
     split_at_lone_spaces,
     tokenizer_file,
     whole_text,
@@ -73,15 +74,20 @@ class ByteLevelEncoder:
             return self._ids(self.space + part) if part.isascii() else self._word(" " + part)
         if part[:-1].isalpha() and part[-1] in ".,;:!?":
             return self.by_part[part[:-1]] + self.by_word[part[-1]]
+        if has_new_characters(part):
+            return self._whole(" " + part)
         return b"".join(map(self.by_word.__getitem__, self.words.findall(" " + part)))
 
+    def _whole(self, text: str) -> bytes:
+        ids = self.library.encode(text, add_special_tokens=False).ids
+        return array.array("i", ids).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers in this machine's byte order."""
         if any(s in text for s in self.special):
-            ids = self.library.encode(text, add_special_tokens=False).ids
-            return array.array("i", ids).tobytes()
+            return self._whole(text)
         first, *rest = split_at_lone_spaces(text)
-        start = b"".join(map(self._word, self.words.findall(first)))
+        start = self._whole(first) if has_new_characters(first) else b"".join(map(self._word, self.words.findall(first)))
         return start + b"".join(map(self.by_part.__getitem__, rest))
 
 
