@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from flightdeck.functions.dates import utc_date
 from flightdeck.functions.measures import rounded
@@ -37,11 +38,10 @@ def airline_peer_comparison(silver: DataFrame) -> DataFrame:
     return totals.withColumn("excess_delay", F.col("avg_arrival_delay") - F.col("expected_arrival_delay"))
 
 
-def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
-    """Runs of two or more neighbouring delayed flights in one aircraft's day.
+def _aircraft_days(flights: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Flown flights in their latest version, and the order of an aircraft's flights within a day.
 
-    Every flight counts once, in its latest version. Cancelled flights, and those without a tail number
-    or a date, are left out.
+    Cancelled flights, and those without a tail number or a date, are left out.
     """
     flown = clean_flights(latest_versions(flights), lenient=True).where(
         "NOT (CANCELLED <=> 1) AND TAIL_NUMBER IS NOT NULL AND FLIGHT_DATE IS NOT NULL"
@@ -49,6 +49,22 @@ def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
     day = Window.partitionBy("FLIGHT_DATE", "TAIL_NUMBER").orderBy(
         "SCHEDULED_DEPARTURE", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT"
     )
+    return flown, day
+
+
+def late_twice_in_a_row(flights: DataFrame) -> DataFrame:
+    """Delayed flights whose aircraft's previous flight of the day was delayed too, with both delays."""
+    flown, day = _aircraft_days(flights)
+    before = {"previous_status": F.lag("FLIGHT_STATUS").over(day), "previous_arrival_delay": F.lag("ARRIVAL_DELAY").over(day)}
+    repeated = (F.col("FLIGHT_STATUS") == DELAYED) & (F.col("previous_status") == DELAYED)
+    return flown.withColumns(before).where(repeated).select(
+        "FLIGHT_DATE", "TAIL_NUMBER", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "ARRIVAL_DELAY", "previous_arrival_delay"
+    )
+
+
+def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
+    """Runs of two or more neighbouring delayed flights in one aircraft's day."""
+    flown, day = _aircraft_days(flights)
     late = F.col("FLIGHT_STATUS") == DELAYED
     numbered = flown.withColumns({"place": F.row_number().over(day), "breaks": F.count_if(~late).over(day)})
     flight = F.struct("place", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "ARRIVAL_DELAY")
@@ -112,7 +128,7 @@ SELECT AIRLINE_NAME, count(*) AS compared_flights, avg(delay) AS avg_arrival_del
        avg(delay) - avg(expected) AS excess_delay
 FROM compared GROUP BY AIRLINE_NAME
 """
-AIRCRAFT_DELAY_CHAINS_SQL = silver_cte(bronze_sql=latest_version_sql(), lenient=True) + """
+_FLOWN = silver_cte(bronze_sql=latest_version_sql(), lenient=True) + """
 , flown AS (
   SELECT *, CANCELLED IS DISTINCT FROM 1 AND DIVERTED IS DISTINCT FROM 1 AND coalesce(ARRIVAL_DELAY > 15, false) AS late
   FROM cleaned WHERE CANCELLED IS DISTINCT FROM 1 AND TAIL_NUMBER IS NOT NULL AND FLIGHT_DATE IS NOT NULL
@@ -121,11 +137,19 @@ AIRCRAFT_DELAY_CHAINS_SQL = silver_cte(bronze_sql=latest_version_sql(), lenient=
   WINDOW day AS (PARTITION BY FLIGHT_DATE, TAIL_NUMBER ORDER BY SCHEDULED_DEPARTURE NULLS FIRST, AIRLINE NULLS FIRST,
     FLIGHT_NUMBER NULLS FIRST, ORIGIN_AIRPORT NULLS FIRST ROWS UNBOUNDED PRECEDING)
 )
+"""
+AIRCRAFT_DELAY_CHAINS_SQL = _FLOWN + """
 SELECT FLIGHT_DATE, TAIL_NUMBER, first(AIRLINE ORDER BY place) AS AIRLINE, first(FLIGHT_NUMBER ORDER BY place) AS FLIGHT_NUMBER,
        first(ORIGIN_AIRPORT ORDER BY place) AS ORIGIN_AIRPORT, count(*) AS chain_flights,
        first(ARRIVAL_DELAY ORDER BY place) AS first_arrival_delay, last(ARRIVAL_DELAY ORDER BY place) AS last_arrival_delay
 FROM numbered WHERE late GROUP BY FLIGHT_DATE, TAIL_NUMBER, breaks HAVING count(*) > 1
 """
+LATE_TWICE_IN_A_ROW_SQL = _FLOWN + """
+SELECT l.FLIGHT_DATE, l.TAIL_NUMBER, l.AIRLINE, l.FLIGHT_NUMBER, l.ORIGIN_AIRPORT, l.ARRIVAL_DELAY,
+       p.ARRIVAL_DELAY AS previous_arrival_delay
+FROM numbered l JOIN numbered p ON p.FLIGHT_DATE = l.FLIGHT_DATE AND p.TAIL_NUMBER = l.TAIL_NUMBER AND p.place = l.place - 1
+WHERE l.late AND p.late
+"""
 ROUTE_DISRUPTION_RECOVERY_SQL = _ALL + f"""
 , dated AS (SELECT * FROM silver WHERE FLIGHT_DATE <= CAST(timezone('UTC', LOADED_AT) AS DATE)),
 rates AS (SELECT FLIGHT_DATE, count(*) FILTER (WHERE CANCELLED = 1) / count(*) AS r FROM dated GROUP BY 1),

@@ -38,7 +38,7 @@ from flightdeck.plans.silver import january_silver
 from flightdeck.sources.files import read_parquet, write_parquet
 from flightdeck.sources.lake import Lake, new_run_folder, raw_table
 from flightdeck.sources.schemas import INTEGER_COLUMNS, silver_columns
-from flightdeck.streaming import feeds, landing
+from flightdeck.streaming import alerts, feeds, landing
 from flightdeck.streaming import reports as stream_reports
 
 log = logging.getLogger(__name__)
@@ -520,16 +520,26 @@ def streaming_load_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_orphan_flights(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "stream-orphans")
-    alerts = f"{run}/alerts/orphan_flights"
+    table = f"{run}/alerts/orphan_flights"
     feeds.run_to_completion(
         landing.start_orphan_alerts(
             _stream_source(spark, root),
             raw_table(spark, root, "airlines"),
-            alerts,
+            table,
             f"{run}/_checkpoints/orphans",
         )
     )
-    return read_parquet(spark, alerts)
+    return read_parquet(spark, table)
+
+
+def streaming_aircraft_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft that arrive late twice in a row, from flights read as a stream."""
+    run = new_run_folder(spark, "stream-aircraft")
+    table = f"{run}/alerts/late_twice"
+    feeds.run_to_completion(
+        alerts.start_aircraft_alerts(_stream_source(spark, root), f"{run}/seen/flights", table, f"{run}/_checkpoints/aircraft")
+    )
+    return alerts.read_alerts(spark, table)
 
 
 # Building blocks, each applied to the whole tables.

@@ -69,6 +69,7 @@ CASES = {
     "streaming_airline_kpis": (q.streaming_airline_kpis, reports.AIRLINE_PERFORMANCE_SQL),
     "streaming_load_volume": (q.streaming_load_volume, stream_reports.LOAD_VOLUME_SQL),
     "streaming_orphan_flights": (q.streaming_orphan_flights, integrity.ORPHAN_FLIGHTS_SQL),
+    "streaming_aircraft_alerts": (q.streaming_aircraft_alerts, disruptions.LATE_TWICE_IN_A_ROW_SQL),
     "cancellation_reasons": (q.cancellation_reasons, reports.CANCELLATION_REASONS_SQL),
     "departure_hour_performance": (q.departure_hour_performance, reports.DEPARTURE_HOUR_PERFORMANCE_SQL),
     "day_of_week_performance": (q.day_of_week_performance, reports.DAY_OF_WEEK_PERFORMANCE_SQL),
