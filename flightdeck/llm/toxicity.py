@@ -30,6 +30,7 @@ _GAPS = [(a, b, c) for c in range(3, 6) for b in range(2, c) for a in range(1, b
 _SPACED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]){2,}\w(?!\w)")
 _MARKS = ".,;:!?\"'()[]|"
 _WORDS_KEPT = 800_000
+_BLOCK = 20_000
 
 
 def words_of(text: str) -> list[str]:
@@ -65,8 +66,8 @@ class ToxicityModel:
     def margins(self, words: list[str]) -> np.ndarray:
         """How far each word lies on the toxic side."""
         out = np.full(len(words), -np.inf)
-        for start in range(0, len(words), 20_000):
-            coded, owners = self.windows(words[start : start + 20_000])
+        for start in range(0, len(words), _BLOCK):
+            coded, owners = self.windows(words[start : start + _BLOCK])
             np.maximum.at(out, owners + start, subsequence_sums(coded, self.weights) + self.bias)
         return out
 
@@ -104,6 +105,11 @@ def subsequence_sums(coded: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return total / _norms(coded)
 
 
+def _sums(coded: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``subsequence_sums`` of very many words, block by block."""
+    return np.concatenate([subsequence_sums(coded[n : n + _BLOCK], weights) for n in range(0, len(coded), _BLOCK)])
+
+
 def _add_vector(weights: np.ndarray, coded: np.ndarray, factor: float) -> None:
     """Add a word's subsequence vector, times ``factor``, to ``weights``."""
     factor = factor / _norms(coded)[0]
@@ -124,33 +130,31 @@ def _newton(x: np.ndarray, slope: Callable, ridge: float, steps: int = 30) -> np
     return w
 
 
-def _landmarks(words: list[str], count: int) -> list[str]:
-    """The first words and an even choice of the others, half and half."""
-    rest = words[count // 2 :]
-    return words[: count // 2] + rest[:: max(1, -(-len(rest) // (count - count // 2)))]
+def _landmarks(windows: Counter, count: int) -> list[int]:
+    """Half of them the most used windows, the others an even choice of the rest."""
+    ranked = sorted(windows, key=lambda w: (-windows[w], w))
+    rest = ranked[count // 2 :]
+    return ranked[: count // 2] + rest[:: max(1, -(-len(rest) // (count - count // 2)))]
 
 
-def _fit_words(model: ToxicityModel, toxic: Counter, clean: Counter, landmarks: int) -> None:
-    """Train the support vector machine (squared hinge) on Nyström features of single words.
+def _fit_windows(model: ToxicityModel, coded: np.ndarray, toxic: Counter, clean: Counter, landmarks: int) -> None:
+    """Train the support vector machine (squared hinge) on Nyström features of chosen windows.
 
-    Both counters tell how many texts use a word; common words weigh and serve as landmarks more.
+    The counters tell for how many texts of either label each row of ``coded`` stands.
     """
-    sides = [sorted(words, key=lambda w: (-words[w], w)) for words in (toxic, clean)]
-    chosen = _landmarks(sides[0], landmarks // 2) + _landmarks(sides[1], landmarks // 2)
-    first = lambda words: np.concatenate([model.windows([w])[0][:1] for w in words])
-    basis, coded = first(chosen), first(sides[0] + sides[1])
-    both, one = np.concatenate([basis, coded]), np.zeros_like(model.weights)
+    basis = coded[_landmarks(toxic, landmarks // 2) + _landmarks(clean, landmarks // 2)]
+    both = np.concatenate([basis, coded[[*toxic, *clean]]])
+    subsequences, norms, one = list(_subsequences(both)), _norms(both), np.zeros_like(model.weights)
     kernel = np.empty((len(both), len(basis)))
     for n in range(len(basis)):
         _add_vector(one, basis[n : n + 1], 1.0)
-        kernel[:, n] = subsequence_sums(both, one)
-        one[np.concatenate([keys[0] for keys, _ in _subsequences(basis[n : n + 1])])] = 0
+        kernel[:, n] = sum(decay * one[keys].sum(1) for keys, decay in subsequences) / norms
+        one[np.concatenate([keys[n] for keys, _ in subsequences])] = 0
     values, axes = np.linalg.eigh(kernel[: len(basis)])
     root = axes / np.sqrt(np.maximum(values, 1e-3)) @ axes.T
-    x = np.hstack([kernel[len(basis) :] @ root, np.ones((len(coded), 1))])
+    x = np.hstack([kernel[len(basis) :] @ root, np.ones((len(toxic) + len(clean), 1))])
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    shares = [np.sqrt([float(words[w]) for w in side]) for words, side in zip((toxic, clean), sides)]
-    cost = np.concatenate([200 * x / x.sum() for x in shares])
+    cost = np.concatenate([200 * np.sqrt(c) / np.sqrt(c).sum() for c in (np.array([*side.values()], float) for side in (toxic, clean))])
 
     def slope(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         short = np.maximum(0, 1 - y * margin)
@@ -162,53 +166,67 @@ def _fit_words(model: ToxicityModel, toxic: Counter, clean: Counter, landmarks:
         _add_vector(model.weights, basis[n : n + 1], factor)
 
 
-def train(rows: list[tuple[str, int]], toxic_share: float | None = None, landmarks: int = 128, rounds: int = 2) -> ToxicityModel:
+def _mean_difference(coded: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Weights that tell the average toxic text from the average clean one, in units of chance.
+
+    ``uses`` has the share of clean and of toxic texts that use each row of ``coded``.
+    """
+    apart, spread = np.zeros(_ALPHABET**4), np.full(_ALPHABET**4, 1e-4)
+    for start in range(0, len(coded), _BLOCK):
+        block, (clean, toxic) = coded[start : start + _BLOCK], uses[:, start : start + _BLOCK]
+        for keys, decay in _subsequences(block):
+            for total, share in ((apart, toxic - clean), (spread, toxic + clean)):
+                total += np.bincount(keys.ravel(), np.repeat(decay * share, keys.shape[1]), len(total))
+    apart[0] = 0
+    return apart / np.sqrt(spread)
+
+
+def train(rows: list[tuple[str, int]], toxic_share: float | None = None, landmarks: int = 128, rounds: int = 4) -> ToxicityModel:
     """Learn from (text, label) pairs, label 1 for toxic.
 
     ``toxic_share`` is the share of toxic texts to expect, if it is not that of ``rows``.
 
-    Toxic examples are the words whose stems toxic texts use far more often than clean ones. Every
-    round adds the worst other word of each clean text to the counter-examples. With fewer than two texts of either label every text gets the
-    share of toxic ones as its score.
+    A label covers a whole text, and a text is as toxic as its worst word. So every toxic text should have
+    one word on the toxic side, and every clean text none. The difference between average toxic and clean
+    texts points out each text's first worst word. Every round then trains the machine on the worst words
+    and finds them anew among all words of all texts; those of clean texts are kept as counter-examples.
+    With fewer than two texts of either label every text gets the share of toxic ones as its score.
     """
     labels = np.array([label for _, label in rows])
     sampled = float(labels.mean()) if rows else 0.0
     share = sampled if toxic_share is None else toxic_share
-    texts = [sorted(set(words_of(text))) for text, _ in rows]
+    whole = [words_of(text) for text, _ in rows]
+    texts = [sorted(set(words)) for words in whole]
     common = Counter(c for words in texts for w in words for c in w).most_common(_ALPHABET - 4)
     model = ToxicityModel({c: n + 3 for n, (c, _) in enumerate(sorted(common))}, np.zeros(_ALPHABET**4, np.float32), -1.0, np.zeros(5))
-    if min(labels.sum(), (1 - labels).sum(), len(rows)) < 2:
+    if min(labels.sum(), (1 - labels).sum(), len(rows)) < 2 or not any(texts):
         model.scale[-1] = np.log((share + 1e-3) / (1 - share + 1e-3))
         return model
-    stems = [Counter(), Counter()]
-    for words, label in zip(texts, labels):
-        stems[label].update({s for w in words for s in _stems(w)})
-    n_clean, n_toxic = (1 - labels).sum(), labels.sum()
-    lift = lambda s: (stems[1][s] / n_toxic) / ((stems[0][s] + 0.5) / n_clean)
-    enough = max(3, 0.01 * n_toxic)
-
-    def tells(word: str) -> bool:
-        """Whether the longest stem with enough uses is one of toxic texts."""
-        known = next((s for s in _stems(word) if stems[0][s] + stems[1][s] >= enough), None)
-        return known is not None and stems[1][known] >= enough and lift(known) > 4
-
-    uses = [Counter(w for words, label in zip(texts, labels) if label == side for w in words) for side in (0, 1)]
     vocabulary = sorted(set().union(*texts))
-    telling = set(filter(tells, vocabulary))
-    toxic = Counter({w: uses[1][w] for w in telling if uses[1][w]}) or Counter(vocabulary[:1])
-    others = [w for w in vocabulary if w not in telling]
-    clean = Counter({w: uses[0][w] + 1 for w in others[:: max(1, len(others) // 5000)]}) or Counter(vocabulary[-1:])
-    clean.update(dict(Counter({w: uses[0][w] for w in others}).most_common(1000)))
     place = {w: n for n, w in enumerate(vocabulary)}
-    clean_places = [np.array([place[w] for w in words], int) for words, label in zip(texts, labels) if not label and words]
-    for n in range(rounds):
-        _fit_words(model, toxic, clean, landmarks)
-        margins = model.margins(vocabulary)
-        wrong = {vocabulary[p[margins[p].argmax()]] for p in clean_places}
-        clean.update({w: uses[0][w] for w in wrong if w not in telling})
-    by_word = dict(zip(vocabulary, margins.tolist()))
+    places = [np.array([place[w] for w in words], int) for words in texts]
+    coded, owners = model.windows(vocabulary)
+    first = np.searchsorted(owners, np.arange(len(vocabulary) + 1))
+    uses = np.array([
+        np.bincount(np.concatenate([p for p, label in zip(places, labels) if label == side]), minlength=len(vocabulary))
+        / (labels == side).sum() for side in (0, 1)
+    ])
+
+    def worst_windows(margins: np.ndarray, side: int) -> Counter:
+        """The worst window of each text with this label, with the number of texts."""
+        by_word = np.maximum.reduceat(margins, first[:-1])
+        words = Counter(int(p[by_word[p].argmax()]) for p, label in zip(places, labels) if label == side and len(p))
+        return Counter({int(first[w] + margins[first[w] : first[w + 1]].argmax()): n for w, n in words.items()})
+
+    margins = _sums(coded, _mean_difference(coded, uses[:, owners]))
+    clean = Counter()
+    for _ in range(rounds):
+        toxic = worst_windows(margins, 1)
+        clean |= worst_windows(margins, 0)
+        _fit_windows(model, coded, toxic or Counter([0]), clean or Counter([0]), landmarks)
+        margins = _sums(coded, model.weights) + model.bias
+    by_word = dict(zip(vocabulary, np.maximum.reduceat(margins, first[:-1]).tolist()))
     hits = {w for w, m in by_word.items() if m > 0}
-    whole = [words_of(text) for text, _ in rows]
     weight = np.where(labels > 0, share / sampled, (1 - share) / (1 - sampled))
     x = np.array([model.evidence(words, max(map(by_word.get, words), default=-2.0), hits) for words in whole])
 
@@ -220,12 +238,6 @@ def train(rows: list[tuple[str, int]], toxic_share: float | None = None, landmar
     return model
 
 
-def _stems(word: str) -> list[str]:
-    """The whole word and its beginnings down to four characters, longest first."""
-    word = word.strip(_MARKS) or word
-    return [word + "$"] + [word[:n] for n in (6, 5, 4) if n < len(word)]
-
-
 def training_rows(docs: DataFrame, labels: DataFrame, most: int = 6000) -> tuple[list[tuple[str, int]], float]:
     """At most ``most`` labelled texts, half of them toxic if there are enough, chosen by a hash.
 

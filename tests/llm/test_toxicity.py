@@ -1,7 +1,10 @@
 """The toxicity model finds insults, also disguised ones, in texts it has not seen."""
 
+import itertools
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from flightdeck.llm import toxicity
@@ -32,6 +35,32 @@ def _score(spark, model, texts):
     return [r.score for r in sorted(toxicity.score_texts(docs, model, ["doc_id"]).collect())]
 
 
+def _shared_subsequences(a: str, b: str) -> float:
+    """The kernel by enumeration: common subsequences of four characters, halved for each skipped one."""
+
+    def weighted(word: str) -> Counter:
+        found, marked = Counter(), f"<{word}>"
+        for places in itertools.combinations(range(len(marked)), 4):
+            skipped = places[-1] - places[0] - 3
+            if skipped <= 2:
+                found["".join(marked[p] for p in places)] += 0.5**skipped
+        return found
+
+    left, right = weighted(a), weighted(b)
+    return sum(value * right[key] for key, value in left.items())
+
+
+def test_kernel_equals_enumerated_subsequences(model):
+    words = ["idiot", "idi-ot", "garden", "gardens", "ado", "loserloserloser", "i"]
+    coded, _ = model.windows(words)
+    norms = toxicity._norms(coded)
+    for n, word in enumerate(words):
+        one = np.zeros_like(model.weights)
+        toxicity._add_vector(one, coded[n : n + 1], 1.0)
+        expected = [_shared_subsequences(word, other) / norms[n] / norms[m] for m, other in enumerate(words)]
+        assert np.allclose(toxicity.subsequence_sums(coded, one), expected, rtol=1e-5)
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     rows = _texts(2, 200)
     scores = _score(spark, model, [text for text, _ in rows])
