@@ -9,8 +9,6 @@ the threshold. Only cosines computed in double precision decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,10 +23,11 @@ from flightdeck.sources.files import read_parquet
 
 _SHARD, _BLOCK = 16_384, 2048
 _FIRST_BEAM = 12
-_BLOCKS_A_TASK = 4
+_BLOCKS_A_TASK = 16
 _PROBES = 512  # for each graph
 _RECALL = 0.99
 _SLACK = 1e-5  # for single precision, before the exact check
+_LINKS = pa.schema([("vec_id", pa.int64()), ("n_links", pa.int64()), ("root", pa.int64())])
 
 
 def _comparable(vector: str) -> Column:
@@ -52,7 +51,7 @@ def _index(shard: pd.DataFrame, kind: str, threshold: float) -> pd.DataFrame:
         "ids": shard["vec_id"].to_numpy("<i8").tobytes(),
         "copies": shard["copies"].to_numpy("<i8").tobytes(),
         "vectors": _matrix(shard["vector"], kind),
-        "links": np.stack(graph.links).astype("<i4").tobytes(),
+        "links": graph.packed_links().astype("<i4").tobytes(),
         "beam": _audited_beam(graph, threshold),
     }
     return pd.DataFrame([row])
@@ -119,8 +118,7 @@ def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
     read = lambda name, kind: np.frombuffer(row[name], kind)
     ids, copies, block = read("ids", "<i8"), read("copies", "<i8"), read("block_ids", "<i8")
     vectors, wanted = (read(n, kind).reshape(-1, row["size"]) for n in ("vectors", "block_vectors"))
-    links = list(read("links", "<i4").reshape(-1, len(ids), WIDTH))
-    graph = NeighbourGraph(unit(vectors), links)
+    graph = NeighbourGraph(unit(vectors), read("links", "<i4").reshape(-1, WIDTH))
     left, right = _near(graph, unit(wanted), threshold - _SLACK, row["beam"])
     other = block[left] != ids[right]
     left, right = left[other], right[other]
@@ -133,8 +131,7 @@ def _links(row: dict, threshold: float, kind: str) -> pa.RecordBatch:
     if row["shard"] != row["block_shard"]:
         np.add.at(n_links, place[len(left) :], read("block_copies", "<i8")[left])
     return pa.RecordBatch.from_arrays(
-        [pa.array(nodes, pa.int64()), pa.array(n_links, pa.int64()), pa.array(nodes[labels], pa.int64())],
-        ["vec_id", "n_links", "root"],
+        [pa.array(nodes, pa.int64()), pa.array(n_links, pa.int64()), pa.array(nodes[labels], pa.int64())], schema=_LINKS
     )
 
 
@@ -144,13 +141,13 @@ def link_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
     count = distinct.count()
     shards = max(1, -(-count // _SHARD))
     blocks = max(1, -(-count // (shards * _BLOCK)))
-    # A task gets one graph and a few blocks, however many shards there are.
+    # A task gets one graph, once, and a few blocks, however many shards there are.
     turns = -(-(shards // 2 + 1) * blocks // _BLOCKS_A_TASK)
     tasks = 4 * shards * turns
     place = F.xxhash64("vec_id")
     rows = distinct.withColumns({"size": F.size("vector"), "shard": F.pmod(place, F.lit(shards)), "block": F.pmod(F.xxhash64(place), F.lit(blocks))})
     index = staged(
-        rows.groupBy("size", "shard").applyInPandas(
+        rows.repartition(4 * shards, "size", "shard").groupBy("size", "shard").applyInPandas(
             lambda shard: _index(shard, kind, threshold),
             "size int, shard bigint, ids binary, copies binary, vectors binary, links binary, beam int",
         ),
@@ -183,14 +180,16 @@ def link_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
         .withColumn("turn", F.pmod(ahead(F.col("shard")) * blocks + F.col("block"), F.lit(turns)).cast("int"))
     )
 
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(batch.num_rows):
-                yield _links(batch.slice(n, 1).to_pylist()[0], threshold, kind)
+    def look_up(graphs: pa.Table, blocks: pa.Table) -> pa.Table:
+        found = []
+        for graph in graphs.to_pylist():
+            for n in range(blocks.num_rows):
+                found.append(_links(graph | blocks.slice(n, 1).to_pylist()[0], threshold, kind))
+        return pa.Table.from_batches(found, _LINKS)
 
     keys = ["size", "shard", "turn"]
-    met = queries.repartition(tasks, *keys).join(index.repartition(tasks, *keys), keys)
-    return met.mapInArrow(look_up, "vec_id bigint, n_links bigint, root bigint")
+    graphs, blocks_met = (side.repartition(tasks, *keys).groupBy(*keys) for side in (index, queries))
+    return graphs.cogroup(blocks_met).applyInArrow(look_up, "vec_id bigint, n_links bigint, root bigint")
 
 
 def label_near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:

@@ -28,20 +28,30 @@ def _best(scores: np.ndarray, width: int) -> np.ndarray:
 
 
 class NeighbourGraph:
-    """``links[layer]`` has a row per vector, filled up with -1; ``tops`` is each vector's top layer."""
+    """``links[layer]`` has a row per vector, filled up with -1; ``tops`` is each vector's top layer.
 
-    def __init__(self, vectors: np.ndarray, links: list[np.ndarray] | None = None, seed: int = 7):
+    ``packed`` links, as ``packed_links`` gives them, save building the graph again.
+    """
+
+    def __init__(self, vectors: np.ndarray, packed: np.ndarray | None = None, seed: int = 7):
         self.vectors = vectors
         draws = np.random.default_rng(seed).random(len(vectors))
         self.tops = np.minimum(-np.log(np.maximum(draws, 1e-12)) / np.log(WIDTH / 2), 6).astype(int)
         self.entry = int(self.tops.argmax()) if len(vectors) else -1
-        self.links = links
-        if links is None:
+        self.links = [np.full((len(vectors), WIDTH), -1, np.int32) for _ in range(self.tops.max(initial=0) + 1)]
+        if packed is None:
             self._build()
+            return
+        for layer, links in enumerate(self.links):
+            held = self.tops >= layer
+            links[held], packed = packed[: held.sum()], packed[held.sum() :]
+
+    def packed_links(self) -> np.ndarray:
+        """The links of all layers below one another, each layer with only the vectors that it holds."""
+        return np.concatenate([links[self.tops >= layer] for layer, links in enumerate(self.links)])
 
     def _build(self) -> None:
         count = len(self.vectors)
-        self.links = [np.full((count, WIDTH), -1, np.int32) for _ in range(self.tops.max(initial=0) + 1)]
         order = np.concatenate([[self.entry], np.delete(np.arange(count), self.entry)]) if count else []
         start, size = 1, 1
         while start < count:

@@ -66,3 +66,15 @@ def test_graph_recalls_nearest_vectors():
     nearest = np.argsort(-(queries @ vectors.T), axis=1)[:, :10]
     found = graph.search(queries, 96)[0]
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(nearest, found)]) >= 0.9
+
+
+def test_a_graph_meets_its_blocks_once_and_packs_its_links(spark, monkeypatch):
+    """Neither memory nor traffic holds a copy of the graph for every block."""
+    vectors = unit(np.random.default_rng(5).normal(size=(3000, 8)))
+    graph = NeighbourGraph(vectors)
+    packed = graph.packed_links()
+    assert len(packed) < 1.2 * len(vectors)
+    assert all((a == b).all() for a, b in zip(graph.links, NeighbourGraph(vectors, packed).links, strict=True))
+    looked_up = near_vectors.link_vectors(spark.createDataFrame([(n, v.tolist(), 1) for n, v in enumerate(vectors[:50])], "vec_id long, vector array<float>, copies long"), 0.95)
+    plan = looked_up._jdf.queryExecution().sparkPlan().toString()
+    assert "CoGroup" in plan and "Join" not in plan
