@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import utc_date
 from flightdeck.functions.status import DELAYED
 from flightdeck.operators.cleaning import clean_flights
-from flightdeck.sources.lake import stage
+from flightdeck.sources.lake import new_run_folder, stage
 
 # What is known of a flight beforehand.
 KNOWN_BEFOREHAND = (
@@ -48,6 +48,17 @@ def _chance(model: PipelineModel, flights: DataFrame) -> DataFrame:
     return model.transform(_with_signals(flights)).withColumn("__chance", vector_to_array("__both").getItem(1))
 
 
+def _stored(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model written to the shared folder and read back.
+
+    A fresh model carries a summary of its training with the whole session in it. Tasks can't be sent that
+    once the session has observed a query.
+    """
+    folder = new_run_folder(spark, "delay-model")
+    model.save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
 def _calibration(model: PipelineModel, unseen: DataFrame, share: float) -> float:
     """How far to trust the model: the step from the overall share towards it with the least squared error."""
     said, true = F.col("__chance") - share, F.col("late") - share
@@ -80,7 +91,8 @@ def delay_forecast(flights: DataFrame, cutoff: str = "2024-01-01") -> DataFrame:
     learner = LogisticRegression(
         featuresCol="__codes", labelCol="late", probabilityCol="__both", regParam=_PENALTY, maxIter=30, standardization=False
     )
-    model = PipelineModel([hasher, learner.fit(hasher.transform(_with_signals(fitted)))])
+    learnt = learner.fit(hasher.transform(_with_signals(fitted)))
+    model = PipelineModel([hasher, _stored(flights.sparkSession, learnt)])
     trust = _calibration(model, unseen, share)
     probability = F.lit(overall) + trust * (F.col("__chance") - share)
     return _chance(model, due).select(

@@ -1,6 +1,7 @@
 """The delay forecast is calibrated, uses nothing from later on, and answers for every flight."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flightdeck import queries as q
@@ -46,3 +47,10 @@ def test_later_flights_and_outcomes_do_not_matter(spark, data_root):
 def test_without_past_flights(spark, data_root):
     flights = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet").where("YEAR >= 2024")
     assert {r.delay_probability for r in delay_forecast(flights).collect()} == {0.0}
+
+
+def test_forecast_after_an_observed_query(spark, data_root):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert q.delay_forecast(spark, f"{data_root}/sf0.001").where("delay_probability > 0").count()
