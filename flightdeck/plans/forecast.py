@@ -22,6 +22,8 @@ KNOWN_BEFOREHAND = (
 # Codes are hashed into this many weights, however many there are.
 _WEIGHTS = 1 << 13
 _PENALTY = 0.002
+# Flights that one task learns from; every step of the fit reads them again.
+_FLIGHTS_A_TASK = 200_000
 
 
 def _signals() -> dict[str, Column]:
@@ -81,7 +83,7 @@ def delay_forecast(flights: DataFrame, cutoff: str = "2024-01-01") -> DataFrame:
     fold = F.pmod(F.xxhash64("AIRLINE", "FLIGHT_NUMBER"), F.lit(4)).alias("fold")
     past, _ = stage(flights.sparkSession, past.select(*KNOWN_BEFOREHAND, late, fold), "past-flights")
     fitted, unseen = past.where("fold > 0"), past.where("fold = 0")
-    share, kinds = fitted.agg(F.avg("late"), F.count_distinct("late")).first()
+    share, kinds, count = fitted.agg(F.avg("late"), F.count_distinct("late"), F.count("*")).first()
     overall = past.agg(F.avg("late")).first()[0] or 0.0
     due = dated.where(F.col("FLIGHT_DATE") >= day).select(*KNOWN_BEFOREHAND, "FLIGHT_DATE")
     if kinds < 2:
@@ -91,7 +93,8 @@ def delay_forecast(flights: DataFrame, cutoff: str = "2024-01-01") -> DataFrame:
     learner = LogisticRegression(
         featuresCol="__codes", labelCol="late", probabilityCol="__both", regParam=_PENALTY, maxIter=30, standardization=False
     )
-    learnt = learner.fit(hasher.transform(_with_signals(fitted)))
+    spread = fitted.repartition(-(-count // _FLIGHTS_A_TASK), F.monotonically_increasing_id())
+    learnt = learner.fit(hasher.transform(_with_signals(spread)))
     model = PipelineModel([hasher, _stored(flights.sparkSession, learnt)])
     trust = _calibration(model, unseen, share)
     probability = F.lit(overall) + trust * (F.col("__chance") - share)

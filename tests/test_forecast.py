@@ -1,11 +1,13 @@
 """The delay forecast is calibrated, uses nothing from later on, and answers for every flight."""
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flightdeck import queries as q
 from flightdeck.operators.cleaning import clean_flights
+from flightdeck.plans import forecast
 from flightdeck.plans.forecast import KNOWN_BEFOREHAND, delay_forecast
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -54,3 +56,15 @@ def test_forecast_after_an_observed_query(spark, data_root):
     spark.range(3).observe(seen, F.count("*").alias("n")).collect()
     assert seen.get == {"n": 3}
     assert q.delay_forecast(spark, f"{data_root}/sf0.001").where("delay_probability > 0").count()
+
+
+def test_the_fit_reads_flights_in_small_tasks(spark, data_root, monkeypatch):
+    dealt, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(forecast, "_FLIGHTS_A_TASK", 100)
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: dealt.extend(_sizes(rows)) or fit(self, rows))
+    delay_forecast(spark.read.parquet(f"{data_root}/sf0.001/flights.parquet"))
+    assert len(dealt) > 5 and max(dealt) < 200
+
+
+def _sizes(rows):
+    return [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
