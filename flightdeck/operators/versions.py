@@ -4,9 +4,10 @@ Raw flights have no unique key: some rows arrive twice unchanged, and some
 flights are sent again later with changed values. The flight key is
 (YEAR, MONTH, DAY, AIRLINE, FLIGHT_NUMBER, ORIGIN_AIRPORT), NULL equal to NULL.
 
-All three operators are aggregations with map-side partial aggregation, so a
-key or a row repeated very many times is combined inside each input partition
-before the shuffle and never gathers in one task.
+All three operators first deal the rows to tasks of moderate size and then
+aggregate, partially before the last shuffle. So the memory of a task doesn't
+follow the size of the input's files, and a key or a row repeated very many
+times is combined in several tasks and never gathers in one.
 """
 
 from __future__ import annotations
@@ -20,6 +21,15 @@ from flightdeck.plans.duckdb_sql import FLIGHT_COLUMNS_SQL, naive_utc
 from flightdeck.sources.schemas import FLIGHT_KEY
 
 
+def _dealt(flights: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows in partitions of moderate size, those of one key mostly together.
+
+    Spark merges small partitions and splits large ones. It may split them because they are dealt by a
+    hash of the key: dealt by the key itself, they would have to stay whole for the aggregation.
+    """
+    return flights.withColumn("__dealt", F.xxhash64(*key)).hint("rebalance", "__dealt").drop("__dealt")
+
+
 def latest_versions(
     flights: DataFrame, key: Sequence[str] = FLIGHT_KEY, loaded_at: str = "LOADED_AT"
 ) -> DataFrame:
@@ -31,7 +41,7 @@ def latest_versions(
     """
     others = [c for c in flights.columns if c not in key and c != loaded_at]
     latest = F.max(F.struct(F.col(loaded_at), *[F.col(c) for c in others])).alias("__latest")
-    grouped = flights.groupBy(*key).agg(latest)
+    grouped = _dealt(flights, key).groupBy(*key).agg(latest)
     return grouped.select(
         *[F.col(c) if c in key else F.col(f"__latest.{c}").alias(c) for c in flights.columns]
     )

@@ -79,3 +79,12 @@ def test_enrichment_without_broadcast_splits_nothing_away(spark):
     assert hinted.count() == shuffled.count() == N
     assert hinted.exceptAll(shuffled).count() == 0
     assert shuffled.where(F.col("AIRLINE_NAME") == "Hot Air").count() == 2 * N // 3
+
+
+def test_versions_are_combined_in_small_tasks(spark):
+    """Rows of one large partition are dealt to several before they are sorted and combined."""
+    flights = spark.createDataFrame(_rows(), FLIGHTS_SCHEMA).coalesce(1)
+    for combined in (versions.latest_versions(flights),):
+        plan = combined._jdf.queryExecution().sparkPlan().toString()
+        assert "RebalancePartitions" in plan or "REBALANCE_PARTITIONS_BY_COL" in plan
+        assert plan.rindex("REBALANCE_PARTITIONS_BY_COL") > plan.rindex("Aggregate")
