@@ -50,7 +50,8 @@ def latest_versions(
 def exact_duplicates(flights: DataFrame) -> DataFrame:
     """Rows received two or more times, identical in every column, with their count."""
     return (
-        flights.groupBy(*flights.columns)
+        _dealt(flights, flights.columns)
+        .groupBy(*flights.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -61,7 +62,8 @@ def corrections(
 ) -> DataFrame:
     """Keys received in two or more distinct versions, with first and last load times."""
     return (
-        flights.distinct()
+        _dealt(flights, flights.columns)
+        .distinct()
         .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("versions"),

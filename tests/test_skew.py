@@ -84,7 +84,7 @@ def test_enrichment_without_broadcast_splits_nothing_away(spark):
 def test_versions_are_combined_in_small_tasks(spark):
     """Rows of one large partition are dealt to several before they are sorted and combined."""
     flights = spark.createDataFrame(_rows(), FLIGHTS_SCHEMA).coalesce(1)
-    for combined in (versions.latest_versions(flights),):
+    for combined in (versions.latest_versions(flights), versions.exact_duplicates(flights), versions.corrections(flights)):
         plan = combined._jdf.queryExecution().sparkPlan().toString()
         assert "RebalancePartitions" in plan or "REBALANCE_PARTITIONS_BY_COL" in plan
         assert plan.rindex("REBALANCE_PARTITIONS_BY_COL") > plan.rindex("Aggregate")
