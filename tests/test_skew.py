@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from flightdeck.operators import versions
-from flightdeck.plans import reports
+from flightdeck.plans import disruptions, reports, restatements
 from flightdeck.plans.silver import build_silver
 from flightdeck.sources.schemas import FLIGHTS_SCHEMA
 
@@ -88,3 +88,12 @@ def test_versions_are_combined_in_small_tasks(spark):
         plan = combined._jdf.queryExecution().sparkPlan().toString()
         assert "RebalancePartitions" in plan or "REBALANCE_PARTITIONS_BY_COL" in plan
         assert plan.rindex("REBALANCE_PARTITIONS_BY_COL") > plan.rindex("Aggregate")
+
+
+def _deals_rows_first(report) -> bool:
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    return "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def test_restatements_combine_versions_in_small_tasks(spark):
+    assert _deals_rows_first(restatements.daily_summary_restatements(spark.createDataFrame(_rows(), FLIGHTS_SCHEMA)))
