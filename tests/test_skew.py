@@ -97,3 +97,7 @@ def _deals_rows_first(report) -> bool:
 
 def test_restatements_combine_versions_in_small_tasks(spark):
     assert _deals_rows_first(restatements.daily_summary_restatements(spark.createDataFrame(_rows(), FLIGHTS_SCHEMA)))
+
+
+def test_delay_chains_combine_versions_in_small_tasks(spark):
+    assert _deals_rows_first(disruptions.aircraft_delay_chains(spark.createDataFrame(_rows(), FLIGHTS_SCHEMA)))
