@@ -101,3 +101,7 @@ def test_restatements_combine_versions_in_small_tasks(spark):
 
 def test_delay_chains_combine_versions_in_small_tasks(spark):
     assert _deals_rows_first(disruptions.aircraft_delay_chains(spark.createDataFrame(_rows(), FLIGHTS_SCHEMA)))
+
+
+def test_aircraft_alerts_combine_versions_in_small_tasks(spark):
+    assert _deals_rows_first(disruptions.late_twice_in_a_row(spark.createDataFrame(_rows(), FLIGHTS_SCHEMA)))
